@@ -6,6 +6,7 @@ import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,10 +86,8 @@ def segment_profiles(profiles: DataFrame, segments: int = 4, restarts: int = 4,
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return _assign(profiles, [[0.0]])
-    fits = run_concurrently(
-        profiles.sparkSession,
-        lambda start: KMeans(featuresCol="profile", k=segments, seed=seed + start, tol=_SETTLED).fit(profiles),
-        range(restarts),
-    )
+    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    starts = [KMeans(k=segments, seed=seed + start, tol=_SETTLED) for start in range(restarts)]
+    fits = run_concurrently(profiles.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return _assign(profiles, _settle(profiles, [centre.tolist() for centre in best.clusterCenters()], segments))
