@@ -16,7 +16,8 @@ _PATH = ["state", "city", "store_nbr"]
 def _one_place_per_store(stores: DataFrame) -> DataFrame:
     """Of a store's listings, the least by state and then city, with nulls last."""
     listing = F.struct(F.isnull("state"), "state", F.isnull("city"), "city")
-    return stores.groupBy("store_nbr").agg(F.min(listing).alias("place")).select("store_nbr", "place.state", "place.city")
+    places = stores.groupBy("store_nbr").agg(F.min(listing).alias("place"))
+    return places.select("store_nbr", "place.state", "place.city")
 
 
 def monthly_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:

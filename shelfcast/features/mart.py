@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.features.holidays import HOLIDAY_FLAGS, local_days, national_days, regional_days
+from shelfcast.features.holidays import HOLIDAY_FLAGS, local_days, national_days, regional_days, store_calendar
 from shelfcast.features.oil import filled_prices
 from shelfcast.features.receipts import STORE_DAY, daily_receipts
 from shelfcast.functions.dates import calendar_fields
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.joins import Lookup, star_join
+from shelfcast.operators.joins import NO_HINT, Lookup, star_join
 from shelfcast.sources.archive import read_feeds
 from shelfcast.sources.feeds import Feeds
 
@@ -37,16 +37,20 @@ MART_COLUMNS = [
 MART_DEFAULTS = {"store_transactions": 0, "holiday_type": "None", **dict.fromkeys(HOLIDAY_FLAGS.values(), False)}
 
 
+def _receipt_lookup(transactions: DataFrame) -> Lookup:
+    # Receipts grow with the sales, so how to join them is left to Spark.
+    return Lookup(transactions.withColumnRenamed("transactions", "store_transactions"), STORE_DAY, NO_HINT)
+
+
 def mart_lookups(feeds: Feeds) -> list[Lookup]:
-    """The six lookups in join order: regional and local holidays need the store's state and city."""
+    """The six lookups in join order.
+
+    Receipts come first, so that the sales are shuffled while their rows are still narrow. Regional and
+    local holidays need the store's state and city.
+    """
     return [
+        _receipt_lookup(feeds.transactions),
         Lookup(feeds.stores.withColumnRenamed("type", "store_type"), ["store_nbr"]),
-        # Receipts grow with the sales, so how to join them is left to Spark.
-        Lookup(
-            feeds.transactions.withColumnRenamed("transactions", "store_transactions"),
-            STORE_DAY,
-            broadcast_limit_bytes=0,
-        ),
         Lookup(filled_prices(feeds.oil), ["date"]),
         Lookup(national_days(feeds.holidays), ["date"]),
         Lookup(regional_days(feeds.holidays), ["date", "state"]),
@@ -54,17 +58,14 @@ def mart_lookups(feeds: Feeds) -> list[Lookup]:
     ]
 
 
-def _enriched(feeds: Feeds) -> DataFrame:
-    return star_join(feeds.sales, mart_lookups(feeds)).withColumns(calendar_fields("date")).fillna(MART_DEFAULTS)
-
-
 def build_mart(feeds: Feeds) -> DataFrame:
     """One row per sales row and combination of lookup matches; the sales may be a stream.
 
     No sales row is lost. A key that a lookup repeats, or a date with two types of national holiday,
     multiplies rows. Store type, cluster and oil price stay null where they are unknown.
     """
-    return _enriched(feeds).select(MART_COLUMNS)
+    enriched = star_join(feeds.sales, mart_lookups(feeds)).withColumns(calendar_fields("date"))
+    return enriched.fillna(MART_DEFAULTS).select(MART_COLUMNS)
 
 
 def mart_of_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +90,16 @@ def build_daily_mart(feeds: Feeds) -> DataFrame:
             F.sum("onpromotion").alias("onpromotion"),
         )
     )
-    condensed = feeds._replace(
-        sales=totals,
-        stores=feeds.stores.distinct(),
-        transactions=daily_receipts(feeds.transactions.fillna({"transactions": 0})),
+    profiles = feeds.stores.groupBy("store_nbr").agg(
+        F.max("type").alias("store_type"), F.max("cluster").alias("cluster")
     )
-    measures = ["source_rows", "sales", "onpromotion", "store_type", "cluster", "store_transactions", "oil_price"]
-    greatest = [F.max(column).alias(column) for column in [*measures, *HOLIDAY_FLAGS.values()]]
-    return _enriched(condensed).groupBy(*grain).agg(*greatest)
+    prices = filled_prices(feeds.oil).groupBy("date").agg(F.max("oil_price").alias("oil_price"))
+    nearby = store_calendar(feeds.stores, feeds.holidays.where(F.col("locale") != "National"))
+    lookups = [
+        Lookup(profiles, ["store_nbr"]),
+        _receipt_lookup(daily_receipts(feeds.transactions.fillna({"transactions": 0}))),
+        Lookup(prices, ["date"]),
+        Lookup(national_days(feeds.holidays).drop("holiday_type").distinct(), ["date"]),
+        Lookup(nearby.select(*STORE_DAY, "is_regional_holiday", "is_local_holiday"), STORE_DAY, NO_HINT),
+    ]
+    return star_join(totals, lookups).fillna(0, ["store_transactions"]).fillna(False)

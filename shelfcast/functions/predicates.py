@@ -7,8 +7,12 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.text import sql_literal
 
-def is_among(column: str, values: Collection) -> Column:
-    """Like `isin`, but a None among the values matches null. Prunes partitions and row groups."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed & F.col(column).isNotNull()
+
+def on_dates(column: str, dates: Collection[str | None]) -> Column:
+    """Whether a date column has one of `dates`, where None matches null. Prunes partitions and row groups."""
+    # One parsed expression, because `isin` calls the JVM for each of what may be thousands of dates.
+    listed = ", ".join(f"DATE {sql_literal(date)}" for date in dates if date is not None)
+    is_listed = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    return is_listed | F.isnull(column) if None in dates else is_listed & F.isnotnull(column)

@@ -1,4 +1,4 @@
-"""Strict reading of values out of CSV lines and JSON text."""
+"""Strict reading of values out of CSV lines and JSON text, and writing them into SQL."""
 
 from __future__ import annotations
 
@@ -36,3 +36,8 @@ def json_integer(document: Column | str, key: str) -> Column:
     """The integer under a top-level key; null for malformed JSON and for any other kind of value."""
     value = F.try_variant_get(F.try_parse_json(document), f"$.{key}", "variant")
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+
+
+def sql_literal(text: str | None) -> str:
+    """`text` as it is written in a Spark SQL statement."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

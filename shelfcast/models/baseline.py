@@ -12,7 +12,7 @@ from shelfcast.models.learners import FULL_DATA_FOREST, Forest, Learner
 from shelfcast.models.metrics import Metrics, measure
 from shelfcast.models.sales_model import SalesModel, fit_model
 from shelfcast.operators.sampling import TEST, TRAIN, sample_rows, side, split_rows
-from shelfcast.session import materialize
+from shelfcast.session import materialize, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def run_trial(
     model = fit_model(training, learner, levels_from)
     if model is None:
         return None
-    scored = materialize(model.predict(held_out))
+    scored = materialize(model.predict(use_all_cores(held_out)))
     metrics = measure(scored)
     log.info("%s on %d rows of %d features: %s", learner, model.n_train, len(model.encoding.names), metrics)
     return Trial(learner, model, scored, metrics)

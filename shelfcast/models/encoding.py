@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features.holidays import HOLIDAY_FLAGS
-from shelfcast.functions.numbers import finite, has_log, is_finite, log_sales
-from shelfcast.operators.indicators import Indicators
+from shelfcast.functions.arrays import array_where
+from shelfcast.functions.numbers import finite, has_log, log_sales
+from shelfcast.operators.indicators import Indicators, level_counts
 from shelfcast.session import small_frame
 
 # The mart columns that predict sales.
@@ -54,10 +58,11 @@ def extract(mart: DataFrame) -> DataFrame:
     )
 
 
-def _median_oil_price(rows: DataFrame) -> float:
-    # The aggregate keeps one counter per distinct price, and the oil feed has about one per day.
-    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY oil_price)")
-    return rows.where(is_finite("oil_price")).agg(F.coalesce(lower_median, F.lit(0.0))).first()[0]
+def _lower_median(counts: Mapping[float, int]) -> float:
+    """The lower middle one of values that occur so many times each; 0 if there are none."""
+    values = sorted(counts)
+    rows_up_to = list(accumulate(counts[value] for value in values))
+    return values[bisect_left(rows_up_to, rows_up_to[-1] / 2)] if values else 0.0
 
 
 @dataclass(frozen=True)
@@ -73,8 +78,12 @@ class Encoding:
     @classmethod
     def fit(cls, rows: DataFrame, levels_from: DataFrame | None = None) -> Encoding:
         """Take the median oil price from `rows`, and the levels too unless `levels_from` is given."""
-        indicators = Indicators.fit(rows if levels_from is None else levels_from, CATEGORICAL_PREDICTORS)
-        return cls(indicators, _median_oil_price(rows))
+        # The oil feed has about one price per day, so prices can be counted like levels, in the same scan.
+        counts = level_counts(rows.withColumn("oil_price", finite("oil_price")), ["oil_price", *CATEGORICAL_PREDICTORS])
+        oil_fill = _lower_median(counts.pop("oil_price"))
+        if levels_from is not None:
+            counts = level_counts(levels_from, CATEGORICAL_PREDICTORS)
+        return cls(Indicators.of(counts), oil_fill)
 
     @property
     def names(self) -> list[str]:
@@ -97,22 +106,20 @@ class Encoding:
     def sparse_matrix(self, mart: DataFrame) -> DataFrame:
         """Per usable row, its `label` and the `positions` and `entries` of its non-zero features."""
         size, first_indicator = len(self.names), len(NUMERIC_PREDICTORS)
-        candidates = [
-            *[(F.lit(position), number) for position, number in enumerate(self._numbers())],
-            *[(position + first_indicator, F.lit(1.0)) for position in self.indicators.active_positions()],
-            (F.lit(size - 1), self._oil_missing()),
+        numbers = dict(zip(NUMERIC_PREDICTORS, self._numbers(), strict=True))
+        active = dict(zip(CATEGORICAL_PREDICTORS, self.indicators.active_positions(), strict=True))
+        encoded = usable_rows(mart).withColumns({**numbers, **active, "oil_price_missing": self._oil_missing()})
+        cells = [
+            *[(F.col(name) != 0, F.lit(position), F.col(name)) for position, name in enumerate(numbers)],
+            *[(F.isnotnull(name), F.col(name) + first_indicator, F.lit(1.0)) for name in active],
+            (F.col("oil_price_missing") != 0, F.lit(size - 1), F.lit(1.0)),
         ]
-        cells = F.array(*[F.struct(position.alias("position"), entry.alias("entry")) for position, entry in candidates])
-        return (
-            usable_rows(mart)
-            .withColumn("cells", F.filter(cells, lambda cell: cell.position.isNotNull() & (cell.entry != 0)))
-            .select(
-                "id",
-                log_sales().alias("label"),
-                F.lit(size).alias("vector_size"),
-                F.col("cells.position").alias("positions"),
-                F.col("cells.entry").alias("entries"),
-            )
+        return encoded.select(
+            "id",
+            log_sales().alias("label"),
+            F.lit(size).alias("vector_size"),
+            array_where((is_set, position) for is_set, position, _ in cells).alias("positions"),
+            array_where((is_set, entry) for is_set, _, entry in cells).alias("entries"),
         )
 
     def _numbers(self) -> list[Column]:

@@ -15,7 +15,7 @@ from shelfcast.models.baseline import Trial
 from shelfcast.models.encoding import PREDICTORS
 from shelfcast.models.metrics import log_residual
 from shelfcast.operators.ordering import with_position
-from shelfcast.session import materialize, small_frame
+from shelfcast.session import materialize, small_frame, use_all_cores
 
 PERMUTATION_SCHEMA = "predictor string, n_test int, base_r2 double, mean_drop double, std_drop double, rank int"
 
@@ -27,13 +27,18 @@ def shuffled_rows(rows: DataFrame, columns: list[str], repeats: int, seed: int)
         "_row", F.struct(*columns).alias("_donor"), F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat")
     ).select("_donor", "repeat", F.xxhash64(F.lit(seed), "repeat", "_row").alias("_draw"))
     donors = with_position(draws, ["repeat"], ["_draw"], "_row")
-    paired = numbered.join(donors, "_row").hint("rebalance").withColumn("predictor", F.explode(F.lit(columns)))
+    paired = use_all_cores(materialize(numbered.join(donors, "_row")))
     swapped = {
         column: F.when(F.col("predictor") == column, F.col(f"_donor.{column}")).otherwise(F.col(column))
         for column in columns
     }
     is_changed = F.greatest(F.lit(False), *[~value.eqNullSafe(F.col(column)) for column, value in swapped.items()])
-    return paired.where(is_changed).withColumns(swapped).select("predictor", "repeat", *rows.columns)
+    return (
+        paired.withColumn("predictor", F.explode(F.lit(columns)))
+        .where(is_changed)
+        .withColumns(swapped)
+        .select("predictor", "repeat", *rows.columns)
+    )
 
 
 def rank_predictors(trial: Trial, repeats: int = 5, seed: int = 42) -> DataFrame:

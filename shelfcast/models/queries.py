@@ -14,7 +14,7 @@ from shelfcast.models.sales_model import fit_model
 from shelfcast.models.shapley import ATTRIBUTION_COLUMNS, EXPLAINABLE_FOREST, explain_rows
 from shelfcast.operators.indicators import Indicators
 from shelfcast.operators.sampling import sample_rows, split_rows
-from shelfcast.session import materialize, scratch_folder, small_frame
+from shelfcast.session import materialize, scratch_folder, small_frame, use_all_cores
 from shelfcast.sources.archive import read_feed
 from shelfcast.sources.feeds import SALES
 
@@ -85,10 +85,10 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a compact forest on the whole mart and split each row's prediction among the ten predictors."""
-    rows = materialize(model_rows(mart_of_archive(spark, data_dir)).hint("rebalance"))
+    rows = materialize(model_rows(mart_of_archive(spark, data_dir)))
     model = fit_model(usable_rows(rows), EXPLAINABLE_FOREST)
     if model is None:
         return no_sales(spark, **dict.fromkeys(["predicted_sales", *ATTRIBUTION_COLUMNS], "double"))
     model_path = scratch_folder(spark, "model")
     model.save(spark, model_path)
-    return explain_rows(rows, model_path)
+    return explain_rows(use_all_cores(rows), model_path)

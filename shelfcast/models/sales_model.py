@@ -7,7 +7,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import log_sales
@@ -24,6 +24,12 @@ _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
+def _similar_rows_together() -> list[Column | str]:
+    """An order in which neighbouring rows take the same branches, so these stay in the CPU's caches."""
+    receipt_band = F.floor(F.log1p("store_transactions") * 4)
+    return ["family", "onpromotion", receipt_band, "cluster", "day_of_week", "month"]
+
+
 @dataclass(frozen=True)
 class SalesModel:
     """Tree ensembles whose weighted mean predicts ln(1 + sales)."""
@@ -41,7 +47,8 @@ class SalesModel:
 
     def predict(self, rows: DataFrame, name: str = "predicted_sales") -> DataFrame:
         """Add the prediction in sales units, within the range seen in training; `rows` may be a stream."""
-        scored, outputs = rows.select("*", self.encoding.vector()), []
+        arranged = rows if rows.isStreaming else rows.sortWithinPartitions(*_similar_rows_together())
+        scored, outputs = arranged.select("*", self.encoding.vector()), []
         for number, ensemble in enumerate(self.ensembles):
             outputs.append(f"_prediction_{number}")
             scored = ensemble.transform(scored).withColumnRenamed("prediction", outputs[-1])
@@ -58,8 +65,11 @@ class SalesModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder. The description goes last and so marks it complete."""
-        numbered = enumerate(self.ensembles)
-        run_concurrently(spark, lambda pair: pair[1].write().session(spark).save(ensemble_path(path, pair[0])), numbered)
+
+        def save_ensemble(number: int) -> None:
+            self.ensembles[number].write().session(spark).save(ensemble_path(path, number))
+
+        run_concurrently(spark, save_ensemble, range(len(self.ensembles)))
         description = {
             "levels": self.encoding.indicators.levels,
             "oil_fill": self.encoding.oil_fill,
@@ -102,17 +112,17 @@ def fit_model(training: DataFrame, learner: Learner, levels_from: DataFrame | No
     The rows are read several times, so they should come from a table or be materialized.
     """
     spark = training.sparkSession
-    n_train, least, greatest = training.agg(F.count("*"), F.min("sales"), F.max("sales")).first()
+    extent = training.agg(F.count("*"), F.min("sales"), F.max("sales"))
+    encoding, (n_train, *sales_range) = run_together(spark, lambda: Encoding.fit(training, levels_from), extent.first)
     if not n_train:
         return None
-    encoding, estimators = Encoding.fit(training, levels_from), learner.estimators()
-    # Bootstrap weights follow the order of rows, which a checkpoint keeps fixed if an executor is
-    # lost. Sorting makes neighbouring rows take the same branches, which the CPU's caches reward.
+    estimators = learner.estimators()
+    # Bootstrap weights follow the order of rows, which a checkpoint keeps fixed if an executor is lost.
     arranged = materialize(
         training.select(*PREDICTORS, log_sales().alias("label"))
         .repartition(_training_partitions(spark, n_train, len(estimators)))
-        .sortWithinPartitions(*reversed(PREDICTORS), "label")
+        .sortWithinPartitions(*_similar_rows_together(), *PREDICTORS, "label")
     )
     matrix = arranged.select("label", encoding.vector())
     ensembles = run_concurrently(spark, lambda estimator: estimator.fit(matrix), estimators)
-    return SalesModel(encoding, ensembles, n_train, (least, greatest))
+    return SalesModel(encoding, ensembles, n_train, tuple(sales_range))

@@ -33,7 +33,7 @@ class History:
 
     @classmethod
     def of(cls, mart: DataFrame) -> History:
-        rows = materialize(usable_rows(mart).where(F.isnotnull("date")).hint("rebalance"))
+        rows = materialize(usable_rows(mart).where(F.isnotnull("date")))
         return cls(rows, rows.agg(F.max("date")).first()[0])
 
     def trial(self, learner: Learner, origin: date, until: date) -> Trial | None:

@@ -40,7 +40,10 @@ def monthly_drift(mart: DataFrame) -> DataFrame:
     paired = (
         counts.withColumn("months_on", F.explode(F.lit([0, 1])))
         .groupBy(F.add_months("month_start", F.col("months_on")).alias("month_start"), "feature", "value")
-        .agg(F.sum(F.when(is_own, rows).otherwise(0)).alias("now"), F.sum(F.when(is_own, 0).otherwise(rows)).alias("before"))
+        .agg(
+            F.sum(F.when(is_own, rows).otherwise(0)).alias("now"),
+            F.sum(F.when(is_own, 0).otherwise(rows)).alias("before"),
+        )
     )
     month = Window.partitionBy("month_start", "feature")
     gap = F.abs(F.try_divide("now", "row_count") - F.try_divide("before", "previous_row_count"))

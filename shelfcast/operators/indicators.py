@@ -3,33 +3,44 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A column with more levels than this is an identifier rather than a category, and is refused.
+from shelfcast.functions.arrays import array_where
+
+# Columns with more values than this are identifiers rather than categories, and are refused.
 MAX_LEVELS = 100_000
 
 
+def level_counts(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, dict]:
+    """For each of several categorical columns, the number of rows per non-null value, from one scan."""
+    seen = rows.groupingSets([[column] for column in columns], *columns).count().take(max_levels + 1)
+    if len(seen) > max_levels:
+        raise ValueError(f"{', '.join(columns)} have more than {max_levels} levels together")
+    return {column: {row[column]: row[-1] for row in seen if row[column] is not None} for column in columns}
+
+
 @dataclass(frozen=True)
 class Indicators:
-    """The levels that have an indicator, as text, by column and in order.
+    """The integer or text levels that have an indicator, by column and in order.
 
     A null, the dropped level and a level that wasn't seen in fitting all set no indicator.
     """
 
-    levels: dict[str, list[str]]
+    levels: dict[str, list[int] | list[str]]
+
+    @classmethod
+    def of(cls, seen: Mapping[str, Iterable]) -> Indicators:
+        """From the values seen in each column; integers sort by value and text by code point."""
+        return cls({column: sorted(values)[1:] for column, values in seen.items()})
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Indicators:
-        """Find the levels of integer and text columns in one scan; they sort by value and by code point."""
-        seen = rows.groupingSets([[column] for column in columns], *columns).count().take(max_levels + 1)
-        if len(seen) > max_levels:
-            raise ValueError(f"{', '.join(columns)} have more than {max_levels} levels together")
-        ascending = {column: sorted(row[column] for row in seen if row[column] is not None) for column in columns}
-        return cls({column: [str(level) for level in levels[1:]] for column, levels in ascending.items()})
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Indicators:
+        """From the values that `rows` have in `columns`."""
+        return cls.of(level_counts(rows, columns))
 
     @property
     def names(self) -> list[str]:
@@ -43,8 +54,7 @@ class Indicators:
 
     def active_names(self) -> Column:
         """The names of the row's indicators that are 1, in order."""
-        names = [F.when(self._place(column) > 0, F.concat_ws("_", F.lit(column), column)) for column in self.levels]
-        return F.array_compact(F.array(*names))
+        return array_where((self._place(name) > 0, F.concat_ws("_", F.lit(name), name)) for name in self.levels)
 
     def active_positions(self) -> list[Column]:
         """For each column, the position in `names` of the indicator that the row sets, or null."""
@@ -66,5 +76,9 @@ class Indicators:
 
     def _place(self, column: str) -> Column:
         """The place of the row's value among the column's levels, from 1; 0 if it has none."""
-        levels = F.from_json(F.lit(json.dumps(self.levels[column])), "array<string>")
-        return F.coalesce(F.array_position(levels, F.col(column).cast("string")).cast("int"), F.lit(0))
+        levels = self.levels[column]
+        if not levels:
+            return F.lit(0)
+        kind = "array<string>" if isinstance(levels[0], str) else "array<bigint>"
+        place = F.array_position(F.from_json(F.lit(json.dumps(levels)), kind), F.col(column))
+        return F.coalesce(place.cast("int"), F.lit(0))

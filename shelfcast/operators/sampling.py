@@ -36,17 +36,26 @@ def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
 
 
-def _number_copies(counted: DataFrame) -> DataFrame:
+def _repeat(counted: DataFrame, most_copies: int) -> DataFrame:
     """Repeat each row `_copies` times, numbered by `_copy`; very many copies are made by many tasks."""
     copies, first = F.col("_copies"), F.col("_first")
-    few = counted.where(copies <= ROWS_PER_TASK).withColumn("_first", F.lit(1))
-    many = (
-        counted.where(copies > ROWS_PER_TASK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(ROWS_PER_TASK))))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_first")
-    )
+    runs = counted.where(copies <= ROWS_PER_TASK).withColumn("_first", F.lit(1))
+    if most_copies > ROWS_PER_TASK:
+        starts = F.explode(F.sequence(F.lit(1), copies, F.lit(ROWS_PER_TASK)))
+        long_runs = counted.where(copies > ROWS_PER_TASK).withColumn("_first", starts)
+        runs = runs.union(long_runs.repartition(counted.sparkSession.sparkContext.defaultParallelism))
     numbers = F.sequence(first, F.least(first + (ROWS_PER_TASK - 1), copies))
-    return few.union(many).withColumn("_copy", F.explode(numbers)).drop("_copies", "_first")
+    return runs.withColumn("_copy", F.explode(numbers)).drop("_copies", "_first")
+
+
+def _number_copies(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with `_copy`, their number among equal rows, and how many rows there are.
+
+    Copies are counted and made again instead of numbered by a window, which would gather them in one task.
+    """
+    counted = materialize(_count_copies(rows))
+    total, most_copies = counted.agg(F.sum("_copies"), F.max("_copies")).first()
+    return _repeat(counted, most_copies or 0), total or 0
 
 
 def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -54,15 +63,14 @@ def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
 
     The draw shuffles only eight-byte fingerprints; a second scan picks up the rows that won.
     """
-    total = rows.count()
+    fingerprint = _fingerprint(rows, "sample", seed).alias("_fingerprint")
+    candidates, total = _number_copies(rows.select(fingerprint))
     if total <= size:
         return rows
-    fingerprint = _fingerprint(rows, "sample", seed).alias("_fingerprint")
     # Ten standard deviations more tickets than needed lie below this, so only those are sorted.
     ceiling = ((size + 10 * math.sqrt(size) + 100) / total - 0.5) * 2.0**_TICKET_BITS
     drawn = (
-        _number_copies(_count_copies(rows.select(fingerprint)))
-        .withColumn("_ticket", F.xxhash64("_fingerprint", "_copy"))
+        candidates.withColumn("_ticket", F.xxhash64("_fingerprint", "_copy"))
         .where(F.col("_ticket") <= ceiling)
         .orderBy("_ticket")
         .limit(size)
@@ -70,9 +78,9 @@ def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
     winners = _count_copies(drawn.select("_fingerprint"))
     if size <= _BROADCAST_SAMPLE_LIMIT:
         winners = F.broadcast(winners)
-    candidates = rows.select("*", fingerprint).join(winners, "_fingerprint")
-    once_each = candidates.groupBy("_fingerprint", "_copies").agg(F.min(F.struct(*rows.columns)).alias("_row"))
-    return _number_copies(once_each).select("_row.*")
+    picked = rows.select("*", fingerprint).join(winners, "_fingerprint")
+    once_each = picked.groupBy("_fingerprint", "_copies").agg(F.min(F.struct(*rows.columns)).alias("_row"))
+    return _repeat(once_each, size).select("_row.*")
 
 
 def _ticket_at(tickets: DataFrame, total: int, rank: int) -> int:
@@ -93,9 +101,8 @@ def split_rows(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
     """Add `split`: 'test' on exactly ceil(N * test_share) random rows and 'train' on the rest."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    ticket = F.xxhash64(_fingerprint(rows, "split", seed), "_copy")
-    tickets = materialize(_number_copies(_count_copies(rows)).select(*rows.columns, ticket.alias("_ticket")))
-    total = tickets.count()
+    numbered, total = _number_copies(rows.withColumn("_fingerprint", _fingerprint(rows, "split", seed)))
+    tickets = numbered.withColumn("_ticket", F.xxhash64("_fingerprint", "_copy"))
     n_test = math.ceil(total * Fraction(str(test_share)))
     log.info("Split %d rows into %d for training and %d for testing", total, total - n_test, n_test)
     held_out = F.col("_ticket") <= _ticket_at(tickets, total, n_test) if n_test else F.lit(False)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features.mart import mart_of_archive
-from shelfcast.functions.predicates import is_among
+from shelfcast.functions.predicates import on_dates
 from shelfcast.models.baseline import FULL_MART_BASELINE
-from shelfcast.models.encoding import SALE_COLUMNS, model_rows, no_sales
+from shelfcast.models.encoding import SALE_COLUMNS, no_sales
 from shelfcast.models.learners import FULL_DATA_FOREST, Boosting
 from shelfcast.models.metrics import residual_table
 from shelfcast.models.validation import History, head_to_head
@@ -20,7 +20,7 @@ from shelfcast.plans.ingest import read_staged, stage_feed, stage_strictly
 from shelfcast.plans.merge import merge_deliveries
 from shelfcast.plans.quarantine import QUARANTINE_TABLE, load_validated
 from shelfcast.plans.run_log import RunLog, with_sample_sizes
-from shelfcast.plans.training import retrain_monthly, serving_decisions, train
+from shelfcast.plans.training import retrain_monthly, score_mart, serving_decisions, train
 from shelfcast.plans.transform import (
     DAILY_MART_TABLE,
     MART_TABLE,
@@ -108,7 +108,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_mart(spark, data_dir, by_date=True)
     merge_deliveries(warehouse, read_deliveries(spark, data_dir))
     dates = refresh_mart(warehouse)
-    return read_mart(warehouse).withColumn("refreshed", is_among("date", dates))
+    return read_mart(warehouse).withColumn("refreshed", on_dates("date", dates))
 
 
 def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +133,7 @@ def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training stage, load the model it saved, and predict every row of the mart with that."""
     run_log, run_id = _baseline_run(spark, data_dir)
-    if run_id is None:
-        return no_sales(spark, predicted_sales="double")
-    rows = model_rows(read_mart(run_log.store)).hint("rebalance")
-    return run_log.load_model(run_id).predict(rows).select(*SALE_COLUMNS, "predicted_sales")
+    return score_mart(run_log, run_id) if run_id else no_sales(spark, predicted_sales="double")
 
 
 def forest_full_mart(spark: SparkSession, data_dir: str) -> DataFrame:

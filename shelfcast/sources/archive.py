@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.feeds import Feed, Feeds
+from shelfcast.session import run_concurrently, use_all_cores
+from shelfcast.sources.csv_files import read_csv
+from shelfcast.sources.deliveries import DELIVERY_SCHEMA
+from shelfcast.sources.feeds import ALL_FEEDS, Feed, Feeds
 
-_DELIVERIES = "file_id bigint, feed string, file_name string, received_at timestamp, content string"
 _RUNS = (
     "run_id string, ts timestamp, model_name string, params_json string, "
     "n_train int, n_test int, rmse double, r2 double"
@@ -22,6 +24,15 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType | s
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
+def archive_feeds(spark: SparkSession, input_dir: str, data_dir: str) -> None:
+    """Start an archive in `data_dir` from the five CSV feeds in `input_dir`; nothing is overwritten."""
+
+    def copy(feed: Feed) -> None:
+        read_csv(spark, feed, f"{input_dir}/{feed.file_name}").write.parquet(f"{data_dir}/{feed.name}.parquet")
+
+    run_concurrently(spark, copy, ALL_FEEDS)
+
+
 def read_raw_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed as it was delivered, with dates still as text."""
     return _read(spark, data_dir, feed.name, feed.schema)
@@ -39,7 +50,7 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered file, with its unparsed text."""
-    return _read(spark, data_dir, "csv_files", _DELIVERIES)
+    return use_all_cores(_read(spark, data_dir, "csv_files", DELIVERY_SCHEMA))
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:

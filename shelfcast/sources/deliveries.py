@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.text import csv_field_count, csv_fields, parse_field
 from shelfcast.sources.feeds import ALL_FEEDS, Feed
 
+DELIVERY_SCHEMA = "file_id bigint, feed string, file_name string, received_at timestamp, content string"
 HEADER_OK = "ok"
 
 _FEED_NAME = "|".join(feed.name for feed in ALL_FEEDS)
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LINE_END = r"\r?\n"
+_FIRST_FILLED_LINE = rf"\A{_BYTE_ORDER_MARK}?(?: *{_LINE_END})*+{_BYTE_ORDER_MARK}?([^\n]*?)(?:{_LINE_END}|\z)"
+_QUOTED_NAME = r'(?<![^,])"([^,]*)"(?![^,])'
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,29 +62,26 @@ def _is_filled(line: Column) -> Column:
     return F.trim(line) != ""
 
 
-def _without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+def _lines() -> Column:
+    return F.split(F.regexp_replace("content", rf"\A{_BYTE_ORDER_MARK}", ""), _LINE_END)
 
 
-def _header_status(feed: Feed) -> Column:
+def _with_headers(deliveries: DataFrame) -> DataFrame:
+    """Add each file's first filled line as `header`, and how that compares with its feed as `status`."""
+    header = F.regexp_extract("content", _FIRST_FILLED_LINE, 1)
     # No expected name holds a comma or a quote, so splitting at every comma can't make a false match.
-    names = F.transform(F.split(F.lower("header"), ","), lambda name: F.regexp_replace(name, r'^"(.*)"\z', "$1"))
-    return (
-        F.when(F.col("header").isNull(), "empty")
-        .when(names == F.lit(feed.columns), HEADER_OK)
-        .when(F.sort_array(names) == F.lit(sorted(feed.columns)), "reordered")
+    names = F.split(F.regexp_replace(F.lower("header"), _QUOTED_NAME, "$1"), ",")
+    expected = by_feed(lambda feed: F.lit(feed.columns))
+    status = (
+        F.when(expected.isNull(), "unknown_feed")
+        .when(F.isnull("header"), "empty")
+        .when(names == expected, HEADER_OK)
+        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
         .otherwise("mismatch")
     )
-
-
-def _with_headers(deliveries: DataFrame) -> DataFrame:
-    """Add each file's `lines`, its first filled line as `header` at `header_no`, and the `status`."""
-    return (
-        deliveries.withColumn("lines", F.split(_without_byte_order_mark(F.col("content")), r"\r?\n"))
-        .withColumn("header_no", F.array_position(F.transform("lines", _is_filled), True).cast("int"))
-        .withColumn("header", _without_byte_order_mark(F.get("lines", F.col("header_no") - 1)))
-        .withColumn("status", F.coalesce(by_feed(_header_status), F.lit("unknown_feed")))
-    )
+    # Coming from a generator, the header is searched for once, however many filters ask for the status.
+    found = F.explode(F.array(F.when(_is_filled(header), header)))
+    return deliveries.withColumn("header", found).withColumn("status", status)
 
 
 def check_headers(deliveries: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
         "feed",
         "status",
         F.coalesce(csv_field_count(F.col("header")), F.lit(0)).alias("header_fields"),
-        F.greatest(F.size(F.filter("lines", _is_filled)) - 1, F.lit(0)).cast("bigint").alias("data_lines"),
+        F.greatest(F.size(F.filter(_lines(), _is_filled)) - 1, F.lit(0)).cast("bigint").alias("data_lines"),
     )
 
 
@@ -107,6 +109,8 @@ def data_lines(deliveries: DataFrame) -> DataFrame:
     of_file = ["file_id", "feed", "received_at", "status"]
     return (
         _with_headers(deliveries)
+        .withColumn("lines", _lines())
+        .withColumn("header_no", F.array_position(F.transform("lines", _is_filled), True))
         .select(*of_file, "header_no", F.posexplode_outer("lines").alias("lines_before", "line"))
         .where((F.col("lines_before") >= F.col("header_no")) & _is_filled(F.col("line")))
         .select(*of_file, (F.col("lines_before") + 1).cast("bigint").alias("line_no"), "line")

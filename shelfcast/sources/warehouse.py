@@ -5,29 +5,26 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.predicates import is_among
+from shelfcast.functions.predicates import on_dates
+from shelfcast.functions.text import sql_literal
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.session import scratch_folder
 
 _REPLACES_PROPERTY = "shelfcast.replaces"
 
 
-def _literal(text: str | None) -> str:
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _pending(table: str) -> str:
     return f"{table}_pending"
 
 
-def partition_values(rows: DataFrame, column: str) -> list[str | None]:
-    """The distinct values of a partition column as text: at most one per day of the calendar."""
+def distinct_dates(rows: DataFrame, column: str = "date") -> list[str | None]:
+    """The distinct values of a date column as text: at most one per day of the calendar."""
     return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
@@ -42,7 +39,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/") if urlparse(location).scheme else os.path.abspath(location)
         self.database = database or f"shelfcast_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_literal(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -75,7 +72,12 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self.drop(table)
-        self.append(table, rows, partition_by)
+        try:
+            self.append(table, rows, partition_by)
+        except Exception:
+            # An empty table would pass for an empty feed.
+            self.drop(table)
+            raise
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._discard_pending(table)
@@ -100,33 +102,36 @@ class Warehouse:
 
     def drop_partitions(self, table: str, partitions: Sequence[dict[str, str | None]]) -> None:
         """Drop those of the given partitions that exist; each gives a value for every partition column."""
-        specs = [", ".join(f"`{name}` = {_literal(value)}" for name, value in each.items()) for each in partitions]
+        specs = [", ".join(f"`{name}` = {sql_literal(value)}" for name, value in each.items()) for each in partitions]
         if specs:
             listed = ", ".join(f"PARTITION ({spec})" for spec in specs)
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} DROP IF EXISTS {listed}")
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in the place of all stored rows that have their keys; see `replace_matching`."""
-        self.replace_matching(table, rows.select(*keys), rows)
+    def overwrite_partition(self, table: str, rows: DataFrame, column: str, value: int) -> None:
+        """Make `rows` the contents of one partition, without a shuffle; create the table if absent."""
+        self.create(table, rows.withColumn(column, F.lit(value).cast("bigint")), [column])
+        target = f"{self.full_name(table)} PARTITION (`{column}` = {value})"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
-    def replace_matching(self, table: str, outdated: DataFrame, rows: DataFrame) -> None:
+    def replace_matching(
+        self, table: str, outdated: DataFrame, rows: DataFrame, partitions: Collection[str | None] = ()
+    ) -> None:
         """Remove the stored rows that agree with a row of `outdated` on its columns, and add `rows`.
 
-        Only partitions that change are rewritten; an unpartitioned table counts as one. Their new
-        contents are first stored in full in a side table, so a job that stops midway loses nothing:
-        `recover` finishes the change. Call that first if `rows` are computed from the table itself.
+        A table partitioned by a date column has only `partitions` rewritten, which must name all that
+        lose or gain rows; an unpartitioned one is rewritten whole. The new contents are first stored in
+        full in a side table, so a job that stops midway loses nothing: `recover` finishes the change.
+        Call that first if `rows` are computed from the table itself.
         """
         self.recover(table)
         stored, touched = self.read(table), None
         if layout := self.partition_columns(table):
-            if len(layout) > 1:
-                raise ValueError(f"{table} has more than one partition column")
-            column = layout[0]
-            losing = outdated if column in outdated.columns else join_null_safe(stored, outdated, how="left_semi")
-            touched = partition_values(losing.select(column).union(rows.select(column)), column)
-            stored = stored.where(is_among(column, touched))
+            if len(layout) > 1 or not partitions:
+                raise ValueError(f"{table} must have one partition column, and its changing values must be named")
+            touched = list(partitions)
+            stored = stored.where(on_dates(layout[0], touched))
         self.append(_pending(table), join_null_safe(stored, outdated, how="left_anti").unionByName(rows))
-        seal = f"{_literal(_REPLACES_PROPERTY)} = {_literal(json.dumps(touched))}"
+        seal = f"{sql_literal(_REPLACES_PROPERTY)} = {sql_literal(json.dumps(touched))}"
         self.spark.sql(f"ALTER TABLE {self.full_name(_pending(table))} SET TBLPROPERTIES ({seal})")
         self.recover(table)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.features.receipts import STORE_DAY
 from shelfcast.functions.numbers import finite, ratio
 from shelfcast.models.encoding import SALE_COLUMNS
-from shelfcast.sources.warehouse import Warehouse, partition_values
+from shelfcast.session import run_together
+from shelfcast.sources.warehouse import Warehouse, distinct_dates
 from shelfcast.streaming.sinks import BATCH_ID, recall, remember, start_batches, write_batch
 
 PAIRS_TABLE = "sales_with_receipts"
@@ -24,26 +27,29 @@ def _pairs(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     return sales.join(receipts, STORE_DAY).select(*SALE_COLUMNS, _COUNT, per_receipt)
 
 
+def _pair_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    new_sales = batch.where(F.isnull(_COUNT)).select(SALE_COLUMNS)
+    new_receipts = batch.where(F.isnotnull(_COUNT)).select(*STORE_DAY, _COUNT)
+    sales_dates, receipt_dates = distinct_dates(new_sales), distinct_dates(new_receipts)
+    old_sales = recall(warehouse, _SALES_SEEN_TABLE, new_sales, batch_id, receipt_dates)
+    old_receipts = recall(warehouse, _RECEIPTS_SEEN_TABLE, new_receipts, batch_id, sales_dates)
+    pairs = _pairs(new_sales, new_receipts.union(old_receipts)).union(_pairs(old_sales, new_receipts))
+    run_together(
+        batch.sparkSession,
+        lambda: write_batch(warehouse, PAIRS_TABLE, pairs, batch_id),
+        lambda: remember(warehouse, _SALES_SEEN_TABLE, new_sales, batch_id, sales_dates),
+        lambda: remember(warehouse, _RECEIPTS_SEEN_TABLE, new_receipts, batch_id, receipt_dates),
+    )
+
+
 def start_pairing(
     warehouse: Warehouse, sales: DataFrame, transactions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the inner join of two normalised streams; a pair is written when its later row arrives."""
-
-    def pair(batch: DataFrame, batch_id: int) -> None:
-        new_sales = batch.where(F.isnull(_COUNT)).select(SALE_COLUMNS)
-        new_receipts = batch.where(F.isnotnull(_COUNT)).select(*STORE_DAY, _COUNT)
-        dates, earlier = partition_values(batch, "date"), range(batch_id)
-        old_sales = recall(warehouse, _SALES_SEEN_TABLE, new_sales, earlier, dates)
-        old_receipts = recall(warehouse, _RECEIPTS_SEEN_TABLE, new_receipts, earlier, dates)
-        pairs = _pairs(new_sales, new_receipts.union(old_receipts)).union(_pairs(old_sales, new_receipts))
-        write_batch(warehouse, PAIRS_TABLE, pairs, batch_id)
-        remember(warehouse, _SALES_SEEN_TABLE, new_sales, batch_id, dates)
-        remember(warehouse, _RECEIPTS_SEEN_TABLE, new_receipts, batch_id, dates)
-
     # One query reads both feeds, so that one checkpoint fixes what each batch holds of either.
     receipts = transactions.select(*STORE_DAY, F.coalesce("transactions", F.lit(0)).alias(_COUNT))
-    arrivals = sales.select(SALE_COLUMNS).unionByName(receipts, allowMissingColumns=True)
-    return start_batches(arrivals.dropna(subset=STORE_DAY), warehouse, PAIRS_TABLE, every, pair)
+    arrivals = sales.select(SALE_COLUMNS).unionByName(receipts, allowMissingColumns=True).dropna(subset=STORE_DAY)
+    return start_batches(arrivals, warehouse, PAIRS_TABLE, every, partial(_pair_batch, warehouse))
 
 
 def sales_with_receipts(warehouse: Warehouse) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,41 +11,47 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.features.receipts import STORE_DAY
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import finite_sum
-from shelfcast.sources.warehouse import Warehouse, partition_values
-from shelfcast.streaming.sinks import MONTH, fold_batch, recall, remember, start_batches
+from shelfcast.session import cached
+from shelfcast.sources.warehouse import Warehouse, distinct_dates
+from shelfcast.streaming.sinks import MONTH, months_of, recall, remember, start_batches
 
 TOTALS_TABLE = "store_day_totals"
-_COUNTED_TABLE = "store_day_totals_counted_rows"
-
-_KEYS = [MONTH, *STORE_DAY]
-_MEASURES = ["row_count", "sales", "promoted_rows"]
-
-
-def _totals_of(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(month_start("date").alias(MONTH), *STORE_DAY).agg(
-        F.count("*").alias("row_count"),
-        finite_sum("sales").alias("sales"),
-        F.count_if(F.col("onpromotion") > 0).alias("promoted_rows"),
+_SALES_SEEN_TABLE = "store_day_totals_seen_sales"
+
+
+def _totals_of(sales: DataFrame) -> DataFrame:
+    return (
+        sales.distinct()
+        .groupBy(*STORE_DAY)
+        .agg(
+            F.count("*").alias("row_count"),
+            finite_sum("sales").alias("sales"),
+            F.count_if(F.col("onpromotion") > 0).alias("promoted_rows"),
+        )
+        .withColumn(MONTH, month_start("date"))
     )
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _MEASURES])
+def _total_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Total the batch's store-days afresh from all their rows, so that replaying it changes nothing."""
+    with cached(batch.select(STORE_DAY).distinct()) as store_days:
+        if dates := distinct_dates(store_days):
+            earlier = recall(warehouse, _SALES_SEEN_TABLE, batch, batch_id, dates)
+            totals = _totals_of(batch.unionByName(earlier.join(store_days, STORE_DAY, "left_semi")))
+            run_together(
+                batch.sparkSession,
+                lambda: warehouse.replace_matching(TOTALS_TABLE, store_days, totals, months_of(dates)),
+                lambda: remember(warehouse, _SALES_SEEN_TABLE, batch, batch_id, dates),
+            )
 
 
 def start_totals(warehouse: Warehouse, sales: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the totals that a stream of normalised sales changes."""
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        dates = partition_values(batch, "date")
-        counted = recall(warehouse, _COUNTED_TABLE, batch, range(batch_id), dates)
-        remember(warehouse, _COUNTED_TABLE, batch.distinct().subtract(counted), batch_id, dates)
-        unseen = recall(warehouse, _COUNTED_TABLE, batch, range(batch_id, batch_id + 1), dates)
-        fold_batch(warehouse, TOTALS_TABLE, _totals_of(unseen), batch_id, _KEYS, _add_up, partition_by=[MONTH])
-
-    return start_batches(sales.dropna(subset=STORE_DAY), warehouse, TOTALS_TABLE, every, absorb)
+    placed = sales.dropna(subset=STORE_DAY)
+    warehouse.create(TOTALS_TABLE, _totals_of(placed), [MONTH])
+    return start_batches(placed, warehouse, TOTALS_TABLE, every, partial(_total_batch, warehouse))
 
 
 def store_day_totals(warehouse: Warehouse) -> DataFrame:
     """The totals so far."""
-    return warehouse.read(TOTALS_TABLE).select(*STORE_DAY, *_MEASURES)
+    return warehouse.read(TOTALS_TABLE).drop(MONTH)
