@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import is_finite
-from shelfcast.operators.gap_fill import fill_backward, fill_forward, fill_gaps
+from shelfcast.operators.gap_fill import fill_both_ways
 from shelfcast.operators.joins import join_as_of
 
 _PRICE = "dcoilwtico"
 
 
-def filled_prices(oil: DataFrame) -> DataFrame:
-    """`date` and `oil_price` of every oil row, gaps filled. No dates are added."""
-    return oil.select("date", fill_gaps(_PRICE, "date").alias("oil_price"))
-
-
 def fill_report(oil: DataFrame) -> DataFrame:
     """Every oil row with its raw price, what each direction of filling gives, and the price used."""
-    return oil.select(
+    return fill_both_ways(oil, _PRICE, "date").select(
         "date",
         F.col(_PRICE).alias("raw_price"),
-        fill_forward(_PRICE, "date").alias("forward_price"),
-        fill_backward(_PRICE, "date").alias("backward_price"),
-        fill_gaps(_PRICE, "date").alias("oil_price"),
+        F.col("forward").alias("forward_price"),
+        F.col("backward").alias("backward_price"),
+        F.coalesce("forward", "backward").alias("oil_price"),
     )
 
 
+def filled_prices(oil: DataFrame) -> DataFrame:
+    """`date` and `oil_price` of every oil row, gaps filled. No dates are added."""
+    return fill_report(oil).select("date", "oil_price")
+
+
 def with_latest_price(rows: DataFrame, oil: DataFrame) -> DataFrame:
     """Add the latest real quote on or before each row's date, and its age; never a later one."""
     quotes = (

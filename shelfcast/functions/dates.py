@@ -15,7 +15,9 @@ def parse_date(text: Column) -> Column:
     Readable text is year-month-day with a four-digit year. Surrounding white space and a time
     after the day are ignored; a bare year or year-month means its first day.
     """
-    return F.when(text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
+    # Nearly all text passes this cheap test, and so never reaches the pattern.
+    is_tidy = (F.instr(text, "-") == 5) & (text >= "0")
+    return F.when(is_tidy | text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
 
 
 def is_unreadable_date(text: Column) -> Column:

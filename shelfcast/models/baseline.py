@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from shelfcast.models.encoding import usable_rows
+from shelfcast.models.fitting import TrainingSet
 from shelfcast.models.learners import FULL_DATA_FOREST, Forest, Learner
 from shelfcast.models.metrics import Metrics, measure
-from shelfcast.models.sales_model import SalesModel, fit_model
+from shelfcast.models.sales_model import SalesModel
 from shelfcast.operators.sampling import TEST, TRAIN, sample_rows, side, split_rows
-from shelfcast.session import materialize, use_all_cores
+from shelfcast.session import materialize, run_concurrently, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -27,17 +29,27 @@ class Trial:
     metrics: Metrics
 
 
+def run_trials(
+    training: DataFrame, held_out: DataFrame, learners: Sequence[Learner], levels_from: DataFrame | None = None
+) -> list[Trial]:
+    """Fit each learner on `training` and score `held_out`; no trials without training rows."""
+    training_set = TrainingSet.of(training, levels_from)
+
+    def attempt(learner: Learner) -> Trial:
+        model = training_set.fit(learner)
+        scored = materialize(model.predict(use_all_cores(held_out)))
+        metrics = measure(scored)
+        log.info("%s on %d rows of %d features: %s", learner, model.n_train, len(model.encoding.names), metrics)
+        return Trial(learner, model, scored, metrics)
+
+    return run_concurrently(training.sparkSession, attempt, learners) if training_set else []
+
+
 def run_trial(
     training: DataFrame, held_out: DataFrame, learner: Learner, levels_from: DataFrame | None = None
 ) -> Trial | None:
-    """Fit on `training` and score `held_out`; None without training rows."""
-    model = fit_model(training, learner, levels_from)
-    if model is None:
-        return None
-    scored = materialize(model.predict(use_all_cores(held_out)))
-    metrics = measure(scored)
-    log.info("%s on %d rows of %d features: %s", learner, model.n_train, len(model.encoding.names), metrics)
-    return Trial(learner, model, scored, metrics)
+    """`run_trials` for one learner; None without training rows."""
+    return next(iter(run_trials(training, held_out, [learner], levels_from)), None)
 
 
 @dataclass(frozen=True)

@@ -58,6 +58,12 @@ def extract(mart: DataFrame) -> DataFrame:
     )
 
 
+def similar_rows_together() -> list[Column | str]:
+    """An order in which neighbouring rows take the same branches of a tree, so these stay in the CPU's caches."""
+    receipt_band = F.floor(F.log1p("store_transactions") * 4)
+    return ["family", "onpromotion", receipt_band, "cluster", "day_of_week", "month"]
+
+
 def _lower_median(counts: Mapping[float, int]) -> float:
     """The lower middle one of values that occur so many times each; 0 if there are none."""
     values = sorted(counts)
@@ -99,9 +105,9 @@ class Encoding:
         """The row's features as an array of doubles."""
         return F.concat(F.array(*self._numbers()), self.indicators.dense(), F.array(self._oil_missing()))
 
-    def vector(self) -> Column:
-        """The row's features as a Spark ML vector named `features`."""
-        return array_to_vector(self.array()).alias("features", metadata={"ml_attr": {"num_attrs": len(self.names)}})
+    def vector(self, name: str = "features") -> Column:
+        """The row's features as a dense Spark ML vector."""
+        return array_to_vector(self.array()).alias(name, metadata={"ml_attr": {"num_attrs": len(self.names)}})
 
     def sparse_matrix(self, mart: DataFrame) -> DataFrame:
         """Per usable row, its `label` and the `positions` and `entries` of its non-zero features."""

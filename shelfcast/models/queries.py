@@ -9,8 +9,8 @@ from shelfcast.features.mart import mart_of_archive
 from shelfcast.models import validation, yardstick
 from shelfcast.models.baseline import DAILY_BASELINE
 from shelfcast.models.encoding import CATEGORICAL_PREDICTORS, Encoding, extract, model_rows, no_sales, usable_rows
+from shelfcast.models.fitting import fit_model
 from shelfcast.models.permutation import PERMUTATION_SCHEMA, rank_predictors
-from shelfcast.models.sales_model import fit_model
 from shelfcast.models.shapley import ATTRIBUTION_COLUMNS, EXPLAINABLE_FOREST, explain_rows
 from shelfcast.operators.indicators import Indicators
 from shelfcast.operators.sampling import sample_rows, split_rows

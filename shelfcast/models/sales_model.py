@@ -1,34 +1,21 @@
-"""A fitted model together with its encoding: fit, predict, save and load."""
+"""A fitted model together with its encoding: predict, save and load."""
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import log_sales
-from shelfcast.models.encoding import PREDICTORS, Encoding
-from shelfcast.models.learners import Learner
+from shelfcast.models.encoding import Encoding, similar_rows_together
 from shelfcast.operators.indicators import Indicators
-from shelfcast.session import materialize, run_concurrently, small_frame
+from shelfcast.session import run_concurrently, small_frame
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 _ENSEMBLE_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
-# Every partition sends split statistics for every open node, so tiny partitions cost more than they save.
-_MIN_PARTITION_ROWS = 10_000
-_MAX_PARTITION_ROWS = 1_000_000
-
-
-def _similar_rows_together() -> list[Column | str]:
-    """An order in which neighbouring rows take the same branches, so these stay in the CPU's caches."""
-    receipt_band = F.floor(F.log1p("store_transactions") * 4)
-    return ["family", "onpromotion", receipt_band, "cluster", "day_of_week", "month"]
-
 
 @dataclass(frozen=True)
 class SalesModel:
@@ -47,7 +34,7 @@ class SalesModel:
 
     def predict(self, rows: DataFrame, name: str = "predicted_sales") -> DataFrame:
         """Add the prediction in sales units, within the range seen in training; `rows` may be a stream."""
-        arranged = rows if rows.isStreaming else rows.sortWithinPartitions(*_similar_rows_together())
+        arranged = rows if rows.isStreaming else rows.sortWithinPartitions(*similar_rows_together())
         scored, outputs = arranged.select("*", self.encoding.vector()), []
         for number, ensemble in enumerate(self.ensembles):
             outputs.append(f"_prediction_{number}")
@@ -99,30 +86,3 @@ class SalesModel:
 def ensemble_path(model_path: str, number: int) -> str:
     """Where a saved model keeps one of its ensembles, in Spark ML's own format."""
     return f"{model_path}/ensemble-{number}"
-
-
-def _training_partitions(spark: SparkSession, n_rows: int, n_fits: int) -> int:
-    cores_per_fit = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
-    return max(min(cores_per_fit, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-
-
-def fit_model(training: DataFrame, learner: Learner, levels_from: DataFrame | None = None) -> SalesModel | None:
-    """Fit on `usable_rows` of the mart; None if there are none.
-
-    The rows are read several times, so they should come from a table or be materialized.
-    """
-    spark = training.sparkSession
-    extent = training.agg(F.count("*"), F.min("sales"), F.max("sales"))
-    encoding, (n_train, *sales_range) = run_together(spark, lambda: Encoding.fit(training, levels_from), extent.first)
-    if not n_train:
-        return None
-    estimators = learner.estimators()
-    # Bootstrap weights follow the order of rows, which a checkpoint keeps fixed if an executor is lost.
-    arranged = materialize(
-        training.select(*PREDICTORS, log_sales().alias("label"))
-        .repartition(_training_partitions(spark, n_train, len(estimators)))
-        .sortWithinPartitions(*_similar_rows_together(), *PREDICTORS, "label")
-    )
-    matrix = arranged.select("label", encoding.vector())
-    ensembles = run_concurrently(spark, lambda estimator: estimator.fit(matrix), estimators)
-    return SalesModel(encoding, ensembles, n_train, tuple(sales_range))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.baseline import Trial, run_trial
+from shelfcast.models.baseline import Trial, run_trial, run_trials
 from shelfcast.models.encoding import SALE_COLUMNS, usable_rows
 from shelfcast.models.learners import FULL_DATA_FOREST, Forest, Learner
 from shelfcast.session import materialize, run_concurrently, small_frame
@@ -45,11 +45,8 @@ class History:
         """One trial per learner with the most recent weeks held out; none without earlier rows."""
         if self.last_date is None:
             return []
-        origin = self.last_date - hold_out
-        trials = run_concurrently(
-            self.rows.sparkSession, lambda learner: self.trial(learner, origin, self.last_date), learners
-        )
-        return [trial for trial in trials if trial is not None]
+        is_recent = F.col("date") > self.last_date - hold_out
+        return run_trials(self.rows.where(~is_recent), self.rows.where(is_recent), learners)
 
 
 def rolling_origin(

@@ -1,47 +1,46 @@
-"""Filling nulls in daily series from their neighbours.
-
-Each series is sorted in one task, so it should have about one row per day; pass `partition_by` to
-spread many series over the cluster.
-"""
+"""Filling nulls in daily series from their neighbours."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _latest_known(value: str, order: Sequence[Column], partition_by: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(value, ignorenulls=True).over(so_far)
-
-
-def _ascending(value: str, time: str) -> list[Column]:
-    """Undated rows come first, and rows of one time go by value, so input order never matters."""
-    return [F.asc_nulls_first(time), F.asc_nulls_last(value)]
-
-
-def fill_forward(value: str, time: str, partition_by: Sequence[str] = ()) -> Column:
-    """The last non-null value up to and including the row."""
-    return _latest_known(value, _ascending(value, time), partition_by)
+def fill_gaps(value: str, date: str, partition_by: Sequence[str] = ()) -> Column:
+    """For series with one row per date: the latest known value, or else the first one.
 
-
-def fill_backward(value: str, time: str, partition_by: Sequence[str] = ()) -> Column:
-    """The first non-null value from the row on."""
-    # Spark recomputes a frame that is open at the end for every row; the reversed order is linear.
-    return _latest_known(value, [F.desc_nulls_last(time), F.desc_nulls_first(value)], partition_by)
+    What a forward fill leaves is a leading gap, so one sort serves both directions. The result is null
+    only in a series without any value.
+    """
+    series = Window.partitionBy(*partition_by).orderBy(date)
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.first(value, ignorenulls=True).over(whole))
 
 
-def fill_gaps(value: str, time: str, partition_by: Sequence[str] = ()) -> Column:
-    """Fill forward, then backward; null only in a series without any value.
+def fill_both_ways(rows: DataFrame, value: str, date: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Each row's series, date and value, with the last value up to it (`forward`) and the next (`backward`).
 
-    What a forward fill leaves is a leading gap, and that takes the series' first value, so one sort
-    serves both directions.
+    Dates may repeat or be null. Undated rows come first, and rows of one date go by value with nulls
+    last, so input order never matters. Only a summary per date is sorted, which bounds the work of a
+    task by the calendar; rows that have a value aren't shuffled at all.
     """
-    series = (
-        Window.partitionBy(*partition_by)
-        .orderBy(*_ascending(value, time))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    keys = [*partition_by, date]
+    days = rows.groupBy(*keys).agg(
+        F.min(value).alias("_least"), F.max(value).alias("_greatest"), F.count_if(F.isnull(value)).alias("_gaps")
+    )
+    series = Window.partitionBy(*partition_by)
+    up_to_day = series.orderBy(F.asc_nulls_first(date)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Spark recomputes a frame that is open at the end for every row; the reversed order is linear.
+    after_day = series.orderBy(F.desc_nulls_last(date)).rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = days.select(
+        *keys,
+        "_gaps",
+        F.last("_greatest", ignorenulls=True).over(up_to_day).alias("forward"),
+        F.last("_least", ignorenulls=True).over(after_day).alias("backward"),
     )
-    return F.coalesce(fill_forward(value, time, partition_by), F.first(value, ignorenulls=True).over(series))
+    nulls = F.array_repeat(F.lit(None).cast(rows.schema[value].dataType), F.col("_gaps").cast("int"))
+    gaps = neighbours.select(*keys, F.explode(nulls).alias(value), "forward", "backward")
+    return gaps.union(rows.where(F.isnotnull(value)).select(*keys, value, value, value))

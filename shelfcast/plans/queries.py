@@ -29,7 +29,7 @@ from shelfcast.plans.transform import (
     rebuild_mart,
     refresh_mart,
 )
-from shelfcast.session import run_concurrently
+from shelfcast.session import run_concurrently, use_all_cores
 from shelfcast.sources.archive import read_deliveries, read_feeds, read_raw_feed
 from shelfcast.sources.database import Database
 from shelfcast.sources.feeds import ALL_FEEDS, SALES, TRANSACTIONS, Feed
@@ -40,7 +40,8 @@ def _warehouse_with_mart(spark: SparkSession, data_dir: str, by_date: bool = Fal
     warehouse = Warehouse.scratch(spark)
 
     def stage(feed: Feed) -> None:
-        stage_feed(warehouse, feed, read_raw_feed(spark, data_dir, feed), by_date)
+        raw = read_raw_feed(spark, data_dir, feed)
+        stage_feed(warehouse, feed, use_all_cores(raw) if feed == SALES and not by_date else raw, by_date)
 
     run_concurrently(spark, stage, ALL_FEEDS)
     rebuild_mart(warehouse, by_date)

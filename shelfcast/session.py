@@ -27,7 +27,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing CSV is bound by CPU, so smaller splits than usual keep more cores busy.
     "spark.sql.files.maxPartitionBytes": "64m",
-    "spark.sql.files.openCostInBytes": "8m",
+    "spark.sql.files.openCostInBytes": "2m",
     "spark.sql.debug.maxToStringFields": "200",
     "spark.driver.maxResultSize": "2g",
     "spark.ui.enabled": "false",

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.features.receipts import STORE_DAY
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import finite_sum
-from shelfcast.session import cached
+from shelfcast.session import cached, run_together
 from shelfcast.sources.warehouse import Warehouse, distinct_dates
 from shelfcast.streaming.sinks import MONTH, months_of, recall, remember, start_batches
 
