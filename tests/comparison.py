@@ -23,8 +23,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding in the others can't pair the wrong rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [(math.isnan(value), float(f"{value:.7g}") if value == value else 0) for value in row if isinstance(value, float)]
-    return exact, inexact
+    return exact, [f"{value + 0.0:.7g}" if isinstance(value, float) else "" for value in row]
 
 
 def _is_close(actual: object, expected: object) -> bool:
