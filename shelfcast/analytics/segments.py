@@ -87,7 +87,8 @@ def segment_profiles(profiles: DataFrame, segments: int = 4, restarts: int = 4,
     if profiles.isEmpty():
         return _assign(profiles, [[0.0]])
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    starts = [KMeans(k=segments, seed=seed + start, tol=_SETTLED) for start in range(restarts)]
+    # The block solver fails when there are fewer distinct profiles than segments.
+    starts = [KMeans(k=segments, seed=seed + start, tol=_SETTLED, solver="row") for start in range(restarts)]
     fits = run_concurrently(profiles.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return _assign(profiles, _settle(profiles, [centre.tolist() for centre in best.clusterCenters()], segments))
