@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.baseline import DAILY_BASELINE, Baseline
 from shelfcast.models.learners import Forest
+from shelfcast.models.shapley import explain_rows
 from shelfcast.plans import training
 from shelfcast.plans.daily import DailyRun, DailySettings
 from shelfcast.plans.ingest import drop_staging, ingest_all, staging_report
@@ -25,6 +26,7 @@ from shelfcast.sources.database import Database
 from shelfcast.sources.deliveries import read_landing_folder
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.ingest import start_ingest
+from shelfcast.streaming.jobs import LIVE_TABLES
 
 # JDBC properties and the variables they are read from, so that no secret appears on a command line.
 CREDENTIAL_VARIABLES = {"user": "SHELFCAST_DB_USER", "password": "SHELFCAST_DB_PASSWORD"}
@@ -77,6 +79,12 @@ def score(spark: SparkSession, options: Namespace) -> DataFrame:
     return training.score_mart(_run_log(spark, options), options.run_id)
 
 
+def explain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Split a logged forest's prediction for every row of the mart among the predictors."""
+    run_log = _run_log(spark, options)
+    return explain_rows(read_mart(run_log.store), run_log.model_path(options.run_id))
+
+
 def retrain(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit a challenger for each recent month that has none, and promote it if it beats the serving model."""
     run_log = _run_log(spark, options)
@@ -96,6 +104,12 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     start_ingest(Warehouse(spark, options.warehouse), options.landing, options.every).awaitTermination()
 
 
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current from the CSV files that are added to the sales and receipts folders."""
+    warehouse = Warehouse(spark, options.warehouse)
+    LIVE_TABLES[options.table](warehouse, options.input, options.every).awaitTermination()
+
+
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Copy the five CSV feeds into a new Parquet archive, which is what reports read."""
     archive_feeds(spark, options.input, options.archive)
@@ -118,6 +132,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 _OPTIONS = {
     "name": {"choices": sorted(all_reports()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "table": {"choices": list(LIVE_TABLES), "help": "what to keep current; 'scores' uses the serving model"},
     "--input": {"required": True, "help": "folder with the five CSV feeds"},
     "--landing": {"required": True, "help": "folder in which delivered files land"},
     "--archive": {"required": True, "help": "folder with one <table>.parquet per feed"},
@@ -145,9 +160,11 @@ _COMMANDS = {
     train: [*_STORE, *_FIT],
     cleanup: _STORE,
     score: [*_STORE, "--run-id", "--output"],
+    explain: [*_STORE, "--run-id", "--output"],
     retrain: _STORE,
     merge: ["--warehouse", "--landing"],
     watch: ["--warehouse", "--landing", "--every"],
+    stream: ["table", "--warehouse", "--input", "--every"],
     archive: ["--input", "--archive"],
     report: ["name", "--archive", "--output"],
 }

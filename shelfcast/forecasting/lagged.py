@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.series import SERIES, daily_totals, series_rows
-from shelfcast.functions.numbers import ratio
+from shelfcast.functions.numbers import log_units, ratio
 from shelfcast.session import materialize
 
 HORIZON = 14
@@ -26,6 +26,8 @@ LOOKBACK = 2 * HORIZON
 _RIDGE_PENALTY = 1e-4
 # Keeps e^x, and sums of very many of them, finite.
 _LARGEST_LOG = 600.0
+# On the log scale: even a series that has been constant gets an interval of some width.
+_BASE_SPREAD = 0.1
 
 
 def default_origin(sales: DataFrame) -> date | None:
@@ -34,8 +36,8 @@ def default_origin(sales: DataFrame) -> date | None:
     return last_date and last_date - timedelta(days=HORIZON)
 
 
-def _log_units(total: Column) -> Column:
-    return F.log1p(F.when(total < 0, 0.0).otherwise(total))
+def _units(log_value: Column) -> Column:
+    return F.expm1(F.least(F.greatest(log_value, F.lit(0.0)), F.lit(_LARGEST_LOG)))
 
 
 def _snapshots(sales: DataFrame, origin: Column) -> DataFrame:
@@ -44,7 +46,7 @@ def _snapshots(sales: DataFrame, origin: Column) -> DataFrame:
     Cut 0 is the origin. Only it sees totals after the origin, and only as actuals.
     """
     own_cut = F.floor(F.datediff(origin, "date") / HORIZON).cast("int")
-    offset, y = F.col("offset"), _log_units(F.col("sales"))
+    offset, y = F.col("offset"), log_units(F.col("sales"))
     past = F.when(offset <= 0, y)
     return (
         daily_totals(sales)
@@ -77,7 +79,7 @@ def _inputs() -> list[Column]:
     """Lags relative to the series' level, so that large and small series share one model; and the calendar."""
     latest_same_weekday = F.pmod(F.col("horizon") - 1, F.lit(7)) - 6
     offsets = [F.lit(0), *[latest_same_weekday - days for days in range(0, LOOKBACK, 7)]]
-    lagged = [_log_units(F.try_element_at("totals", offset)) for offset in offsets]
+    lagged = [log_units(F.try_element_at("totals", offset)) for offset in offsets]
     relative = [F.coalesce(value - F.col("level"), F.lit(0.0)) for value in [*lagged, F.col("last_week")]]
     weekdays = [F.dayofweek("date") == weekday for weekday in range(2, 8)]
     trailing = [F.col(name) for name in ("level", "spread", "days", "horizon")]
@@ -90,12 +92,12 @@ def _fit(examples: DataFrame) -> Column:
     if not examples.isEmpty():
         matrix = examples.select(
             array_to_vector(F.array(*inputs)).alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}}),
-            (_log_units(F.col("actual")) - F.col("level")).alias("label"),
+            (log_units(F.col("actual")) - F.col("level")).alias("label"),
         )
         model = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(matrix)
         terms = [value * weight for value, weight in zip(inputs, model.coefficients.toArray().tolist(), strict=True)]
         log_forecast = log_forecast + model.intercept + sum(terms)
-    return F.expm1(F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(_LARGEST_LOG)))
+    return _units(log_forecast)
 
 
 @dataclass(frozen=True)
@@ -110,9 +112,31 @@ class LagForecast:
         """Learn from the sales up to `origin`; series with a total in the four weeks to it are forecast."""
         examples = _examples(materialize(_snapshots(sales, F.lit(origin).cast("date"))))
         training = examples.where((F.col("cut") > 0) & F.isnotnull("actual"))
-        columns = *SERIES, "date", "horizon", "actual", _fit(training).alias("forecast")
+        columns = *SERIES, "date", "horizon", "actual", _fit(training).alias("forecast"), "spread"
         return cls(examples.where(F.col("cut") == 0).select(*columns), training.select(*columns))
 
+    def series(self) -> DataFrame:
+        """One forecast per series and day, beside the `actual` total where that is known."""
+        return self.ahead.drop("spread")
+
+    def intervals(self, coverage: float = 0.8) -> DataFrame:
+        """`series` with a `lower` and an `upper` bound that should hold `coverage` of the totals.
+
+        The bounds are quantiles of the training errors at the same horizon. Errors are measured in
+        units of each series' own recent spread, so erratic series get wide intervals.
+        """
+        scale = F.col("spread") + _BASE_SPREAD
+        error = (log_units("actual") - log_units("forecast")) / scale
+        tails = F.percentile_approx(error, [(1 - coverage) / 2, (1 + coverage) / 2], 1000)
+        margins = self.fitted.groupBy("horizon").agg(tails.alias("margins"))
+
+        def bound(side: int) -> Column:
+            return _units(log_units("forecast") + F.coalesce(F.col("margins")[side], F.lit(0.0)) * scale)
+
+        bounds = F.least(bound(0), "forecast").alias("lower"), F.greatest(bound(1), "forecast").alias("upper")
+        # There is one row of margins per horizon, whatever the size of the sales.
+        return self.ahead.join(F.broadcast(margins), "horizon", "left").select(*self.series().columns, *bounds)
+
     def hierarchy(self) -> DataFrame:
         """Forecasts for each series, store and family and for the chain, which add up on every date.
 

@@ -24,7 +24,13 @@ def series_exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFram
 def lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two weeks of every store and family, forecast from the sales before them."""
     sales = read_feed(spark, data_dir, SALES)
-    return LagForecast.fit(sales, default_origin(sales)).ahead
+    return LagForecast.fit(sales, default_origin(sales)).series()
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecasts with the range that four days in five should fall into, for planning stock."""
+    sales = read_feed(spark, data_dir, SALES)
+    return LagForecast.fit(sales, default_origin(sales)).intervals()
 
 
 def hierarchical_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,8 @@ def has_log(sales: Column | str = "sales") -> Column:
 def log_sales(sales: Column | str = "sales") -> Column:
     """The models' target, ln(1 + sales), or null where it doesn't exist."""
     return F.when(has_log(sales), F.log1p(sales))
+
+
+def log_units(total: Column | str) -> Column:
+    """ln(1 + total) of a daily total, where net returns count as nothing sold; null for null."""
+    return F.log1p(F.when(_column(total) < 0, 0.0).otherwise(_column(total)))

@@ -1,14 +1,16 @@
-"""Reports on the run log and the model inputs of the archive in `data_dir`."""
+"""Reports on the run log, the model inputs and the sales of the archive in `data_dir`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.features.mart import mart_of_archive
+from shelfcast.monitoring.anomalies import unusual_days
 from shelfcast.monitoring.drift import monthly_drift
 from shelfcast.monitoring.importances import monthly_predictor_shares, top_features
 from shelfcast.monitoring.runs import log_integrity, metric_trend
-from shelfcast.sources.archive import read_importances, read_runs
+from shelfcast.sources.archive import read_feed, read_importances, read_runs
+from shelfcast.sources.feeds import SALES
 
 
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +36,8 @@ def run_metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input's distribution moved from one month to the next."""
     return monthly_drift(mart_of_archive(spark, data_dir))
+
+
+def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a store sold far more or less of a family than in the four weeks before."""
+    return unusual_days(read_feed(spark, data_dir, SALES))

@@ -64,7 +64,7 @@ def ingest_all(store: TableStore, input_dir: str, strict: bool = False, by_date:
     """Load the five feeds in `input_dir` side by side; the stage fails if any load does."""
 
     def load(feed: Feed) -> None:
-        ingest_feed(store, feed, f"{input_dir}/{feed.file_name}", strict, by_date)
+        ingest_feed(store, feed, feed.path_in(input_dir), strict, by_date)
 
     run_concurrently(store.spark, load, ALL_FEEDS)
 

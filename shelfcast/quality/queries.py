@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.features.mart import mart_of_archive
 from shelfcast.operators.profiling import profile_columns
-from shelfcast.quality import joins, keys, sketches, type_drift
+from shelfcast.quality import joins, keys, labels, lateness, sketches, type_drift
 from shelfcast.sources.archive import read_deliveries, read_feed, read_feeds, read_raw_feed
 from shelfcast.sources.feeds import SALES, TRANSACTIONS
 
@@ -41,6 +41,16 @@ def promotion_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_drift.promotion_formats(read_deliveries(spark, data_dir))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families, places and locales that are also written in another case, padding or Unicode form."""
+    return labels.spelling_variants(read_feeds(spark, data_dir))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date sales and receipts are delivered."""
+    return lateness.lateness_profile(read_deliveries(spark, data_dir))
+
+
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of sales per family and month."""
     return sketches.monthly_quantiles(read_feed(spark, data_dir, SALES))

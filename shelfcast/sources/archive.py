@@ -28,7 +28,7 @@ def archive_feeds(spark: SparkSession, input_dir: str, data_dir: str) -> None:
     """Start an archive in `data_dir` from the five CSV feeds in `input_dir`; nothing is overwritten."""
 
     def copy(feed: Feed) -> None:
-        read_csv(spark, feed, f"{input_dir}/{feed.file_name}").write.parquet(f"{data_dir}/{feed.name}.parquet")
+        read_csv(spark, feed, feed.path_in(input_dir)).write.parquet(f"{data_dir}/{feed.name}.parquet")
 
     run_concurrently(spark, copy, ALL_FEEDS)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import csv_field_count, csv_fields, parse_field
+from shelfcast.sources.csv_files import arrival_options
 from shelfcast.sources.feeds import ALL_FEEDS, Feed
 
 DELIVERY_SCHEMA = "file_id bigint, feed string, file_name string, received_at timestamp, content string"
@@ -37,8 +38,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """`read_landing_folder` as a stream that yields each file once, however old its time stamp."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_deliveries(reader.text(folder, wholetext=True))
+    return _as_deliveries(spark.readStream.options(**arrival_options(files_per_batch)).text(folder, wholetext=True))
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:

@@ -32,6 +32,10 @@ class Feed:
     def is_dated(self) -> bool:
         return "date" in self.columns
 
+    def path_in(self, input_dir: str) -> str:
+        """The feed's place in an input folder, where it is one CSV file or a folder of them."""
+        return f"{input_dir}/{self.file_name}"
+
     def normalise(self, rows: DataFrame) -> DataFrame:
         """Make dates of date text, null of empty text and 0 of a missing promotion count.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from math import inf, nan
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfcast.sources.feeds import ALL_FEEDS
+from shelfcast.sources.feeds import ALL_FEEDS, HOLIDAYS, OIL, SALES, STORES, TRANSACTIONS, Feed
 
 SALES_HEADER = "id,date,store_nbr,family,sales,onpromotion"
 NORMALISED_SALES = "id bigint, date date, store_nbr bigint, family string, sales double, onpromotion int"
@@ -40,9 +41,9 @@ def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(days=number)
 
 
-def delivery(file_id: int, *lines: str, feed: str = "daily_sales", hour: int = 0) -> tuple:
+def delivery(file_id: int, *lines: str, feed: Feed = SALES, hour: int = 0) -> tuple:
     """A row of the deliveries for a file of these lines."""
-    return file_id, feed, f"{feed}_{file_id}.csv", NOON + timedelta(hours=hour), "\n".join(lines)
+    return file_id, feed.name, f"{feed.name}_{file_id}.csv", NOON + timedelta(hours=hour), "\n".join(lines)
 
 
 def _sometimes(chance: random.Random, usual: object, odd: list) -> object:
@@ -78,7 +79,9 @@ def _transactions(chance: random.Random) -> list[tuple]:
 
 def _oil(chance: random.Random) -> list[tuple]:
     prices = [None, None, None, 60.5, 64.0, 71.25, 80.0]
-    rows = [(str(day(chance.randrange(-20, 70))), _sometimes(chance, chance.choice(prices), [nan, inf])) for _ in range(90)]
+    rows = [
+        (str(day(chance.randrange(-20, 70))), _sometimes(chance, chance.choice(prices), [nan, inf])) for _ in range(90)
+    ]
     return [*rows, (None, None), ("n/a", None), (str(day(-25)), None), (str(day(-25)), None), (str(day(72)), None)]
 
 
@@ -113,7 +116,7 @@ _STORES = [
 
 _DELIVERIES = [
     delivery(1, SALES_HEADER, "1,2024-03-20,1,TEA,3.5,1", "", "   ", '2,2024-3-21,2,"A ""B"", C",1e2,True', ""),
-    delivery(2, f"\ufeff{SALES_HEADER}\r", "1,2024-03-22,1,TEA,4,\r", "1,2024-03-23,,,5,1.0\r", "7,2024-01-02,1,TEA,1,0"),
+    delivery(2, f"\ufeff{SALES_HEADER}\r", "1,2024-03-22,1,TEA,4,\r", "1,2024-03-23,,,5,1.0\r", "7,2024-1-2,1,TEA,1,0"),
     delivery(3, "", '"ID","Date",store_nbr,family,sales,onpromotion', '"900","2024-03-20","1","","-.5","0.0"', hour=-1),
     delivery(4, SALES_HEADER, "3,n/a,1,TEA,1,0", '4,2024-03-20,1,TEA,"12,5",0', "5,2024-03-20", ",,,,,", "x", hour=2),
     delivery(5, SALES_HEADER, "6,2024-03-20,#ERR,TEA,2,FALSE,extra", "+10, 2024-03-20 ,1, TEA ,2.,2147483648", hour=2),
@@ -124,23 +127,23 @@ _DELIVERIES = [
     delivery(10, " ", ""),
     delivery(11, f"{SALES_HEADER},", "14,2024-03-20,1,TEA,1,0"),
     delivery(12, SALES_HEADER, SALES_HEADER, "#15,2024-03-20,1,C:\\,1,yes", "2,2024-03-25,2,SOAP,9,0", hour=-5),
-    delivery(13, "date,store_nbr,transactions", "2024-03-20,1,5", "2024-13-01,1,x", "soon,1,5", feed="daily_transactions"),
-    delivery(14, "store_nbr,city,state,type,cluster", '7,"Ash, Upper",North,A,3', "8,Elm,South,A,1.5", feed="stores"),
-    delivery(15, "date,dcoilwtico", "2024-03-20,", ",", "2024-03-21,.", feed="oil_prices"),
-    delivery(16, "date,type,locale,locale_name,description,transferred", '2024,Eve,Local,Ash,",,",', feed="holidays_events"),
-    delivery(17, "a,b", "1,2", feed="Daily_Sales"),
+    delivery(13, "date,store_nbr,transactions", "2024-03-20,1,5", "2024-13-01,1,x", "soon,1,5", feed=TRANSACTIONS),
+    delivery(14, "store_nbr,city,state,type,cluster", '7,"Ash, Upper",North,A,3', "8,Elm,South,A,1.5", feed=STORES),
+    delivery(15, "date,dcoilwtico", "2024-03-20,", ",", "2024-03-21,.", feed=OIL),
+    delivery(16, "date,type,locale,locale_name,description,transferred", '2024,Eve,Local,Ash,",,",', feed=HOLIDAYS),
+    delivery(17, "a,b", "1,2", feed=replace(SALES, name="Daily_Sales")),
 ]
 
 
 def _runs(chance: random.Random) -> list[tuple]:
     usual = '{"n_estimators": 200, "max_depth": 16}'
-    odd = [None, "{", "[1]", '{"max_depth": null}', '{"max_depth": "8", "n_estimators": 2.5}', '{"a": {"max_depth": 3}}']
+    no_integers = ['{"max_depth": null}', '{"max_depth": "8", "n_estimators": 2.5}', '{"a": {"max_depth": 3}}']
     return [
         (
             f"rf_{number}",
             _sometimes(chance, NOON - timedelta(hours=11 * chance.randrange(230), milliseconds=number), [None, NOON]),
             _sometimes(chance, "RandomForestRegressor", ["Other", None]),
-            chance.choice([usual, usual, *odd]),
+            chance.choice([usual, usual, None, "{", "[1]", *no_integers]),
             _sometimes(chance, 800, [None]),
             200,
             _sometimes(chance, chance.uniform(10, 20), [None, nan, inf]),
@@ -169,10 +172,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "daily_sales": _sales(chance),
         "daily_transactions": _transactions(chance),
-        "stores": _STORES,
+        "stores": list(_STORES),
         "oil_prices": _oil(chance),
         "holidays_events": _holidays(chance),
-        "csv_files": _DELIVERIES,
+        "csv_files": list(_DELIVERIES),
         "model_run_history": _runs(chance),
         "model_feature_importance": _importances(chance),
     }

@@ -30,7 +30,7 @@ def walk_both_ways(rows):
 
 
 def test_repeated_and_missing_dates_are_filled_as_by_a_walk_over_sorted_rows(frame):
-    chance, dates = random.Random(2), [None, *map(day, range(8))]
-    rows = [(chance.randrange(30), chance.choice(dates), chance.choice([None, None, 1.0, 2.0, 3.0])) for _ in range(300)]
+    chance, dates, values = random.Random(2), [None, *map(day, range(8))], [None, None, 1.0, 2.0, 3.0]
+    rows = [(chance.randrange(30), chance.choice(dates), chance.choice(values)) for _ in range(300)]
     filled = fill_both_ways(frame(rows, SCHEMA).repartition(3), "value", "date", ["series"])
     assert_rows(filled, walk_both_ways(rows))

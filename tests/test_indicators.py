@@ -9,9 +9,9 @@ SCHEMA = "size int, name string"
 
 
 def test_the_lowest_level_is_dropped_by_value_and_by_code_point(frame):
-    rows = frame([(10, "b"), (2, "B"), (1, "\U0001f375"), (None, "Ａ"), (2, None)], SCHEMA)
+    rows = frame([(10, "b"), (2, "B"), (1, "\U0001f375"), (None, "\uff21"), (2, None)], SCHEMA)
     indicators = Indicators.fit(rows, ["size", "name"])
-    assert indicators.names == ["size_2", "size_10", "name_b", "name_Ａ", "name_\U0001f375"]
+    assert indicators.names == ["size_2", "size_10", "name_b", "name_\uff21", "name_\U0001f375"]
     assert indicators.sources == ["size", "size", "name", "name", "name"]
 
 

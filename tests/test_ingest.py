@@ -4,10 +4,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from shelfcast.plans.ingest import UnreadableDatesError, drop_staging, ingest_all, ingest_feed, read_staged, staging_report
-from shelfcast.plans.queries import database_staging_roundtrip
+from shelfcast.plans.ingest import (
+    UnreadableDatesError,
+    drop_staging,
+    ingest_all,
+    ingest_feed,
+    read_staged,
+    staging_report,
+)
 from shelfcast.sources.archive import read_feed
-from shelfcast.sources.feeds import ALL_FEEDS, OIL, SALES, STORES, TRANSACTIONS
+from shelfcast.sources.feeds import ALL_FEEDS, OIL, SALES, STORES
 from tests.comparison import assert_rows
 from tests.samples import awkward_tables, day, write_csv_file, write_feeds
 

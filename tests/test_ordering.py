@@ -19,8 +19,8 @@ def rows(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"})
     chance = random.Random(3)
     keys = chance.choices(["hot", "cold", None], [8, 1, 1], k=900)
-    rows = [(key, number, chance.choice([0.0, None, chance.gauss(), chance.gauss()])) for number, key in enumerate(keys)]
-    return [*rows, ("single", 900, 4.0)]
+    values = [chance.choice([0.0, None, chance.gauss(), chance.gauss()]) for _ in keys]
+    return [*zip(keys, range(900), values, strict=True), ("single", 900, 4.0)]
 
 
 def test_a_hot_group_is_spread_over_blocks(frame, rows):
@@ -36,8 +36,8 @@ def test_positions_equal_row_numbers(frame, rows):
 
 def test_quantiles_are_exact(frame, rows):
     fractions = {"least": 0.0, "low": 0.05, "median": 0.5, "high": 0.95, "greatest": 1.0}
-    expected = [
-        (group, *np.quantile([v for key, _, v in rows if key == group and v is not None], [*fractions.values()]).tolist())
-        for group in ("hot", "cold", "single", None)
-    ]
+    expected = []
+    for group in ("hot", "cold", "single", None):
+        values = [value for key, _, value in rows if key == group and value is not None]
+        expected.append((group, *np.quantile(values, list(fractions.values())).tolist()))
     assert_rows(exact_quantiles(frame(rows, SCHEMA), ["key"], "value", fractions), expected)
