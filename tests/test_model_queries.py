@@ -4,6 +4,8 @@ import json
 import math
 from collections import Counter
 from datetime import timedelta
+from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -20,6 +22,13 @@ pytestmark = pytest.mark.slow
 FOUR_WEEKS = timedelta(days=28)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def one_training_stage():
+    """Four queries report on the same training stage, so it is run once per archive."""
+    with patch.object(plans, "_baseline_run", cache(plans._baseline_run)):
+        yield
+
+
 @pytest.fixture(scope="module")
 def usable(small_mart):
     return usable_rows(small_mart).select(SALE_COLUMNS).collect()

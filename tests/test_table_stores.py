@@ -57,6 +57,17 @@ def test_a_database_table_is_read_in_parallel(spark, frame):
     assert database.read("things").rdd.getNumPartitions() == database.connections
 
 
+def test_rows_that_a_retried_task_stored_twice_are_written_afresh(spark, frame, monkeypatch):
+    database, write, retried = Database.embedded(spark), Database._write, [frame(ROWS[:1], SCHEMA)]
+
+    def write_with_one_retry(self, table, rows, *how):
+        write(self, table, rows.union(retried.pop()) if retried else rows, *how)
+
+    monkeypatch.setattr(Database, "_write", write_with_one_retry)
+    database.replace("things", frame(ROWS, SCHEMA))
+    assert_rows(database.read("things"), ROWS)
+
+
 def test_credentials_stay_out_of_logs(spark):
     # The address and the password are made up for this test.
     database = Database(spark, "jdbc:postgresql://db.invalid/shop?password=made-up", {"password": "made-up"})
