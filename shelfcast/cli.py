@@ -21,9 +21,11 @@ from shelfcast.plans.run_log import RunLog
 from shelfcast.plans.transform import read_mart, rebuild_mart, refresh_mart
 from shelfcast.reports import all_reports
 from shelfcast.session import build_session
-from shelfcast.sources.archive import archive_feeds
+from shelfcast.sources.archive import DELIVERY_TABLE, write_tables
+from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.database import Database
 from shelfcast.sources.deliveries import read_landing_folder
+from shelfcast.sources.feeds import ALL_FEEDS
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.ingest import start_ingest
 from shelfcast.streaming.jobs import LIVE_TABLES
@@ -111,8 +113,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def archive(spark: SparkSession, options: Namespace) -> None:
-    """Copy the five CSV feeds into a new Parquet archive, which is what reports read."""
-    archive_feeds(spark, options.input, options.archive)
+    """Copy the feeds, the delivered files and the run log into a new archive, which is what reports read."""
+    feeds = {feed.name: read_csv(spark, feed, feed.path_in(options.input)) for feed in ALL_FEEDS}
+    deliveries = {DELIVERY_TABLE: read_landing_folder(spark, options.landing)}
+    write_tables(spark, options.archive, feeds | deliveries | _run_log(spark, options).tables())
 
 
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -165,7 +169,7 @@ _COMMANDS = {
     merge: ["--warehouse", "--landing"],
     watch: ["--warehouse", "--landing", "--every"],
     stream: ["table", "--warehouse", "--input", "--every"],
-    archive: ["--input", "--archive"],
+    archive: [*_STORE, "--input", "--landing", "--archive"],
     report: ["name", "--archive", "--output"],
 }
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.features.holidays import HOLIDAY_FLAGS, local_days, national_days, regional_days, store_calendar
 from shelfcast.features.oil import filled_prices
-from shelfcast.features.receipts import STORE_DAY, daily_receipts
+from shelfcast.features.receipts import STORE_DAY, STORE_THEN_DAY, daily_receipts
 from shelfcast.functions.dates import calendar_fields
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.joins import NO_HINT, Lookup, star_join
@@ -39,7 +39,7 @@ MART_DEFAULTS = {"store_transactions": 0, "holiday_type": "None", **dict.fromkey
 
 def _receipt_lookup(transactions: DataFrame) -> Lookup:
     # Receipts grow with the sales, so how to join them is left to Spark.
-    return Lookup(transactions.withColumnRenamed("transactions", "store_transactions"), STORE_DAY, NO_HINT)
+    return Lookup(transactions.withColumnRenamed("transactions", "store_transactions"), STORE_THEN_DAY, NO_HINT)
 
 
 def mart_lookups(feeds: Feeds) -> list[Lookup]:

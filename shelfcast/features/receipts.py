@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.operators.gap_fill import fill_gaps
 
 STORE_DAY = ["date", "store_nbr"]
+# The same for joins of whole feeds: sorting is much faster when the first key has many values.
+STORE_THEN_DAY = ["store_nbr", "date"]
 
 
 def daily_receipts(transactions: DataFrame) -> DataFrame:

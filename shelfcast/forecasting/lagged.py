@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.series import SERIES, daily_totals, series_rows
+from shelfcast.features.series import SERIES, series_rows
 from shelfcast.functions.numbers import log_units, ratio
 from shelfcast.session import materialize
 
@@ -40,29 +40,47 @@ def _units(log_value: Column) -> Column:
     return F.expm1(F.least(F.greatest(log_value, F.lit(0.0)), F.lit(_LARGEST_LOG)))
 
 
+def _mean(values: Column) -> Column:
+    return ratio(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+
+
+def _fortnights(sales: DataFrame, origin: Column) -> DataFrame:
+    """Per series and `fortnight` back from the origin, its daily `totals` in order; null for a missing day."""
+    days_back = F.datediff(origin, "date")
+    places = {"fortnight": F.floor(days_back / HORIZON).cast("int"), "days_left": F.pmod(days_back, F.lit(HORIZON))}
+    totals = [F.sum(F.when(F.col("days_left") == days, F.col("sales"))) for days in reversed(range(HORIZON))]
+    return series_rows(sales).withColumns(places).groupBy(*SERIES, "fortnight").agg(F.array(*totals).alias("totals"))
+
+
 def _snapshots(sales: DataFrame, origin: Column) -> DataFrame:
-    """Per series and `cut` with recent totals: trailing statistics, and `totals` by days from the cut.
+    """Per series and `cut` with recent totals: four weeks of `past` log totals, their statistics, and the `future`.
 
     Cut 0 is the origin. Only it sees totals after the origin, and only as actuals.
     """
-    own_cut = F.floor(F.datediff(origin, "date") / HORIZON).cast("int")
-    offset, y = F.col("offset"), log_units(F.col("sales"))
-    past = F.when(offset <= 0, y)
+    parts = {"earlier": 1, "latest": 0, "future": -1}
+    gathered = [F.max(F.when(F.col("age") == age, F.col("totals"))).alias(name) for name, age in parts.items()]
+    missing = F.array_repeat(F.lit(None).cast("double"), HORIZON)
     return (
-        daily_totals(sales)
-        .withColumn("cut", F.explode(F.array(own_cut - 1, own_cut, own_cut + 1)))
-        .where(F.col("cut") >= 0)
-        .withColumn("cut_date", F.date_sub(origin, F.col("cut") * HORIZON))
-        .withColumn("offset", F.datediff("date", "cut_date"))
-        .groupBy(*SERIES, "cut", "cut_date")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("offset", "sales"))).alias("totals"),
-            F.count(past).alias("days"),
-            F.avg(past).alias("level"),
-            F.stddev_pop(past).alias("spread"),
-            F.avg(F.when(offset > -7, past)).alias("last_week"),
+        _fortnights(sales, origin)
+        .withColumn("age", F.explode(F.lit(list(parts.values()))))
+        .groupBy(*SERIES, (F.col("fortnight") - F.col("age")).alias("cut"))
+        .agg(*gathered)
+        .where((F.col("cut") >= 0) & (F.isnotnull("earlier") | F.isnotnull("latest")))
+        .withColumn("past", F.concat(F.coalesce("earlier", missing), F.coalesce("latest", missing)))
+        .withColumn("past", F.transform("past", log_units))
+        .withColumn("known", F.array_compact("past"))
+        .withColumn("level", _mean(F.col("known")))
+        .select(
+            *SERIES,
+            "cut",
+            F.date_sub(origin, F.col("cut") * HORIZON).alias("cut_date"),
+            "past",
+            "future",
+            "level",
+            F.size("known").alias("days"),
+            F.sqrt(_mean(F.transform("known", lambda value: F.pow(value - F.col("level"), 2)))).alias("spread"),
+            _mean(F.array_compact(F.slice("past", -7, 7))).alias("last_week"),
         )
-        .where(F.col("days") > 0)
     )
 
 
@@ -71,15 +89,14 @@ def _examples(snapshots: DataFrame) -> DataFrame:
     return (
         snapshots.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
         .withColumn("date", F.date_add("cut_date", F.col("horizon")))
-        .withColumn("actual", F.try_element_at("totals", F.col("horizon")))
+        .withColumn("actual", F.get("future", F.col("horizon") - 1))
     )
 
 
 def _inputs() -> list[Column]:
     """Lags relative to the series' level, so that large and small series share one model; and the calendar."""
-    latest_same_weekday = F.pmod(F.col("horizon") - 1, F.lit(7)) - 6
-    offsets = [F.lit(0), *[latest_same_weekday - days for days in range(0, LOOKBACK, 7)]]
-    lagged = [log_units(F.try_element_at("totals", offset)) for offset in offsets]
+    same_weekday = [(F.col("horizon") - 1) % 7 + week_start for week_start in range(0, LOOKBACK, 7)]
+    lagged = [F.get("past", place) for place in [LOOKBACK - 1, *same_weekday]]
     relative = [F.coalesce(value - F.col("level"), F.lit(0.0)) for value in [*lagged, F.col("last_week")]]
     weekdays = [F.dayofweek("date") == weekday for weekday in range(2, 8)]
     trailing = [F.col(name) for name in ("level", "spread", "days", "horizon")]

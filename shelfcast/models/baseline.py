@@ -13,7 +13,7 @@ from shelfcast.models.fitting import TrainingSet
 from shelfcast.models.learners import FULL_DATA_FOREST, Forest, Learner
 from shelfcast.models.metrics import Metrics, measure
 from shelfcast.models.sales_model import SalesModel
-from shelfcast.operators.sampling import TEST, TRAIN, sample_rows, side, split_rows
+from shelfcast.operators.sampling import TEST, TRAIN, sample_in_place, side, split_rows
 from shelfcast.session import materialize, run_concurrently, use_all_cores
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ class Baseline:
         """The sampled usable rows, each with its side in `split`."""
         rows = usable_rows(mart)
         if self.sample_size is not None:
-            rows = sample_rows(rows, self.sample_size, self.seed)
+            rows = sample_in_place(rows, self.sample_size, self.seed)
         return split_rows(rows, self.test_share, self.seed)
 
     def fit_split(self, split: DataFrame) -> Trial | None:

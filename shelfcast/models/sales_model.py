@@ -16,6 +16,9 @@ from shelfcast.session import run_concurrently, small_frame
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 _ENSEMBLE_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
+# Beyond about this many nodes, sorting the rows costs less than the cache misses it saves.
+_NODES_IN_CPU_CACHE = 100_000
+
 
 @dataclass(frozen=True)
 class SalesModel:
@@ -34,7 +37,8 @@ class SalesModel:
 
     def predict(self, rows: DataFrame, name: str = "predicted_sales") -> DataFrame:
         """Add the prediction in sales units, within the range seen in training; `rows` may be a stream."""
-        arranged = rows if rows.isStreaming else rows.sortWithinPartitions(*similar_rows_together())
+        is_large = sum(ensemble.totalNumNodes for ensemble in self.ensembles) > _NODES_IN_CPU_CACHE
+        arranged = rows.sortWithinPartitions(*similar_rows_together()) if is_large and not rows.isStreaming else rows
         scored, outputs = arranged.select("*", self.encoding.vector()), []
         for number, ensemble in enumerate(self.ensembles):
             outputs.append(f"_prediction_{number}")

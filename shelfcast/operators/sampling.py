@@ -1,8 +1,8 @@
-"""Random samples and splits of exact size that depend only on the rows and a seed.
+"""Random samples and splits of exact size. Every row draws a ticket, and the lowest tickets win.
 
-Every row draws a ticket: a 64-bit hash of the seed, its values and its number among equal rows.
-The lowest tickets win. Equal rows therefore draw separately, and neither partitioning, input order
-nor a retried task changes the outcome.
+In `sample_rows` and `split_rows` a ticket is a 64-bit hash of the seed, the row's values and its number
+among equal rows. Equal rows therefore draw separately, and neither partitioning, input order nor a
+retried task changes the outcome.
 """
 
 from __future__ import annotations
@@ -58,17 +58,34 @@ def _number_copies(rows: DataFrame) -> tuple[DataFrame, int]:
     return _repeat(counted, most_copies or 0), total or 0
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
+def _contending_share(size: int, total: int) -> float:
+    """The share of tickets that is worth sorting: ten standard deviations more than are needed."""
+    return (size + 10 * math.sqrt(size) + 100) / total
+
+
+def sample_in_place(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows drawn uniformly without replacement, or all rows if there are no more.
 
+    Tickets go by position, so hardly more rows than the sample ever leave the scan. The price is that
+    the sample is the same only for the same rows in the same partitions and order.
+    """
+    total = rows.count()
+    if total <= size:
+        return rows
+    contenders = rows.withColumn("_ticket", F.rand(seed)).where(F.col("_ticket") <= _contending_share(size, total))
+    return contenders.orderBy("_ticket").limit(size).drop("_ticket")
+
+
+def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """Like `sample_in_place`, but the same however the rows are partitioned and ordered.
+
     The draw shuffles only eight-byte fingerprints; a second scan picks up the rows that won.
     """
     fingerprint = _fingerprint(rows, "sample", seed).alias("_fingerprint")
     candidates, total = _number_copies(rows.select(fingerprint))
     if total <= size:
         return rows
-    # Ten standard deviations more tickets than needed lie below this, so only those are sorted.
-    ceiling = ((size + 10 * math.sqrt(size) + 100) / total - 0.5) * 2.0**_TICKET_BITS
+    ceiling = (_contending_share(size, total) - 0.5) * 2.0**_TICKET_BITS
     drawn = (
         candidates.withColumn("_ticket", F.xxhash64("_fingerprint", "_copy"))
         .where(F.col("_ticket") <= ceiling)
@@ -101,12 +118,14 @@ def split_rows(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
     """Add `split`: 'test' on exactly ceil(N * test_share) random rows and 'train' on the rest."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    numbered, total = _number_copies(rows.withColumn("_fingerprint", _fingerprint(rows, "split", seed)))
+    # Counted column by column, rows would stay where an earlier join put them: a hot key's in one task.
+    packed = rows.select(F.struct(*rows.columns).alias("_row"), _fingerprint(rows, "split", seed).alias("_fingerprint"))
+    numbered, total = _number_copies(packed)
     tickets = numbered.withColumn("_ticket", F.xxhash64("_fingerprint", "_copy"))
     n_test = math.ceil(total * Fraction(str(test_share)))
     log.info("Split %d rows into %d for training and %d for testing", total, total - n_test, n_test)
     held_out = F.col("_ticket") <= _ticket_at(tickets, total, n_test) if n_test else F.lit(False)
-    return tickets.select(*rows.columns, F.when(held_out, TEST).otherwise(TRAIN).alias("split"))
+    return tickets.select("_row.*", F.when(held_out, TEST).otherwise(TRAIN).alias("split"))
 
 
 def side(split: DataFrame, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from shelfcast.models.metrics import residual_table
 from shelfcast.models.validation import History, head_to_head
 from shelfcast.monitoring.importances import TOP_FEATURES, ranked_features
 from shelfcast.operators.reshaping import stack_frames
+from shelfcast.operators.sampling import TEST, TRAIN, side
 from shelfcast.plans.ingest import read_staged, stage_feed, stage_strictly
 from shelfcast.plans.merge import merge_deliveries
 from shelfcast.plans.quarantine import QUARANTINE_TABLE, load_validated
@@ -144,7 +145,8 @@ def forest_full_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     if trial is None:
         return no_sales(spark, split="string", predicted_sales="double")
     RunLog.inside(Warehouse.scratch(spark)).log_trial(trial, datetime.now(UTC))
-    return trial.model.predict(split).select(*SALE_COLUMNS, "split", "predicted_sales")
+    sides = {TRAIN: trial.model.predict(side(split, TRAIN)), TEST: trial.held_out}
+    return stack_frames(sides, "split").select(*SALE_COLUMNS, "split", "predicted_sales")
 
 
 def boosted_vs_forest(spark: SparkSession, data_dir: str) -> DataFrame:

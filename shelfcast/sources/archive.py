@@ -5,32 +5,26 @@ Feeds are archived as they were read, before normalisation.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.session import run_concurrently, use_all_cores
-from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.deliveries import DELIVERY_SCHEMA
-from shelfcast.sources.feeds import ALL_FEEDS, Feed, Feeds
+from shelfcast.sources.feeds import Feed, Feeds
+from shelfcast.sources.run_tables import HISTORY_TABLE, IMPORTANCE_SCHEMA, IMPORTANCE_TABLE, RUN_SCHEMA
 
-_RUNS = (
-    "run_id string, ts timestamp, model_name string, params_json string, "
-    "n_train int, n_test int, rmse double, r2 double"
-)
-_IMPORTANCES = "run_id string, feature string, importance double"
+DELIVERY_TABLE = "csv_files"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
-def archive_feeds(spark: SparkSession, input_dir: str, data_dir: str) -> None:
-    """Start an archive in `data_dir` from the five CSV feeds in `input_dir`; nothing is overwritten."""
-
-    def copy(feed: Feed) -> None:
-        read_csv(spark, feed, feed.path_in(input_dir)).write.parquet(f"{data_dir}/{feed.name}.parquet")
-
-    run_concurrently(spark, copy, ALL_FEEDS)
+def write_tables(spark: SparkSession, data_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """Add tables to the archive by name; one that it has already is an error, and is left as it is."""
+    run_concurrently(spark, lambda table: tables[table].write.parquet(f"{data_dir}/{table}.parquet"), tables)
 
 
 def read_raw_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -50,14 +44,14 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered file, with its unparsed text."""
-    return use_all_cores(_read(spark, data_dir, "csv_files", DELIVERY_SCHEMA))
+    return use_all_cores(_read(spark, data_dir, DELIVERY_TABLE, DELIVERY_SCHEMA))
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per earlier training run."""
-    return _read(spark, data_dir, "model_run_history", _RUNS)
+    return _read(spark, data_dir, HISTORY_TABLE, RUN_SCHEMA)
 
 
 def read_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature importances of earlier training runs."""
-    return _read(spark, data_dir, "model_feature_importance", _IMPORTANCES)
+    return _read(spark, data_dir, IMPORTANCE_TABLE, IMPORTANCE_SCHEMA)

@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import materialize
+from shelfcast.session import materialize, small_frame
 
 
 class TableStore(Protocol):
@@ -45,6 +45,11 @@ def append_new(store: TableStore, table: str, rows: DataFrame, keys: Sequence[st
     return rows
 
 
+def read_or_empty(store: TableStore, table: str, schema: str) -> DataFrame:
+    """The table's rows; none, with the columns of `schema`, if it is absent."""
+    return store.read(table) if store.exists(table) else small_frame(store.spark, [], schema)
+
+
 def row_count(store: TableStore, table: str) -> int:
     """How many rows the table holds; 0 if it is absent."""
     return store.read(table).count() if store.exists(table) else 0

@@ -108,8 +108,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} DROP IF EXISTS {listed}")
 
     def overwrite_partition(self, table: str, rows: DataFrame, column: str, value: int) -> None:
-        """Make `rows` the contents of one partition, without a shuffle; create the table if absent."""
-        self.create(table, rows.withColumn(column, F.lit(value).cast("bigint")), [column])
+        """Make `rows` the contents of one partition, without a shuffle."""
         target = f"{self.full_name(table)} PARTITION (`{column}` = {value})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.features.receipts import STORE_DAY
+from shelfcast.features.receipts import STORE_DAY, STORE_THEN_DAY
 from shelfcast.functions.numbers import finite, ratio
 from shelfcast.models.encoding import SALE_COLUMNS
 from shelfcast.session import run_together
 from shelfcast.sources.warehouse import Warehouse, distinct_dates
-from shelfcast.streaming.sinks import BATCH_ID, recall, remember, start_batches, write_batch
+from shelfcast.streaming.sinks import BATCH_ID, create_for_batches, recall, remember, start_batches, write_batch
 
 PAIRS_TABLE = "sales_with_receipts"
 _SALES_SEEN_TABLE = "sales_with_receipts_seen_sales"
@@ -24,7 +24,7 @@ _COUNT = "store_transactions"
 
 def _pairs(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     per_receipt = ratio(finite("sales"), _COUNT).alias("units_per_transaction")
-    return sales.join(receipts, STORE_DAY).select(*SALE_COLUMNS, _COUNT, per_receipt)
+    return sales.join(receipts, STORE_THEN_DAY).select(*SALE_COLUMNS, _COUNT, per_receipt)
 
 
 def _pair_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -49,6 +49,7 @@ def start_pairing(
     # One query reads both feeds, so that one checkpoint fixes what each batch holds of either.
     receipts = transactions.select(*STORE_DAY, F.coalesce("transactions", F.lit(0)).alias(_COUNT))
     arrivals = sales.select(SALE_COLUMNS).unionByName(receipts, allowMissingColumns=True).dropna(subset=STORE_DAY)
+    create_for_batches(warehouse, PAIRS_TABLE, _pairs(sales, receipts), [BATCH_ID])
     return start_batches(arrivals, warehouse, PAIRS_TABLE, every, partial(_pair_batch, warehouse))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.features.series import SERIES, daily_totals
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.sinks import fold_batch, start_batches
+from shelfcast.streaming.sinks import create_for_batches, fold_batch, start_batches
 
 SERIES_FEATURES_TABLE = "series_features"
 WINDOW_DAYS = 28
@@ -62,6 +62,7 @@ def start_series_features(warehouse: Warehouse, sales: DataFrame, every: str | N
     def absorb(batch: DataFrame, batch_id: int) -> None:
         fold_batch(warehouse, SERIES_FEATURES_TABLE, _state_of(batch), batch_id, SERIES, _merge_states)
 
+    create_for_batches(warehouse, SERIES_FEATURES_TABLE, _state_of(sales))
     return start_batches(sales, warehouse, SERIES_FEATURES_TABLE, every, absorb)
 
 

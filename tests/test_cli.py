@@ -23,6 +23,12 @@ def input_dir(tmp_path):
     return write_feeds(tmp_path / "input", awkward_tables())
 
 
+@pytest.fixture
+def landing(tmp_path):
+    write_csv_file(tmp_path / "landing" / "daily_sales_1.csv", SALES.columns, [(5000, "2024-06-01", 1, "TEA", 3.0, 0)])
+    return tmp_path / "landing"
+
+
 @pytest.fixture
 def run(spark):
     return lambda *arguments: run_command(spark, parse_arguments([str(argument) for argument in arguments]))
@@ -39,12 +45,11 @@ def test_an_unknown_report_is_refused(capsys):
     assert "promotion_lift" in capsys.readouterr().err
 
 
-def test_the_stages_can_be_run_one_by_one(spark, run, warehouse, input_dir, tmp_path):
+def test_the_stages_can_be_run_one_by_one(spark, run, warehouse, input_dir, landing, tmp_path):
     store, model = ("--warehouse", warehouse.location), ("--run-id", "rf_20240401_120000")
-    write_csv_file(tmp_path / "landing" / "daily_sales_1.csv", SALES.columns, [(5000, "2024-06-01", 1, "TEA", 3.0, 0)])
     run("ingest", *store, "--input", input_dir)
     run("transform", *store)
-    run("merge", *store, "--landing", tmp_path / "landing")
+    run("merge", *store, "--landing", landing)
     run("train", *store, *QUICK_FIT)
     run("cleanup", *store)
     assert read_mart(warehouse).where("id = 5000").count() == 1
@@ -54,10 +59,16 @@ def test_the_stages_can_be_run_one_by_one(spark, run, warehouse, input_dir, tmp_
         assert spark.read.parquet(str(tmp_path / command)).count() == read_mart(warehouse).count()
 
 
-def test_reports_read_an_archive_of_the_feeds(spark, run, input_dir, awkward_archive, tmp_path):
-    run("archive", "--input", input_dir, "--archive", tmp_path / "archive")
-    run("report", "oil_gap_fill", "--archive", tmp_path / "archive", "--output", tmp_path / "report")
-    assert_rows(spark.read.parquet(str(tmp_path / "report")), oil_gap_fill(spark, awkward_archive))
+def test_reports_read_an_archive(spark, run, warehouse, input_dir, landing, awkward_archive, tmp_path):
+    def report(name):
+        run("report", name, "--archive", tmp_path / "archive", "--output", tmp_path / name)
+        return spark.read.parquet(str(tmp_path / name))
+
+    sources = "--input", input_dir, "--landing", landing, "--warehouse", warehouse.location
+    run("archive", *sources, "--archive", tmp_path / "archive")
+    assert_rows(report("oil_gap_fill"), oil_gap_fill(spark, awkward_archive))
+    assert_rows(report("csv_header_check"), [(1, SALES.name, "ok", 6, 1)])
+    assert report("run_history_integrity").isEmpty()
 
 
 @pytest.mark.slow

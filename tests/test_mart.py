@@ -69,7 +69,7 @@ def test_the_sales_are_shuffled_once_when_receipts_are_too_many_to_broadcast(spa
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = physical_plan(mart_of_archive(spark, small_archive))
     assert plan.count("BroadcastHashJoin") == 5
-    assert len(re.findall(r"Exchange hashpartitioning\(date#\d+, store_nbr", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(store_nbr#\w+, date", plan)) == 2
     assert "Python" not in plan
 
 

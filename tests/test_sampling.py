@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.queries import train_test_split, training_sample
 from shelfcast.operators import sampling
-from shelfcast.operators.sampling import TEST, sample_rows, split_rows
+from shelfcast.operators.sampling import TEST, sample_in_place, sample_rows, split_rows
 from shelfcast.sources.archive import read_feed
 from shelfcast.sources.feeds import SALES
 from tests.comparison import assert_rows
+from tests.inspection import physical_plan
 
 COPIED = (None, None)
 
@@ -24,14 +25,19 @@ def rows(spark, monkeypatch):
     return spark.range(9001).select(number.alias("number"), (number % 2).alias("parity"))
 
 
-def test_a_sample_has_the_exact_size_and_treats_copies_as_separate_rows(rows):
-    drawn = Counter(sample_rows(rows, 3000, seed=1).collect())
+@pytest.mark.parametrize("sample", [sample_in_place, sample_rows])
+def test_a_sample_has_the_exact_size_and_treats_copies_as_separate_rows(rows, sample):
+    drawn = Counter(sample(rows, 3000, seed=1).collect())
     assert drawn.total() == 3000
     assert drawn <= Counter(rows.collect())
     assert drawn[COPIED] == pytest.approx(1000, abs=100)
     assert sum(row.parity == 1 for row in drawn) == pytest.approx(1000, abs=100)
 
 
+def test_a_sample_in_place_does_not_shuffle_the_rows(rows):
+    assert "Exchange" not in physical_plan(sample_in_place(rows, 200, seed=1))
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_the_order_of_rows(rows):
     drawn = Counter(sample_rows(rows, 200, seed=1).collect())
     assert Counter(sample_rows(rows.repartition(7), 200, seed=1).collect()) == drawn
@@ -50,6 +56,13 @@ def test_a_split_does_not_depend_on_the_order_of_rows(rows):
     assert_rows(split_rows(rows.repartition(7), 0.2, seed=1), split_rows(rows, 0.2, seed=1))
 
 
+def test_a_split_spreads_rows_that_a_hot_key_had_gathered(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    gathered = spark.range(1000).withColumn("key", F.col("id") >= 0).repartition("key")
+    sizes = split_rows(gathered, 0.2, seed=1).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 400
+
+
 @pytest.mark.parametrize(("size", "share", "n_test"), [(0, 0.2, 0), (1, 0.2, 1), (100, 0.07, 7), (4, 0, 0), (4, 1, 4)])
 def test_the_test_side_is_rounded_up_exactly(spark, size, share, n_test):
     assert split_rows(spark.range(size), share, seed=1).where(F.col("split") == TEST).count() == n_test

@@ -67,6 +67,20 @@ def is_finite(value):
     return value is not None and math.isfinite(value)
 
 
+def test_results_can_be_read_before_anything_has_arrived(warehouse, tmp_path):
+    for feed in (SALES, TRANSACTIONS):
+        (tmp_path / "input" / feed.file_name).mkdir(parents=True)
+    results = {
+        start_ingest: landed_sales,
+        jobs.live_totals: store_day_totals,
+        jobs.live_pairs: sales_with_receipts,
+        jobs.live_series: series_features,
+    }
+    for job, result in results.items():
+        job(warehouse, str(tmp_path / "input")).awaitTermination()
+        assert result(warehouse).isEmpty()
+
+
 def test_each_landed_file_is_loaded_or_set_aside_once(spark, warehouse, awkward_archive, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
