@@ -1,4 +1,4 @@
-"""Bulk CSV files and small delivered ones."""
+"""Bulk CSV files and small delivered ones. Their faults are made up for the tests."""
 
 import pytest
 from py4j.protocol import Py4JJavaError

@@ -1,4 +1,4 @@
-"""Column expressions."""
+"""Column expressions. The malformed dates, numbers and JSON are made up for the tests."""
 
 import math
 from datetime import UTC, date, datetime

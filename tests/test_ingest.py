@@ -1,4 +1,4 @@
-"""Loading the feeds into staging tables, and dropping those."""
+"""Loading the feeds into staging tables, and dropping those. The faulty feeds are made up for the tests."""
 
 import pytest
 from py4j.protocol import Py4JJavaError

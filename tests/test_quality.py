@@ -76,6 +76,7 @@ def test_all_hot_keys_are_found_and_no_cold_ones(spark, archive, sales):
 
 
 def test_spellings_are_traced_to_the_usual_one(spark, tmp_path):
+    # The misspellings are made up for this test.
     families = ["CAFÉ", "CAFÉ", "CAFE\u0301", " café ", "CAFE", "TEA", None]
     tables = {
         "daily_sales": [(1, None, 1, family, 1.0, 0) for family in families],
