@@ -45,12 +45,13 @@ def _receipt_lookup(transactions: DataFrame) -> Lookup:
 def mart_lookups(feeds: Feeds) -> list[Lookup]:
     """The six lookups in join order.
 
-    Receipts come first, so that the sales are shuffled while their rows are still narrow. Regional and
-    local holidays need the store's state and city.
+    Receipts come first, so that the sales are shuffled while their rows are still narrow. The store list
+    grows with the chain and may outgrow a broadcast; a store as busy as the web shop is then spread by
+    date. Regional and local holidays need the store's state and city.
     """
     return [
         _receipt_lookup(feeds.transactions),
-        Lookup(feeds.stores.withColumnRenamed("type", "store_type"), ["store_nbr"]),
+        Lookup(feeds.stores.withColumnRenamed("type", "store_type"), ["store_nbr"], salt_by="date"),
         Lookup(filled_prices(feeds.oil), ["date"]),
         Lookup(national_days(feeds.holidays), ["date"]),
         Lookup(regional_days(feeds.holidays), ["date", "state"]),

@@ -1,4 +1,4 @@
-"""Star joins, joins on keys that may be null, and as-of joins by date."""
+"""Star joins, salted joins, joins on keys that may be null, and as-of joins by date."""
 
 from __future__ import annotations
 
@@ -11,25 +11,44 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 # As a limit: no hint is given, and Spark chooses the join by the size it finds.
 NO_HINT = 0
+SALTS = 32
+
+
+def _is_within(rows: DataFrame, limit_bytes: int) -> bool:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit_bytes
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark `rows` for broadcast if Spark's size estimate is within the limit.
+    """Mark `rows` for broadcast if Spark's size estimate is within the limit; no job is run.
+
+    Larger tables, and those of unknown size, are left to a shuffle join.
+    """
+    return F.broadcast(rows) if _is_within(rows, limit_bytes) else rows
 
-    Larger tables, and those of unknown size, are left to a shuffle join, in which adaptive
-    execution splits hot keys. No job is run.
+
+def join_salted(fact: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+    """A left join that spreads each key's fact rows over `SALTS` tasks, by their column `salt_by`.
+
+    No later step can reuse the salted partitioning, which leaves adaptive execution free to split
+    what is still too large.
     """
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(rows) if estimate <= limit_bytes else rows
+    salted = fact.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table whose columns are added to a fact table by `keys`, broadcast if small enough."""
+    """A table whose columns are added to a fact table by `keys`.
+
+    It is broadcast if small enough and shuffled otherwise. Where one key may hold much of the fact table,
+    `salt_by` names a fact column by which that shuffle spreads it.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
+    salt_by: str | None = None
 
 
 def star_join(fact: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
@@ -38,7 +57,12 @@ def star_join(fact: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     No fact row is lost; a key that a lookup holds twice doubles the fact rows that have it.
     """
     for lookup in lookups:
-        fact = fact.join(broadcast_if_small(lookup.rows, lookup.broadcast_limit_bytes), list(lookup.keys), "left")
+        if _is_within(lookup.rows, lookup.broadcast_limit_bytes):
+            fact = fact.join(F.broadcast(lookup.rows), list(lookup.keys), "left")
+        elif lookup.salt_by:
+            fact = join_salted(fact, lookup.rows, lookup.keys, lookup.salt_by)
+        else:
+            fact = fact.join(lookup.rows, list(lookup.keys), "left")
     return fact
 
 

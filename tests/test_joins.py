@@ -1,18 +1,21 @@
 """Star joins, null-safe joins and as-of joins."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import Lookup, join_as_of, join_null_safe, star_join
+from shelfcast.operators.joins import NO_HINT, Lookup, join_as_of, join_null_safe, join_salted, star_join
 from tests.comparison import assert_rows
 from tests.inspection import physical_plan
 from tests.samples import day
 
 
-def test_a_star_join_keeps_unmatched_rows_and_multiplies_repeated_keys(frame):
-    fact = frame([[1], [2], [None]], "store int")
+@pytest.mark.parametrize("strategy", [(), (NO_HINT,), (NO_HINT, "date")], ids=["broadcast", "shuffled", "salted"])
+def test_a_star_join_keeps_unmatched_rows_and_multiplies_repeated_keys(frame, strategy):
+    fact = frame([(1, None), (2, day(0)), (None, day(1))], "store int, date date")
     cities = frame([(1, "Ash"), (1, "Elm"), (None, "Oak")], "store int, city string")
     states = frame([("Ash", "North")], "city string, state string")
-    joined = star_join(fact, [Lookup(cities, ["store"]), Lookup(states, ["city"])]).select("store", "city", "state")
+    lookups = [Lookup(cities, ["store"], *strategy), Lookup(states, ["city"], *strategy)]
+    joined = star_join(fact, lookups).select("store", "city", "state")
     assert_rows(joined, [(1, "Ash", "North"), (1, "Elm", None), (2, None, None), (None, None, None)])
 
 
@@ -23,6 +26,14 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, configure, lookup_row
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+def test_a_salted_join_spreads_a_hot_key(spark, frame, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    fact, cities = spark.range(4000).withColumn("store", F.lit(1)), frame([(1, "Ash")], "store int, city string")
+    tasks = join_salted(fact, cities, ["store"], "id").groupBy(F.spark_partition_id()).agg(F.count("city")).collect()
+    assert sum(matched for _, matched in tasks) == 4000
+    assert max(matched for _, matched in tasks) < 2000
+
+
 def test_null_matches_null_in_a_null_safe_join(frame):
     left, right = frame([[1], [None]], "key int"), frame([(None, "found")], "key int, note string")
     assert_rows(join_null_safe(left, right, ["key"], "left"), [(1, None), (None, "found")])

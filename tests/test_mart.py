@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.features.mart import MART_COLUMNS, build_mart, mart_of_archive
 from shelfcast.sources.archive import read_feeds
+from tests.comparison import assert_rows
 from tests.inspection import physical_plan
 from tests.samples import write_archive
 
@@ -73,6 +74,14 @@ def test_the_sales_are_shuffled_once_when_receipts_are_too_many_to_broadcast(spa
     assert "Python" not in plan
 
 
+def test_the_mart_is_the_same_when_no_lookup_can_be_broadcast(spark, awkward_archive, awkward_mart, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.sources.fileCompressionFactor": "1e9"})
+    mart = mart_of_archive(spark, awkward_archive)
+    assert "Broadcast" not in physical_plan(mart)
+    assert "_salt" in physical_plan(mart)
+    assert_rows(mart, awkward_mart)
+
+
 def test_unused_columns_are_not_read(spark, small_archive):
     plan = physical_plan(mart_of_archive(spark, small_archive).select("sales", "cluster"), "formatted")
     assert "ReadSchema: struct<date:string,store_nbr:bigint,sales:double>" in plan
