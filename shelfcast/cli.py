@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.models.baseline import DAILY_BASELINE, Baseline
 from shelfcast.models.learners import Forest
@@ -17,15 +18,18 @@ from shelfcast.plans import training
 from shelfcast.plans.daily import DailyRun, DailySettings
 from shelfcast.plans.ingest import drop_staging, ingest_all, staging_report
 from shelfcast.plans.merge import merge_deliveries
+from shelfcast.plans.quarantine import QUARANTINE_TABLE, load_validated
 from shelfcast.plans.run_log import RunLog
-from shelfcast.plans.transform import read_mart, rebuild_mart, refresh_mart
+from shelfcast.plans.transform import MART_TABLE, mart_report, read_mart, rebuild_mart, refresh_mart
 from shelfcast.reports import all_reports
-from shelfcast.session import build_session
+from shelfcast.session import build_session, small_frame
 from shelfcast.sources.archive import DELIVERY_TABLE, write_tables
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.database import Database
 from shelfcast.sources.deliveries import read_landing_folder
-from shelfcast.sources.feeds import ALL_FEEDS
+from shelfcast.sources.feeds import ALL_FEEDS, STAGING_TABLES
+from shelfcast.sources.run_tables import HISTORY_TABLE, IMPORTANCE_TABLE
+from shelfcast.sources.table_store import TABLE_STATE_SCHEMA, inventory
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.ingest import start_ingest
 from shelfcast.streaming.jobs import LIVE_TABLES
@@ -60,9 +64,11 @@ def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return staging_report(store)
 
 
-def transform(spark: SparkSession, options: Namespace) -> None:
+def transform(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the mart from the staging tables."""
-    rebuild_mart(_run_log(spark, options).store, options.by_date)
+    store = _run_log(spark, options).store
+    rebuild_mart(store, options.by_date)
+    return mart_report(store).orderBy(F.desc("date"))
 
 
 def train(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -76,6 +82,12 @@ def cleanup(spark: SparkSession, options: Namespace) -> None:
     drop_staging(_run_log(spark, options).store)
 
 
+def status(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show which tables of the daily run exist, and their sizes."""
+    tables = [*STAGING_TABLES, MART_TABLE, HISTORY_TABLE, IMPORTANCE_TABLE]
+    return small_frame(spark, inventory(_run_log(spark, options).store, tables), TABLE_STATE_SCHEMA)
+
+
 def score(spark: SparkSession, options: Namespace) -> DataFrame:
     """Predict every row of the mart with the model of a logged run."""
     return training.score_mart(_run_log(spark, options), options.run_id)
@@ -94,6 +106,13 @@ def retrain(spark: SparkSession, options: Namespace) -> DataFrame:
     return training.serving_decisions(run_log)
 
 
+def validate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load delivered files line by line, and quarantine the lines that a plain load would damage."""
+    warehouse = Warehouse(spark, options.warehouse)
+    load_validated(warehouse, read_landing_folder(spark, options.landing))
+    return warehouse.read(QUARANTINE_TABLE)
+
+
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge delivered sales files into staging and rebuild the dates of the mart that they change."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -163,9 +182,11 @@ _COMMANDS = {
     transform: [*_STORE, "--by-date"],
     train: [*_STORE, *_FIT],
     cleanup: _STORE,
+    status: _STORE,
     score: [*_STORE, "--run-id", "--output"],
     explain: [*_STORE, "--run-id", "--output"],
     retrain: _STORE,
+    validate: ["--warehouse", "--landing"],
     merge: ["--warehouse", "--landing"],
     watch: ["--warehouse", "--landing", "--every"],
     stream: ["table", "--warehouse", "--input", "--every"],

@@ -12,7 +12,7 @@ from shelfcast.operators.profiling import profile_table
 from shelfcast.operators.reshaping import stack_frames
 from shelfcast.session import materialize, run_concurrently
 from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.feeds import ALL_FEEDS, SALES, Feed, Feeds
+from shelfcast.sources.feeds import ALL_FEEDS, SALES, STAGING_TABLES, Feed, Feeds
 from shelfcast.sources.table_store import TableStore
 
 log = logging.getLogger(__name__)
@@ -87,6 +87,6 @@ def staging_report(store: TableStore) -> DataFrame:
 
 def drop_staging(store: TableStore) -> None:
     """Drop the staging tables that exist, with their data, and no other table."""
-    for feed in ALL_FEEDS:
-        store.drop(feed.staging_table)
+    for table in STAGING_TABLES:
+        store.drop(table)
     log.info("Dropped the staging tables")

@@ -85,6 +85,7 @@ HOLIDAYS = Feed(
     _schema(date=TEXT, type=TEXT, locale=TEXT, locale_name=TEXT, description=TEXT, transferred=TEXT),
 )
 ALL_FEEDS = (SALES, TRANSACTIONS, STORES, OIL, HOLIDAYS)
+STAGING_TABLES = tuple(feed.staging_table for feed in ALL_FEEDS)
 
 
 class Feeds(NamedTuple):

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Protocol
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import materialize, small_frame
+from shelfcast.session import materialize, run_concurrently, small_frame
 
 
 class TableStore(Protocol):
@@ -53,3 +53,23 @@ def read_or_empty(store: TableStore, table: str, schema: str) -> DataFrame:
 def row_count(store: TableStore, table: str) -> int:
     """How many rows the table holds; 0 if it is absent."""
     return store.read(table).count() if store.exists(table) else 0
+
+
+class TableState(NamedTuple):
+    """Whether a table exists, and how many rows it holds."""
+
+    table_name: str
+    present: bool
+    row_count: int
+
+
+TABLE_STATE_SCHEMA = "table_name string, present boolean, row_count bigint"
+
+
+def inventory(store: TableStore, tables: Iterable[str]) -> list[TableState]:
+    """The state of each table at this moment."""
+
+    def state(table: str) -> TableState:
+        return TableState(table, store.exists(table), row_count(store, table))
+
+    return run_concurrently(store.spark, state, tables)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.features.mart import build_mart
@@ -22,8 +25,14 @@ def start_mart(warehouse: Warehouse, feeds: Feeds, every: str | None = None) ->
     return start_appending(build_mart(feeds), warehouse, LIVE_MART_TABLE, every)
 
 
-def start_scoring(warehouse: Warehouse, feeds: Feeds, model_path: str, every: str | None = None) -> StreamingQuery:
-    """Append each mart row of the stream `feeds.sales` with a saved model's prediction and its residual."""
-    scored = SalesModel.load(warehouse.spark, model_path).predict(build_mart(feeds))
+def start_scoring(
+    warehouse: Warehouse, feeds: Feeds, model_path: str, every: str | None = None, after: date | None = None
+) -> StreamingQuery:
+    """Append each mart row of the stream `feeds.sales` with a saved model's prediction and its residual.
+
+    With `after`, only later days are scored: residuals of days that the model has seen would flatter it.
+    """
+    mart = build_mart(feeds)
+    scored = SalesModel.load(warehouse.spark, model_path).predict(mart.where(F.col("date") > after) if after else mart)
     rows = scored.select(*SALE_COLUMNS, "predicted_sales", finite(residual()).alias("residual"))
     return start_appending(rows, warehouse, SCORED_SALES_TABLE, every)

@@ -10,6 +10,7 @@ import pytest
 import shelfcast
 from shelfcast.cli import parse_arguments, run_command
 from shelfcast.features.queries import oil_gap_fill
+from shelfcast.plans.quarantine import accepted_table
 from shelfcast.plans.transform import read_mart
 from shelfcast.sources.feeds import SALES
 from tests.comparison import assert_rows
@@ -59,6 +60,14 @@ def test_the_stages_can_be_run_one_by_one(spark, run, warehouse, input_dir, land
         assert spark.read.parquet(str(tmp_path / command)).count() == read_mart(warehouse).count()
 
 
+def test_results_are_printed(run, warehouse, landing, capsys):
+    run("status", "--warehouse", warehouse.location)
+    assert capsys.readouterr().out.count("|false") == 8
+    run("validate", "--warehouse", warehouse.location, "--landing", landing)
+    assert "bad_column" in capsys.readouterr().out
+    assert warehouse.read(accepted_table(SALES)).count() == 1
+
+
 def test_reports_read_an_archive(spark, run, warehouse, input_dir, landing, awkward_archive, tmp_path):
     def report(name):
         run("report", name, "--archive", tmp_path / "archive", "--output", tmp_path / name)
