@@ -37,6 +37,13 @@ from shelfcast.streaming.jobs import LIVE_TABLES
 # JDBC properties and the variables they are read from, so that no secret appears on a command line.
 CREDENTIAL_VARIABLES = {"user": "SHELFCAST_DB_USER", "password": "SHELFCAST_DB_PASSWORD"}
 
+_PROCESS_SETTINGS = {
+    # Tables must outlive the process, so their definitions are kept in a metastore.
+    "spark.sql.catalogImplementation": "hive",
+    # For a single machine. Under `spark-submit` the heap has been sized before this is read.
+    "spark.driver.memory": "8g",
+}
+
 
 def _run_log(spark: SparkSession, options: Namespace) -> RunLog:
     run_log = RunLog.inside(Warehouse(spark, options.warehouse))
@@ -221,7 +228,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    # Tables must outlive this process, so their definitions are kept in a metastore.
-    settings = {"spark.sql.catalogImplementation": "hive", **dict(options.conf)}
-    with build_session(f"shelfcast {options.command.__name__}", settings) as spark:
+    with build_session(f"shelfcast {options.command.__name__}", _PROCESS_SETTINGS | dict(options.conf)) as spark:
         run_command(spark, options)

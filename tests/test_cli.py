@@ -36,7 +36,7 @@ def run(spark):
 
 
 def test_a_run_time_is_utc_unless_it_says_otherwise():
-    for text in ("2024-04-01T12:00", "2024-04-01T07:00-05:00"):
+    for text in ("2024-04-01T12:00", "2024-04-01T07:00-05:00", "20240401_120000"):
         assert parse_arguments(["train", "--warehouse", "anywhere", "--run-time", text]).run_time == NOON
 
 
