@@ -67,7 +67,8 @@ def sample_in_place(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows drawn uniformly without replacement, or all rows if there are no more.
 
     Tickets go by position, so hardly more rows than the sample ever leave the scan. The price is that
-    the sample is the same only for the same rows in the same partitions and order.
+    the sample is the same only for the same rows in the same partitions and order. One task sorts the
+    contenders, so `size` should stay within a few million.
     """
     total = rows.count()
     if total <= size:
