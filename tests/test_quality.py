@@ -1,4 +1,4 @@
-"""Estimates against exact counts, and the audit of spellings."""
+"""Estimates against exact counts, and the audits of spellings and lateness."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -11,7 +11,7 @@ from shelfcast.quality.sketches import QUANTILES
 from shelfcast.sources.archive import read_feed
 from shelfcast.sources.feeds import SALES
 from tests.comparison import assert_rows
-from tests.samples import write_archive
+from tests.samples import SALES_HEADER, delivery, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +93,9 @@ def test_spellings_are_traced_to_the_usual_one(spark, tmp_path):
             ("locale", "LOCAL", 1, "Local", 1),
         ],
     )
+
+
+def test_lateness_runs_from_the_row_to_the_utc_date_of_its_file(spark, tmp_path):
+    lines = [f"1,{date},1,TEA,1,0" for date in ("2024-03-31", "2024-03-31", "2024-3-31", "2024-03-02", "")]
+    archive = write_archive(tmp_path, {"csv_files": [delivery(1, SALES_HEADER, *lines)]})
+    assert_rows(queries.delivery_lateness(spark, archive), [(SALES.name, 1, 3, 0.75), (SALES.name, 30, 1, 1.0)])
