@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from py4j.java_gateway import JavaObject
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +23,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LIBRARY_ARCHIVE = "shelfcast-library.zip"
+_shipping = threading.Lock()
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +55,35 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def apply_defaults(spark: SparkSession) -> dict[str, str]:
+    """Give a caller's own session the library's defaults, and return those that were applied.
+
+    Settings that the caller has made, and those that are fixed once Spark has started, are left alone.
+    """
+    applied = {
+        key: value
+        for key, value in SESSION_DEFAULTS.items()
+        if spark.conf.isModifiable(key) and spark.conf.get(key, None) is None
+    }
+    for key, value in applied.items():
+        spark.conf.set(key, value)
+    return applied
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that Python tasks can import it where it isn't installed."""
+    package = Path(__file__).parent
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        archive = Path(SparkFiles.getRootDirectory(), "outgoing", _LIBRARY_ARCHIVE)
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as packed:
+            for module in package.rglob("*.py"):
+                packed.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -75,6 +111,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """`materialize` for large results: as Parquet, so that readers skip columns and joins know its size.
+
+    The shuffle files behind it are released at once, and the table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a glob pattern, in order, on any file system that Spark can read."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread stored or materialized rows before costly work on each; those in enough splits stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
