@@ -6,8 +6,9 @@
    that has it, so that the many shingles which two near copies share bring them together only once.
 3. A group is cut into *bands* of set size, such that only equal or adjacent bands can hold similar sets, and a
    band into *blocks* of bounded size. A *tile* is a pair of such blocks, and is the work of one task.
-4. In a tile, bit counts of bitmap signatures bound each overlap from above, and the sorted arrays of the
-   remaining pairs are intersected. A tile returns a row per set, never a row per pair.
+4. Tiles first get only bitmap signatures, whose bit counts bound each overlap from above. Sorted arrays, some
+   twenty times as large, follow only for the sets that still have a candidate there, and are intersected.
+   Either time a tile returns a row per set, never a row per pair.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,19 @@ from xxhash import xxh3_128_digest
 
 from shelfcast.llm.columns import NO_ID, join_by_row, row_key, spare_name
 from shelfcast.llm.components import component_roots
-from shelfcast.llm.shingles import ShingleSets, Tile
+from shelfcast.llm.shingles import ShingleSets, Signatures, are_similar
 from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
 from shelfcast.llm.words import ranges
 from shelfcast.session import stored
 
 _KEY = "struct<doc: bigint, version: int>"
-_PROFILE = "n_shingles bigint, digest binary, recurring array<struct<shingle: bigint, holders: bigint>>"
+_PROFILE = (
+    "n_shingles bigint, digest binary, signature binary, recurring array<struct<shingle: bigint, holders: bigint>>"
+)
+_TILE = ["group", "low", "high"]
+_SEATS = f"group bigint, low bigint, high bigint, seat int, key {_KEY}, copies bigint, candidates binary"
+_LINKS = f"a {_KEY}, b {_KEY}, n_links bigint"
+_FIRST_TRIES = 4
 _NEARBY_BANDS = {"below": -1, "level": 0, "above": 1}
 
 
@@ -63,7 +71,7 @@ class JaccardJoin:
 
 
 def _profile(join: JaccardJoin, texts: pa.Array) -> pa.StructArray:
-    """Each set's size and digest. Shingles that three of these texts have are listed with the first of them."""
+    """Each set's size, digest and signature. Shingles that three of these texts have are listed with the first."""
     sets = ShingleSets.of(texts, join.shingle_words)
     codes = pa.array(sets.hashes).dictionary_encode().indices.to_numpy()
     firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
@@ -73,6 +81,7 @@ def _profile(join: JaccardJoin, texts: pa.Array) -> pa.StructArray:
     return struct_array(
         n_shingles=sets.sizes,
         digest=pa.array(map(xxh3_128_digest, sets.packed()), pa.binary()),
+        signature=sets.signatures(),
         recurring=list_array(recurring, sets.rows[listed], len(texts)),
     )
 
@@ -137,7 +146,7 @@ def _places(members: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
-def _tiles(texts: DataFrame, places: DataFrame, join: JaccardJoin) -> DataFrame:
+def _tiles(profiles: DataFrame, places: DataFrame, join: JaccardJoin) -> DataFrame:
     """A row for each set in each tile (`group`, `low`, `high`) that its `block` is a side of."""
 
     def block(step: int, number: Column) -> Column:
@@ -146,16 +155,14 @@ def _tiles(texts: DataFrame, places: DataFrame, join: JaccardJoin) -> DataFrame:
     def blocks(name: str, step: int) -> Column:
         return F.coalesce(F.sequence(block(step, F.lit(0)), block(step, F.col(name) - 1)), F.array())
 
-    packed = text_udf(lambda some: ShingleSets.of(some, join.shingle_words).packed(), "binary")
     return (
-        _one_per_key(texts.join(places, "key"), F.col("key"))
-        .select("key", "copies", "band", "places", packed("text").alias("shingles"))
+        _one_per_key(profiles.select("key", "n_shingles", "signature").join(places, "key"), F.col("key"))
         .select("*", F.col("places.group").alias("groups"), F.inline("places"))
         .withColumn("block", block(0, F.pmod(F.xxhash64("key"), "level")))
         .withColumn("other", F.explode(F.concat(*[blocks(name, step) for name, step in _NEARBY_BANDS.items()])))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("earlier_groups", F.filter("groups", lambda group: group < F.col("group")))
-        .select("group", "low", "high", "block", "key", "copies", "earlier_groups", "shingles")
+        .select(*_TILE, "block", "key", "copies", "earlier_groups", "n_shingles", "signature")
     )
 
 
@@ -165,40 +172,65 @@ def _one_per_key(rows: DataFrame, key: Column) -> DataFrame:
     return numbered.where(F.col(name) == 1).drop(name)
 
 
-def _open_pairs(members: list[dict]) -> np.ndarray:
-    """Which pairs this tile decides: those across its two blocks that haven't met in an earlier group."""
+def _screen_tile(percent: int, members: list[dict]) -> Iterator[dict]:
+    """Seat the sets in order. Each that has a candidate is returned, with a bit for each earlier seat that is one."""
+    members.sort(key=lambda member: tuple(member["key"].values()))
+    signatures = Signatures(*([member[name] for member in members] for name in ("signature", "n_shingles")))
     blocks = np.array([member["block"] for member in members])
-    is_open = (blocks[:, None] != blocks) | (members[0]["low"] == members[0]["high"])
+    is_candidate = np.tri(len(members), k=-1, dtype=bool)
+    if members[0]["low"] != members[0]["high"]:
+        is_candidate &= blocks[:, None] != blocks
+    for one in np.flatnonzero(is_candidate.any(axis=1)):
+        others = np.flatnonzero(is_candidate[one])
+        is_candidate[one, others] = signatures.may_be_similar(one, others, percent)
+
+    def seats_with_candidates() -> list[int]:
+        return np.flatnonzero(is_candidate.any(axis=0) | is_candidate.any(axis=1)).tolist()
+
+    # Two sets that are together in several groups are compared in the first of them only.
     met_in = defaultdict(list)
-    for number, member in enumerate(members):
-        for group in member["earlier_groups"]:
-            met_in[group].append(number)
-    for numbers in met_in.values():
-        if len(numbers) > 1:
-            is_open[np.ix_(numbers, numbers)] = False
-    return is_open
+    for seat in seats_with_candidates():
+        for group in members[seat]["earlier_groups"]:
+            met_in[group].append(seat)
+    for seats in {tuple(seats) for seats in met_in.values() if len(seats) > 1}:
+        is_candidate[np.ix_(seats, seats)] = False
+    for seat in seats_with_candidates():
+        yield members[seat] | {"seat": seat, "candidates": np.packbits(is_candidate[seat, :seat]).tobytes()}
+
+
+def _with_shingles(seats: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add to each seat its set's sorted array, which is made once for all of the set's seats."""
+    by_set = seats.groupBy("key").agg(F.collect_list(F.struct(*seats.drop("key").columns)).alias("seats"))
+    packed = text_udf(lambda some: ShingleSets.of(some, join.shingle_words).packed(), "binary")
+    wanted = _one_per_key(texts.join(by_set, "key"), F.col("key"))
+    return wanted.withColumn("shingles", packed("text")).select("key", "shingles", F.inline("seats"))
 
 
-def _link_tile(percent: int, members: list[dict]) -> Iterator[dict]:
-    """For each set with links in the tile: how many documents they lead to, and the first set that they reach."""
-    members.sort(key=lambda member: tuple(member["key"].values()))
-    is_open = _open_pairs(members)
-    tile = Tile([member["shingles"] for member in members])
-    copies = np.array([member["copies"] for member in members])
+def _link_tile(percent: int, every_link: bool, members: list[dict]) -> Iterator[dict]:
+    """For each set with links in the tile: how many documents they lead to, and the first set that they reach.
+
+    Unless `every_link` is wanted, sets that are known to reach each other aren't intersected.
+    """
+    members.sort(key=itemgetter("seat"))
+    sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
+    seats, copies = (np.array([member[name] for member in members]) for name in ("seat", "copies"))
     n_links, first_reached = np.zeros_like(copies), np.arange(len(members))
-    for one in range(1, len(members)):
-        linked = tile.similar(one, np.flatnonzero(is_open[one, :one]), percent)
-        if len(linked):
-            n_links[one] += copies[linked].sum()
-            n_links[linked] += copies[one]
-            joined = np.zeros(len(members), bool)
-            joined[first_reached[linked]] = joined[one] = True
-            first_reached[joined[first_reached]] = joined.argmax()
+    for one, member in enumerate(members):
+        wanted = np.searchsorted(seats, np.flatnonzero(np.unpackbits(np.frombuffer(member["candidates"], np.uint8))))
+        for some in [wanted] if every_link else np.split(wanted, [_FIRST_TRIES]):
+            others = some if every_link else some[first_reached[some] != first_reached[one]]
+            if len(others):
+                linked = others[are_similar(sets[one], [sets[other] for other in others.tolist()], percent)]
+                n_links[one] += copies[linked].sum()
+                n_links[linked] += copies[one]
+                joined = np.zeros(len(members), bool)
+                joined[first_reached[linked]] = joined[first_reached[one]] = True
+                first_reached[joined[first_reached]] = joined.argmax()
     for one in np.flatnonzero(n_links):
         yield {"a": members[one]["key"], "b": members[first_reached[one]]["key"], "n_links": n_links[one]}
 
 
-def _linked(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _linked(docs: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
     """Per row: its `key`, `n_shingles`, `n_links` and `root`, the least key in its component."""
     texts = docs.select(row_key().alias("key"), "text")
     profiled = texts.select("key", text_udf(partial(_profile, join), _PROFILE)("text").alias("profile"))
@@ -217,9 +249,10 @@ def _linked(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             F.explode("groups").alias("group"),
         )
     )
-    tiles = _tiles(texts, stored(_places(members, join)), join)
-    link_tile = partial(_link_tile, join.percent)
-    links = stored(map_groups(tiles, ["group", "low", "high"], link_tile, f"a {_KEY}, b {_KEY}, n_links bigint"))
+    tiles = _tiles(profiles, _places(members, join), join)
+    seats = stored(map_groups(tiles, _TILE, partial(_screen_tile, join.percent), _SEATS))
+    link_tile = partial(_link_tile, join.percent, every_link)
+    links = stored(map_groups(_with_shingles(seats, texts, join), _TILE, link_tile, _LINKS))
     linked_sets = (
         sets.join(links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(component_roots(links.select("a", "b")), "node", "left")
@@ -241,9 +274,9 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     Every row is a document, so repeated rows link with each other. A null id sorts last, and names a component
     only if that has no other. Other columns are ignored, and an empty table gives an empty one.
     """
-    ids = {"doc_id": "key.doc", "component_id": "root.doc"}
-    named = _linked(docs, join).withColumns({name: F.nullif(F.col(doc), F.lit(NO_ID)) for name, doc in ids.items()})
-    return named.select("doc_id", "n_shingles", "component_id", "n_links")
+    doc_id, component_id = (F.nullif(F.col(key)["doc"], F.lit(NO_ID)) for key in ("key", "root"))
+    linked = _linked(docs, join, every_link=True)
+    return linked.select(doc_id.alias("doc_id"), "n_shingles", component_id.alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -251,6 +284,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     Of rows that agree in both id and text, one stays.
     """
-    firsts = stored(_linked(docs, join).where(F.col("key") == F.col("root")).select("key").distinct())
+    linked = _linked(docs, join, every_link=False)
+    firsts = stored(linked.where(F.col("key") == F.col("root")).select("key").distinct())
     name = spare_name(docs, "_first")
     return _one_per_key(join_by_row(docs, firsts, name, "inner"), F.col(name)["key"]).drop(name)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.best_fit import Placement, best_fit_decreasing
-from shelfcast.llm.tasks import list_array, struct_array, text_udf
+from shelfcast.llm.tasks import binary_array, list_array, struct_array, text_udf
 from shelfcast.llm.tokenizing import ENCODING_SLICE_BYTES, SharedTokenizer
 from shelfcast.llm.words import ranges, running_total
 from shelfcast.operators.joins import broadcast_if_small
@@ -29,8 +29,7 @@ def _cut(tokenizer: SharedTokenizer, capacity: int, end_id: int, texts: pa.Array
     rows = np.repeat(np.arange(len(texts)), n_pieces)
     numbers = ranges(np.zeros_like(n_pieces), n_pieces)
     lengths = np.minimum(n_tokens[rows] - numbers * capacity, capacity)
-    buffers = [None, pa.py_buffer(4 * running_total(lengths)), pa.py_buffer(ids.astype("<u4", copy=False))]
-    packed_ids = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
+    packed_ids = binary_array(ids.astype("<u4", copy=False), running_total(lengths))
     pieces = struct_array(piece=numbers, start=numbers * capacity, length=lengths, ids=packed_ids)
     return list_array(pieces, rows, len(texts))
 

@@ -1,4 +1,4 @@
-"""Sets of word shingles as sorted arrays of 64-bit hashes, and their comparison within a tile."""
+"""Sets of word shingles as sorted arrays of 64-bit hashes, with bitmap signatures that bound their overlaps."""
 
 from __future__ import annotations
 
@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shelfcast.llm.tasks import binary_array
 from shelfcast.llm.words import RollingHashes, Words, ranges, running_total
 
-_SIGNATURE_BITS_PER_SHINGLE = 4
+# A signature has from this many bits per shingle to twice as many, where the array has 64.
+_SIGNATURE_BITS_PER_SHINGLE = 2
 
 
 @dataclass(frozen=True)
@@ -50,38 +52,44 @@ class ShingleSets:
         """Each text's array as bytes."""
         return [self.hashes[start:stop].tobytes() for start, stop in pairwise(self.bounds.tolist())]
 
+    def signatures(self) -> pa.Array:
+        """Each text's bitmap, whose width is a power of two and in which every shingle sets one bit."""
+        widths = 1 << np.ceil(np.log2(np.maximum(_SIGNATURE_BITS_PER_SHINGLE * self.sizes, 64))).astype(np.int64)
+        starts, rows = running_total(widths), self.rows
+        bits = np.zeros(starts[-1], bool)
+        bits[starts[rows] + (self.hashes >> 16 & widths[rows] - 1)] = True
+        return binary_array(np.packbits(bits), starts // 8)
 
-class Tile:
-    """Non-empty shingle sets of similar size, each with a bitmap signature in which every shingle sets one bit."""
 
-    def __init__(self, packed_sets: Sequence[bytes]):
-        self._sets = [np.frombuffer(packed, np.int64) for packed in packed_sets]
-        self._sizes = np.array([len(shingles) for shingles in self._sets])
-        width = 64 * -(-_SIGNATURE_BITS_PER_SHINGLE * int(self._sizes.max()) // 64)
-        bits = np.zeros((len(self._sets), width), bool)
-        for row, shingles in zip(bits, self._sets, strict=True):
-            row[(shingles >> 16) % width] = True
-        self._signatures = np.packbits(bits, axis=1).view(np.uint64)
+def _is_similar(overlap: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * overlap >= percent * (size + sizes - overlap)
+
+
+class Signatures:
+    """The bitmaps of several sets of the given `sizes`, folded to the width of the narrowest."""
+
+    def __init__(self, signatures: Sequence[bytes], sizes: Sequence[int]):
+        n_words = min(map(len, signatures)) // 8
+        unfolded = (np.frombuffer(signature, np.uint64).reshape(-1, n_words) for signature in signatures)
+        self._bitmaps = np.array([np.bitwise_or.reduce(folds) for folds in unfolded])
+        self._sizes = np.array(sizes)
 
     def overlap_bounds(self, one: int, others: np.ndarray) -> np.ndarray:
         """At most how many shingles set `one` shares with each of the `others`.
 
-        Every bit in which two signatures differ stands for a shingle of its own that only one of the sets has.
+        Every bit in which two bitmaps differ stands for a shingle of its own that only one of the sets has.
         """
-        differing = np.bitwise_count(self._signatures[others] ^ self._signatures[one]).sum(axis=1, dtype=np.int64)
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[one]).sum(axis=1, dtype=np.int64)
         size, sizes = self._sizes[one], self._sizes[others]
         return np.minimum((size + sizes - differing) // 2, np.minimum(size, sizes))
 
-    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Exactly how many shingles set `one` shares with each of the `others`."""
-        own, theirs = self._sets[one], np.concatenate([self._sets[other] for other in others.tolist()])
-        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        return np.add.reduceat(is_shared, running_total(self._sizes[others])[:-1], dtype=np.int64)
-
-    def similar(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
-        """Those of the `others` whose Jaccard similarity with set `one` is at least `percent`."""
-        for overlap_of in (self.overlap_bounds, self.overlaps):
-            if len(others):
-                overlap = overlap_of(one, others)
-                others = others[100 * overlap >= percent * (self._sizes[one] + self._sizes[others] - overlap)]
-        return others
+    def may_be_similar(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Whether the Jaccard similarity of each of the `others` with set `one` can be `percent` or more."""
+        return _is_similar(self.overlap_bounds(one, others), self._sizes[one], self._sizes[others], percent)
+
+
+def are_similar(own: np.ndarray, others: Sequence[np.ndarray], percent: int) -> np.ndarray:
+    """Whether the Jaccard similarity of a sorted array with each of some others is `percent` or more."""
+    theirs, sizes = np.concatenate(others), np.array([len(other) for other in others])
+    is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+    return _is_similar(np.add.reduceat(is_shared, running_total(sizes)[:-1], dtype=np.int64), len(own), sizes, percent)

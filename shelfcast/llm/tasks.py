@@ -74,3 +74,9 @@ def struct_array(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
 def list_array(values: np.ndarray | pa.Array, rows: np.ndarray, n_rows: int) -> pa.ListArray:
     """`n_rows` lists that hold the `values`, given the row of each in ascending order."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)
+
+
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the `values` between each two `bounds`, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.tasks import text_slices
+from shelfcast.llm.tasks import binary_array, text_slices
 from shelfcast.llm.tokenizing import ENCODING_SLICE_BYTES, SharedTokenizer
 from shelfcast.llm.wavelet_matrix import BitPlane, WaveletMatrix
 from shelfcast.llm.words import running_total
@@ -114,8 +114,7 @@ class TokenStore:
         """Each document's `doc_id`, `start`, `n_tokens` and `ids`, as little-endian unsigned 32-bit integers."""
 
         def decode(shard: _Shard) -> Iterator[list]:
-            buffers = [None, pa.py_buffer(4 * shard.bounds), pa.py_buffer(shard.tokens.decoded().astype("<u4"))]
-            ids = pa.Array.from_buffers(pa.large_binary(), len(shard.doc_ids), buffers)
+            ids = binary_array(shard.tokens.decoded().astype("<u4"), shard.bounds)
             yield [shard.doc_ids, shard.start + shard.bounds[:-1], np.diff(shard.bounds), ids]
 
         return self._map(self._shards(), decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
