@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.text import sql_literal
 
 
-def on_dates(column: str, dates: Collection[str | None]) -> Column:
-    """Whether a date column has one of `dates`, where None matches null. Prunes partitions and row groups."""
-    # One parsed expression, because `isin` calls the JVM for each of what may be thousands of dates.
-    listed = ", ".join(f"DATE {sql_literal(date)}" for date in dates if date is not None)
+def is_among(column: str, values: Collection[str | None], data_type: str) -> Column:
+    """Whether a column has one of `values`, given as text, where None matches null. Prunes partitions and row groups."""
+    # One parsed expression, because `isin` calls the JVM for each of what may be thousands of values.
+    listed = ", ".join(f"CAST({sql_literal(value)} AS {data_type})" for value in values if value is not None)
     is_listed = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
-    return is_listed | F.isnull(column) if None in dates else is_listed & F.isnotnull(column)
+    return is_listed | F.isnull(column) if None in values else is_listed & F.isnotnull(column)
+
+
+def on_dates(column: str, dates: Collection[str | None]) -> Column:
+    """`is_among` for a date column."""
+    return is_among(column, dates, "date")

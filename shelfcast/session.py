@@ -141,6 +141,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+    """The path, name and modification time in milliseconds of each visible file of zero bytes in a folder."""
+    file_system, path = _locate(spark, folder)
+    empty = [status for status in file_system.listStatus(path) if not status.getLen() and status.isFile()]
+    files = [(each.getPath().toString(), each.getPath().getName(), each.getModificationTime()) for each in empty]
+    return [file for file in files if not file[1].startswith(("_", "."))]
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread stored or materialized rows before costly work on each; those in enough splits stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -25,10 +25,13 @@ class TableStore(Protocol):
         """The table's rows."""
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table afresh from `rows`, whatever it was before."""
+        """Create the table afresh from `rows`, whatever it was before; if they fail, it stays as it was."""
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace all rows but keep the table's definition; create it if absent."""
+        """Replace all rows but keep the table's definition; create it if absent. If `rows` fail, the old ones stay."""
+
+    def declare(self, table: str, schema: str, primary_key: str | None = None, as_json: Sequence[str] = ()) -> None:
+        """Create the table if absent, with a primary key and JSON columns where the store has such things."""
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows; create the table if absent."""

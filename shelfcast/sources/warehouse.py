@@ -11,10 +11,10 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.predicates import on_dates
+from shelfcast.functions.predicates import is_among
 from shelfcast.functions.text import sql_literal
 from shelfcast.operators.joins import join_null_safe
-from shelfcast.session import scratch_folder
+from shelfcast.session import scratch_folder, small_frame
 
 _REPLACES_PROPERTY = "shelfcast.replaces"
 
@@ -23,6 +23,10 @@ def _pending(table: str) -> str:
     return f"{table}_pending"
 
 
+def _complete(table: str) -> str:
+    return f"{table}_complete"
+
+
 def distinct_dates(rows: DataFrame, column: str = "date") -> list[str | None]:
     """The distinct values of a date column as text: at most one per day of the calendar."""
     return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
@@ -71,21 +75,20 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({', '.join(missing)})")
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self.drop(table)
-        try:
-            self.append(table, rows, partition_by)
-        except Exception:
-            # An empty table would pass for an empty feed.
-            self.drop(table)
-            raise
+        self.recover(table)
+        self.append(_pending(table), rows, partition_by)
+        self._commit_pending(table, None)
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._discard_pending(table)
-        self.create(table, rows, partition_by)
-        if self.partition_columns(table):
-            # In a session set to dynamic overwrite, an insert alone would leave stale partitions.
-            self.spark.sql(f"TRUNCATE TABLE {self.full_name(table)}")
-        self._insert(table, rows, overwrite=True)
+        self.recover(table)
+        if self.exists(table):
+            self.spark.sql(f"CREATE TABLE {self.full_name(_pending(table))} LIKE {self.full_name(table)}")
+            self._set_properties(_pending(table), self._properties(table))
+        self.append(_pending(table), rows, partition_by)
+        self._commit_pending(table, None)
+
+    def declare(self, table: str, schema: str, primary_key: str | None = None, as_json: Sequence[str] = ()) -> None:
+        self.create(table, small_frame(self.spark, [], schema))
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self.create(table, rows, partition_by)
@@ -112,43 +115,71 @@ class Warehouse:
         target = f"{self.full_name(table)} PARTITION (`{column}` = {value})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
+    def read_partitions(self, table: str, partitions: Collection[str | None] | None) -> DataFrame:
+        """The rows that `replace_partitions` would replace."""
+        rows, layout = self.read(table), self.partition_columns(table)
+        if layout and (len(layout) > 1 or partitions is None):
+            raise ValueError(f"{table} must have one partition column, and its changing values must be named")
+        return rows.where(is_among(layout[0], partitions, dict(rows.dtypes)[layout[0]])) if layout else rows
+
+    def replace_partitions(self, table: str, rows: DataFrame, partitions: Collection[str | None] | None) -> None:
+        """Make `rows` the contents of the `partitions`, named by their values, or of all of an unpartitioned table.
+
+        The new contents are first stored in full in a side table, so a job that fails or stops midway loses
+        nothing: `recover` finishes the change. Call that first if `rows` are computed from the table itself.
+        """
+        self.recover(table)
+        if not self.partition_columns(table):
+            self.overwrite(table, rows)
+        elif partitions:
+            self.append(_pending(table), rows)
+            self._commit_pending(table, list(partitions))
+
     def replace_matching(
-        self, table: str, outdated: DataFrame, rows: DataFrame, partitions: Collection[str | None] = ()
+        self, table: str, outdated: DataFrame, rows: DataFrame, partitions: Collection[str | None] | None = None
     ) -> None:
         """Remove the stored rows that agree with a row of `outdated` on its columns, and add `rows`.
 
-        A table partitioned by a date column has only `partitions` rewritten, which must name all that
-        lose or gain rows; an unpartitioned one is rewritten whole. The new contents are first stored in
-        full in a side table, so a job that stops midway loses nothing: `recover` finishes the change.
-        Call that first if `rows` are computed from the table itself.
+        This goes by `replace_partitions`, so `partitions` must name all that lose or gain rows.
         """
         self.recover(table)
-        stored, touched = self.read(table), None
-        if layout := self.partition_columns(table):
-            if len(layout) > 1 or not partitions:
-                raise ValueError(f"{table} must have one partition column, and its changing values must be named")
-            touched = list(partitions)
-            stored = stored.where(on_dates(layout[0], touched))
-        self.append(_pending(table), join_null_safe(stored, outdated, how="left_anti").unionByName(rows))
-        seal = f"{sql_literal(_REPLACES_PROPERTY)} = {sql_literal(json.dumps(touched))}"
-        self.spark.sql(f"ALTER TABLE {self.full_name(_pending(table))} SET TBLPROPERTIES ({seal})")
-        self.recover(table)
+        kept = join_null_safe(self.read_partitions(table, partitions), outdated, how="left_anti")
+        self.replace_partitions(table, kept.unionByName(rows), partitions)
 
     def recover(self, table: str) -> None:
-        """Apply a change that `replace_matching` stored in full; forget one that it didn't."""
+        """Apply a change that was stored in full before its job stopped; forget one that wasn't."""
+        if self.exists(_complete(table)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+            self._rename(_complete(table), table)
         if not self.exists(_pending(table)):
             return
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(_pending(table))}").collect())
-        if _REPLACES_PROPERTY in properties:
-            touched = json.loads(properties[_REPLACES_PROPERTY])
-            if touched is not None:
-                column = self.partition_columns(table)[0]
-                self.drop_partitions(table, [{column: value} for value in touched])
-            self._insert(table, self.read(_pending(table)), overwrite=touched is None)
+        if touched := self._properties(_pending(table)).get(_REPLACES_PROPERTY):
+            column = self.partition_columns(table)[0]
+            self.drop_partitions(table, [{column: value} for value in json.loads(touched)])
+            self.append(table, self.read(_pending(table)))
         self._discard_pending(table)
 
+    def _commit_pending(self, table: str, partitions: list[str | None] | None) -> None:
+        """Declare the side table complete, for the given partitions or else for the whole table, and apply it."""
+        if partitions is None:
+            self._rename(_pending(table), _complete(table))
+        else:
+            self._set_properties(_pending(table), {_REPLACES_PROPERTY: json.dumps(partitions)})
+        self.recover(table)
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} RENAME TO {self.full_name(new_name)}")
+
+    def _properties(self, table: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}").collect())
+
+    def _set_properties(self, table: str, properties: dict[str, str]) -> None:
+        if listed := ", ".join(f"{sql_literal(key)} = {sql_literal(value)}" for key, value in properties.items()):
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET TBLPROPERTIES ({listed})")
+
     def _discard_pending(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(_pending(table))}")
+        for side_table in (_pending(table), _complete(table)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(side_table)}")
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         if layout := self.partition_columns(table):

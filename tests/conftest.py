@@ -62,10 +62,20 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def _test_data_dir() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
     """The archive of a small chain with realistic sales."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(_test_data_dir(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_archive() -> str:
+    """The archive of a chain with ten times as many sales."""
+    return os.path.join(_test_data_dir(), "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -46,6 +46,13 @@ def test_a_feed_with_a_wrong_header_is_not_staged(warehouse, tmp_path):
     assert not warehouse.exists(OIL.staging_table)
 
 
+def test_a_refused_header_leaves_what_was_staged(warehouse, tmp_path):
+    ingest_feed(warehouse, OIL, write_csv_file(tmp_path / "good.csv", OIL.columns, [("2024-01-01", 70.0)]))
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        ingest_feed(warehouse, OIL, write_csv_file(tmp_path / "bad.csv", ["dcoilwtico", "date"], [(1.0, "2024-01-02")]))
+    assert_rows(read_staged(warehouse, OIL), [(day(0), 70.0)])
+
+
 def test_a_strict_load_refuses_unreadable_dates_and_keeps_what_was_staged(warehouse, tmp_path):
     readable = write_csv_file(tmp_path / "readable.csv", OIL.columns, [("2024-1-1", 70.0), (None, 71.0)])
     unreadable = write_csv_file(tmp_path / "unreadable.csv", OIL.columns, [("2024-01-02", 1.0), ("2024-02-30", 2.0)])

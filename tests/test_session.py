@@ -6,7 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.session import SHARED_FOLDER_SETTING, materialize, run_concurrently, shared_folder, use_all_cores
+from shelfcast.session import (
+    SHARED_FOLDER_SETTING,
+    apply_defaults,
+    materialize,
+    run_concurrently,
+    shared_folder,
+    stored,
+    use_all_cores,
+)
 
 
 def cluster_session(settings):
@@ -23,8 +31,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session({}))
 
 
-def test_materialized_rows_are_not_computed_again(spark):
-    rows = materialize(spark.range(3).select(F.current_timestamp()))
+def test_a_callers_session_gets_the_defaults_that_it_has_not_set(spark):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.files.maxPartitionBytes")
+    own.conf.set("spark.sql.files.openCostInBytes", "1m")
+    assert apply_defaults(own) == {"spark.sql.files.maxPartitionBytes": "64m"}
+    assert [own.conf.get(f"spark.sql.files.{name}") for name in ("maxPartitionBytes", "openCostInBytes")] == ["64m", "1m"]
+
+
+@pytest.mark.parametrize("keep", [materialize, stored])
+def test_materialized_rows_are_not_computed_again(spark, keep):
+    rows = keep(spark.range(3).select(F.current_timestamp()))
     assert rows.collect() == rows.collect()
 
 

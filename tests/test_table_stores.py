@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -44,6 +45,28 @@ def test_overwriting_keeps_the_definition(store, frame):
     assert store.read("things").isEmpty()
 
 
+@pytest.mark.parametrize("write", ["replace", "overwrite"])
+def test_a_failed_write_leaves_the_earlier_rows(store, frame, write):
+    store.replace("things", frame(ROWS, SCHEMA), ["date"])
+    with pytest.raises(PySparkException):
+        getattr(store, write)("things", frame(ROWS, SCHEMA).withColumn("note", F.raise_error("broken").cast("string")))
+    assert_rows(store.read("things"), ROWS)
+    getattr(store, write)("things", frame(ROWS[2:], SCHEMA))
+    assert_rows(store.read("things"), ROWS[2:])
+
+
+def test_an_overwrite_that_stopped_once_its_rows_were_stored_is_finished(spark, warehouse, frame):
+    warehouse.replace("things", frame(ROWS, SCHEMA), ["date"])
+    spark.sql(f"ALTER TABLE {warehouse.full_name('things')} SET TBLPROPERTIES ('team' = 'planning')")
+    with crash_after(Warehouse, "_rename"), pytest.raises(Interrupted):
+        warehouse.overwrite("things", frame(ROWS[2:], SCHEMA))
+    assert_rows(warehouse.read("things"), ROWS)
+    warehouse.recover("things")
+    assert_rows(warehouse.read("things"), ROWS[2:])
+    assert warehouse.partition_columns("things") == ["date"]
+    assert spark.sql(f"SHOW TBLPROPERTIES {warehouse.full_name('things')} ('team')").first().value == "planning"
+
+
 def test_only_rows_with_new_keys_are_appended(store, frame):
     append_new(store, "things", frame([("a", 1)], "name string, number int"), ["name"])
     added = append_new(store, "things", frame([("a", 2), ("b", 3)], "name string, number int"), ["name"])
@@ -57,6 +80,25 @@ def test_a_database_table_is_read_in_parallel(spark, frame):
     assert database.read("things").rdd.getNumPartitions() == database.connections
 
 
+def test_one_date_a_stray_row_and_even_ids_do_not_skew_a_read(spark, frame):
+    rows = [(8 * number, day(0)) for number in range(-500, 1500)] + [(2**62, day(2_900_000)), (None, None)]
+    database = Database.embedded(spark)
+    database.replace("things", frame(rows, "id bigint, date date"))
+    sizes = [size for _, size in database.read("things").groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(sizes), sizes) == (len(rows), pytest.approx([500] * 4, abs=50))
+
+
+def test_a_database_enforces_a_declared_key_and_measures_its_tables(spark, frame):
+    database, schema = Database.embedded(spark), "name string, settings string, size double"
+    for _ in range(2):
+        database.declare("things", schema, primary_key="name", as_json=["settings"])
+    database.append("things", frame([("a", None, None), ("b", "{}", 1.5)], schema))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append("things", frame([("a", "{}", 2.5)], schema))
+    assert database.primary_key("things") == ["name"]
+    assert (database.measure("things"), database.measure("nothing")) == ((2, 3, 2), (0, 0, 0))
+
+
 def test_rows_that_a_retried_task_stored_twice_are_written_afresh(spark, frame, monkeypatch):
     database, write, retried = Database.embedded(spark), Database._write, [frame(ROWS[:1], SCHEMA)]
 
