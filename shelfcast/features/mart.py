@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from shelfcast.features.oil import filled_prices
 from shelfcast.features.receipts import STORE_DAY, STORE_THEN_DAY, daily_receipts
 from shelfcast.functions.dates import calendar_fields
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.joins import NO_HINT, Lookup, star_join
+from shelfcast.operators.joins import NO_HINT, Lookup, star_join, with_known_size
+from shelfcast.operators.sampling import lowest_tickets
 from shelfcast.sources.archive import read_feeds
 from shelfcast.sources.feeds import Feeds
 
@@ -49,24 +53,44 @@ def mart_lookups(feeds: Feeds) -> list[Lookup]:
     grows with the chain and may outgrow a broadcast; a store as busy as the web shop is then spread by
     date. Regional and local holidays need the store's state and city.
     """
+    holidays = with_known_size(feeds.holidays)
     return [
         _receipt_lookup(feeds.transactions),
         Lookup(feeds.stores.withColumnRenamed("type", "store_type"), ["store_nbr"], salt_by="date"),
         Lookup(filled_prices(feeds.oil), ["date"]),
-        Lookup(national_days(feeds.holidays), ["date"]),
-        Lookup(regional_days(feeds.holidays), ["date", "state"]),
-        Lookup(local_days(feeds.holidays), ["date", "city"]),
+        Lookup(national_days(holidays), ["date"]),
+        Lookup(regional_days(holidays), ["date", "state"]),
+        Lookup(local_days(holidays), ["date", "city"]),
     ]
 
 
+def _enriched(sales: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    return star_join(sales, lookups).withColumns(calendar_fields("date")).fillna(MART_DEFAULTS)
+
+
 def build_mart(feeds: Feeds) -> DataFrame:
     """One row per sales row and combination of lookup matches; the sales may be a stream.
 
     No sales row is lost. A key that a lookup repeats, or a date with two types of national holiday,
     multiplies rows. Store type, cluster and oil price stay null where they are unknown.
     """
-    enriched = star_join(feeds.sales, mart_lookups(feeds)).withColumns(calendar_fields("date"))
-    return enriched.fillna(MART_DEFAULTS).select(MART_COLUMNS)
+    return _enriched(feeds.sales, mart_lookups(feeds)).select(MART_COLUMNS)
+
+
+def sample_mart(feeds: Feeds, size: int, seed: int) -> DataFrame:
+    """Exactly `size` mart rows drawn uniformly without replacement, or all, in the one pass that builds them.
+
+    A row's ticket is a hash of where its parts lie in the feeds. So repeated rows draw separately, and the same
+    files, split alike, give the same sample however the joins shuffle them.
+    """
+    places = ["_in_sales", "_in_receipts", "_in_stores", "_in_oil"]
+    lookups = mart_lookups(feeds)
+    for number, place in enumerate(places[1:]):
+        numbered = lookups[number].rows.withColumn(place, F.monotonically_increasing_id())
+        lookups[number] = replace(lookups[number], rows=numbered)
+    mart = _enriched(feeds.sales.withColumn(places[0], F.monotonically_increasing_id()), lookups)
+    ticket = F.xxhash64(F.lit(seed), *places, "holiday_type") / 2.0**64 + 0.5
+    return lowest_tickets(mart, ticket, size, at_least=feeds.sales.count()).select(MART_COLUMNS)
 
 
 def mart_of_archive(spark: SparkSession, data_dir: str) -> DataFrame:

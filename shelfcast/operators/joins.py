@@ -8,16 +8,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import stored
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 # As a limit: no hint is given, and Spark chooses the join by the size it finds.
 NO_HINT = 0
 SALTS = 32
+# Spark assumes 8 EiB where it knows nothing, and only scales that by the width of the rows.
+_UNKNOWN_BYTES = 2**56
 
 
 def _is_within(rows: DataFrame, limit_bytes: int) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit_bytes
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """`rows`, or a stored copy if their source, such as a database, doesn't tell Spark how large they are."""
+    return rows if _is_within(rows, _UNKNOWN_BYTES) else stored(rows)
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark `rows` for broadcast if Spark's size estimate is within the limit; no job is run.
 
@@ -34,15 +43,15 @@ def join_salted(fact: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by
     """
     salted = fact.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table whose columns are added to a fact table by `keys`.
 
-    It is broadcast if small enough and shuffled otherwise. Where one key may hold much of the fact table,
-    `salt_by` names a fact column by which that shuffle spreads it.
+    It is broadcast if small enough, for which it is measured if need be, and shuffled otherwise. Where one key may
+    hold much of the fact table, `salt_by` names a fact column by which that shuffle spreads it.
     """
 
     rows: DataFrame
@@ -57,12 +66,13 @@ def star_join(fact: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     No fact row is lost; a key that a lookup holds twice doubles the fact rows that have it.
     """
     for lookup in lookups:
-        if _is_within(lookup.rows, lookup.broadcast_limit_bytes):
-            fact = fact.join(F.broadcast(lookup.rows), list(lookup.keys), "left")
+        rows = lookup.rows if lookup.broadcast_limit_bytes == NO_HINT else with_known_size(lookup.rows)
+        if _is_within(rows, lookup.broadcast_limit_bytes):
+            fact = fact.join(F.broadcast(rows), list(lookup.keys), "left")
         elif lookup.salt_by:
-            fact = join_salted(fact, lookup.rows, lookup.keys, lookup.salt_by)
+            fact = join_salted(fact, rows, lookup.keys, lookup.salt_by)
         else:
-            fact = fact.join(lookup.rows, list(lookup.keys), "left")
+            fact = fact.join(rows, list(lookup.keys), "left")
     return fact
 
 

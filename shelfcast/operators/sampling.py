@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import materialize
+from shelfcast.session import stored
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,7 @@ TRAIN, TEST = "train", "test"
 # The most rows that one task is asked to generate or sort, and the largest sample that is broadcast.
 ROWS_PER_TASK = 100_000
 _BROADCAST_SAMPLE_LIMIT = 1_000_000
+_COPIES_PER_RUN = 1000
 _TICKET_BITS = 64
 _BITS_PER_PASS = 12
 
@@ -53,7 +54,7 @@ def _number_copies(rows: DataFrame) -> tuple[DataFrame, int]:
 
     Copies are counted and made again instead of numbered by a window, which would gather them in one task.
     """
-    counted = materialize(_count_copies(rows))
+    counted = stored(_count_copies(rows))
     total, most_copies = counted.agg(F.sum("_copies"), F.max("_copies")).first()
     return _repeat(counted, most_copies or 0), total or 0
 
@@ -71,12 +72,24 @@ def sample_in_place(rows: DataFrame, size: int, seed: int) -> DataFrame:
     contenders, so `size` should stay within a few million.
     """
     total = rows.count()
-    if total <= size:
-        return rows
-    contenders = rows.withColumn("_ticket", F.rand(seed)).where(F.col("_ticket") <= _contending_share(size, total))
+    return rows if total <= size else lowest_tickets(rows, F.rand(seed), size, total)
+
+
+def lowest_tickets(rows: DataFrame, ticket: Column, size: int, at_least: int) -> DataFrame:
+    """The `size` rows whose `ticket`, which is uniform from 0 to 1, is lowest among `at_least` so many rows."""
+    contenders = rows.withColumn("_ticket", ticket).where(F.col("_ticket") <= _contending_share(size, max(at_least, 1)))
     return contenders.orderBy("_ticket").limit(size).drop("_ticket")
 
 
+def deal_by_value(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Spread rows evenly, so that each partition gets the same ones however they were partitioned before."""
+    copies, first = F.col("_copies"), F.col("_first")
+    runs = _count_copies(rows).withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_RUN))))
+    numbers = F.sequence(first, F.least(first + (_COPIES_PER_RUN - 1), copies))
+    dealt = runs.repartition(n_partitions, *rows.columns, first)
+    return dealt.withColumn("_copy", F.explode(numbers)).select(rows.columns)
+
+
 def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Like `sample_in_place`, but the same however the rows are partitioned and ordered.
 
