@@ -14,7 +14,7 @@ from shelfcast.models.learners import FULL_DATA_FOREST, Forest, Learner
 from shelfcast.models.metrics import Metrics, measure
 from shelfcast.models.sales_model import SalesModel
 from shelfcast.operators.sampling import TEST, TRAIN, sample_in_place, side, split_rows
-from shelfcast.session import materialize, run_concurrently, use_all_cores
+from shelfcast.session import run_concurrently, stored, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +37,9 @@ def run_trials(
 
     def attempt(learner: Learner) -> Trial:
         model = training_set.fit(learner)
-        scored = materialize(model.predict(use_all_cores(held_out)))
+        scored = stored(model.predict(use_all_cores(held_out)))
         metrics = measure(scored)
-        log.info("%s on %d rows of %d features: %s", learner, model.n_train, len(model.encoding.names), metrics)
+        log.info("%s on %d rows of %d features: %s", learner, model.n_train, model.encoding.size, metrics)
         return Trial(learner, model, scored, metrics)
 
     return run_concurrently(training.sparkSession, attempt, learners) if training_set else []

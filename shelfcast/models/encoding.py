@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.features.holidays import HOLIDAY_FLAGS
 from shelfcast.functions.arrays import array_where
 from shelfcast.functions.numbers import finite, has_log, log_sales
 from shelfcast.operators.indicators import Indicators, level_counts
-from shelfcast.session import small_frame
+from shelfcast.session import run_together, small_frame
 
 # The mart columns that predict sales.
 NUMERIC_PREDICTORS = ["onpromotion", "oil_price", "store_transactions", *HOLIDAY_FLAGS.values()]
@@ -64,11 +62,14 @@ def similar_rows_together() -> list[Column | str]:
     return ["family", "onpromotion", receipt_band, "cluster", "day_of_week", "month"]
 
 
-def _lower_median(counts: Mapping[float, int]) -> float:
-    """The lower middle one of values that occur so many times each; 0 if there are none."""
-    values = sorted(counts)
-    rows_up_to = list(accumulate(counts[value] for value in values))
-    return values[bisect_left(rows_up_to, rows_up_to[-1] / 2)] if values else 0.0
+def _lower_median(counts: DataFrame, column: str) -> float:
+    """The lower middle value of a column of `level_counts`; 0 if it has none."""
+    # The window has a row per distinct value, which for oil prices is about one per day at most.
+    in_order = Window.orderBy(column)
+    up_to = F.sum("count").over(in_order)
+    total = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    upper_half = counts.dropna(subset=column).select(F.when(2 * up_to >= total, F.col(column)).alias(column))
+    return upper_half.agg(F.coalesce(F.min(column), F.lit(0.0))).first()[0]
 
 
 @dataclass(frozen=True)
@@ -82,14 +83,20 @@ class Encoding:
     oil_fill: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, levels_from: DataFrame | None = None) -> Encoding:
-        """Take the median oil price from `rows`, and the levels too unless `levels_from` is given."""
-        # The oil feed has about one price per day, so prices can be counted like levels, in the same scan.
+    def fit(cls, rows: DataFrame) -> Encoding:
+        """Take the levels and the median oil price from one scan of `rows`."""
         counts = level_counts(rows.withColumn("oil_price", finite("oil_price")), ["oil_price", *CATEGORICAL_PREDICTORS])
-        oil_fill = _lower_median(counts.pop("oil_price"))
-        if levels_from is not None:
-            counts = level_counts(levels_from, CATEGORICAL_PREDICTORS)
-        return cls(Indicators.of(counts), oil_fill)
+        indicators, oil_fill = run_together(
+            rows.sparkSession,
+            lambda: Indicators.of(counts, CATEGORICAL_PREDICTORS),
+            lambda: _lower_median(counts, "oil_price"),
+        )
+        return cls(indicators, oil_fill)
+
+    @property
+    def size(self) -> int:
+        """The number of positions."""
+        return len(NUMERIC_PREDICTORS) + len(self.indicators) + 1
 
     @property
     def names(self) -> list[str]:
@@ -101,33 +108,37 @@ class Encoding:
         """The predictor behind each position."""
         return [*NUMERIC_PREDICTORS, *self.indicators.sources, "oil_price"]
 
-    def array(self) -> Column:
-        """The row's features as an array of doubles."""
-        return F.concat(F.array(*self._numbers()), self.indicators.dense(), F.array(self._oil_missing()))
-
-    def vector(self, name: str = "features") -> Column:
-        """The row's features as a dense Spark ML vector."""
-        return array_to_vector(self.array()).alias(name, metadata={"ml_attr": {"num_attrs": len(self.names)}})
-
-    def sparse_matrix(self, mart: DataFrame) -> DataFrame:
-        """Per usable row, its `label` and the `positions` and `entries` of its non-zero features."""
-        size, first_indicator = len(self.names), len(NUMERIC_PREDICTORS)
-        numbers = dict(zip(NUMERIC_PREDICTORS, self._numbers(), strict=True))
-        active = dict(zip(CATEGORICAL_PREDICTORS, self.indicators.active_positions(), strict=True))
-        encoded = usable_rows(mart).withColumns({**numbers, **active, "oil_price_missing": self._oil_missing()})
+    def with_features(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
+        """Add `features`, a sparse Spark ML vector, and sort each partition by `order` if one is given."""
+        numbers = {f"_{name}": value for name, value in zip(NUMERIC_PREDICTORS, self._numbers(), strict=True)}
+        located = self.indicators.locate(rows)
+        arranged = located.sortWithinPartitions(*order) if order else located
+        encoded, indicators = self.indicators.with_sparse_vectors(arranged)
+        assembler = VectorAssembler(inputCols=[*numbers, *indicators, "_oil_price_missing"], outputCol="features")
+        assembled = assembler.transform(encoded.withColumns(numbers | {"_oil_price_missing": self._oil_missing()}))
+        # Given only their number, trees treat all features alike, and no plan carries a name per feature.
+        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.size}})
+        return assembled.select(*rows.columns, features)
+
+    def with_entries(self, rows: DataFrame) -> DataFrame:
+        """Add the same features as two arrays: the `positions` of those that aren't 0, and their `entries`."""
+        first_indicator = len(NUMERIC_PREDICTORS)
         cells = [
-            *[(F.col(name) != 0, F.lit(position), F.col(name)) for position, name in enumerate(numbers)],
-            *[(F.isnotnull(name), F.col(name) + first_indicator, F.lit(1.0)) for name in active],
-            (F.col("oil_price_missing") != 0, F.lit(size - 1), F.lit(1.0)),
+            *[(value != 0, F.lit(position), value) for position, value in enumerate(self._numbers())],
+            *[(at.isNotNull(), at + first_indicator, F.lit(1.0)) for at in self.indicators.active_positions()],
+            (self._oil_missing() != 0, F.lit(self.size - 1), F.lit(1.0)),
         ]
-        return encoded.select(
-            "id",
-            log_sales().alias("label"),
-            F.lit(size).alias("vector_size"),
+        return self.indicators.locate(rows).select(
+            *rows.columns,
             array_where((is_set, position) for is_set, position, _ in cells).alias("positions"),
             array_where((is_set, entry) for is_set, _, entry in cells).alias("entries"),
         )
 
+    def sparse_matrix(self, mart: DataFrame) -> DataFrame:
+        """Per usable row, its `label` and the `positions` and `entries` of its non-zero features."""
+        label, size = log_sales().alias("label"), F.lit(self.size).alias("vector_size")
+        return self.with_entries(usable_rows(mart)).select("id", label, size, "positions", "entries")
+
     def _numbers(self) -> list[Column]:
         fills = {name: self.oil_fill if name == "oil_price" else 0.0 for name in NUMERIC_PREDICTORS}
         return [F.coalesce(finite(F.col(name).cast("double")), F.lit(fill)) for name, fill in fills.items()]

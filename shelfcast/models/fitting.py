@@ -1,56 +1,35 @@
-"""From mart rows to a training matrix, and from that to fitted models.
-
-Spark caches the matrix and reads it again for every level of every tree, which no cluster could afford
-for a whole mart. But rows with equal inputs take the same branches, and squared error picks the same
-splits given just their mean and number. So large training sets are pooled into weighted cells. Every row
-still counts, and the matrix stops growing once each combination of inputs has been seen.
-"""
+"""From mart rows to a training matrix, and from that to fitted models."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import log_sales
 from shelfcast.models.encoding import PREDICTORS, Encoding, similar_rows_together
-from shelfcast.models.learners import WEIGHT, Learner
+from shelfcast.models.learners import Learner
 from shelfcast.models.sales_model import SalesModel
+from shelfcast.operators.sampling import deal_by_value
 from shelfcast.session import materialize, run_concurrently, run_together
 
-POOL_ABOVE_ROWS = 100_000
-
-# Pooling tells apart so many values per doubling of a number: about as many as the trees' bins do.
-_STEPS_PER_DOUBLING = {"onpromotion": 4, "store_transactions": 4, "oil_price": 16}
-
 # Every partition sends split statistics for every open node, so tiny partitions cost more than they save.
-_MIN_PARTITION_ROWS = 10_000
+_MIN_PARTITION_ROWS = 35_000
 _MAX_PARTITION_ROWS = 1_000_000
+_MOST_SMALL_PARTITIONS = 64
 
 
-def _partitions(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int:
-    cores_per_fit = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
-    return max(min(cores_per_fit, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-
-
-def _on_log_grid(name: str, steps: int) -> Column:
-    """The nearest of `steps` values per doubling; zero, null and what isn't finite stay as they are."""
-    rounded = F.signum(name) * F.pow(F.lit(2.0), F.rint(F.log2(F.abs(F.col(name).cast("double"))) * steps) / steps)
-    return F.coalesce(rounded, name)
-
-
-def pool_examples(examples: DataFrame) -> DataFrame:
-    """One row per combination of rounded predictors, with its rows' mean `label` and their number."""
-    rounded = examples.withColumns({name: _on_log_grid(name, steps) for name, steps in _STEPS_PER_DOUBLING.items()})
-    return rounded.groupBy(*PREDICTORS).agg(F.avg("label").alias("label"), F.count("*").alias(WEIGHT))
+def _partitions(n_rows: int) -> int:
+    """Depends on the rows alone, because bootstrap draws go by partition: a seed gives one model on any cluster."""
+    power_of_two = 1 << max(n_rows // _MIN_PARTITION_ROWS, 1).bit_length() - 1
+    return max(min(power_of_two, _MOST_SMALL_PARTITIONS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labels, weights and feature vectors, encoded once for any number of fits."""
+    """The label and the sparse feature vector of every row, encoded once for any number of fits."""
 
     encoding: Encoding
     matrix: DataFrame
@@ -59,32 +38,25 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, levels_from: DataFrame | None = None) -> TrainingSet | None:
-        """Encode `usable_rows` of the mart; None if there are none.
+        """Encode `usable_rows` of the mart, with the encoding of `levels_from` if given; None if there are none.
 
-        The rows are read several times, so they should come from a table or be materialized.
+        The rows are read several times, so they should come from a table.
         """
-        spark = rows.sparkSession
         extent = rows.agg(F.count("*"), F.min("sales"), F.max("sales"))
-        encoding, (n_rows, least, greatest) = run_together(spark, lambda: Encoding.fit(rows, levels_from), extent.first)
+        encoding, (n_rows, least, greatest) = run_together(
+            rows.sparkSession, lambda: Encoding.fit(rows if levels_from is None else levels_from), extent.first
+        )
         if not n_rows:
             return None
-        examples = rows.select(*PREDICTORS, log_sales().alias("label"))
-        if n_rows > POOL_ABOVE_ROWS:
-            examples = pool_examples(examples)
-        else:
-            examples = examples.withColumn(WEIGHT, F.lit(1)).repartition(_partitions(spark, n_rows))
-        arranged = examples.sortWithinPartitions(*similar_rows_together(), *PREDICTORS, "label")
-        encoded = arranged.select("label", WEIGHT, encoding.vector("dense"))
-        # The assembler makes the vectors sparse, which Spark's trees read several times faster.
-        matrix = VectorAssembler(inputCols=["dense"], outputCol="features").transform(encoded).drop("dense")
+        examples = deal_by_value(rows.select(*PREDICTORS, log_sales().alias("label")), _partitions(n_rows))
+        matrix = encoding.with_features(examples, order=[*similar_rows_together(), *PREDICTORS, "label"])
         # Bootstrap weights follow the order of rows, which a checkpoint keeps fixed if an executor is lost.
-        return cls(encoding, materialize(matrix), n_rows, (least, greatest))
+        return cls(encoding, materialize(matrix.select("label", "features")), n_rows, (least, greatest))
 
     def fit(self, learner: Learner) -> SalesModel:
         """Fit the learner's estimators side by side."""
-        spark, estimators = self.matrix.sparkSession, learner.estimators()
-        matrix = self.matrix.coalesce(_partitions(spark, self.n_rows, len(estimators)))
-        ensembles = run_concurrently(spark, lambda estimator: estimator.fit(matrix), estimators)
+        spark = self.matrix.sparkSession
+        ensembles = run_concurrently(spark, lambda estimator: estimator.fit(self.matrix), learner.estimators())
         return SalesModel(self.encoding, ensembles, self.n_rows, self.sales_range)
 
 

@@ -11,9 +11,6 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 # Trees are independent, so a large forest is grown as several small ones side by side.
 TREES_PER_GROVE = 25
 
-# The column that says how many rows a training example stands for.
-WEIGHT = "weight"
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -59,7 +56,6 @@ class Forest:
                 minWeightFractionPerNode=self.min_leaf_share,
                 featureSubsetStrategy=self.features_per_split,
                 maxBins=self.max_bins,
-                weightCol=WEIGHT,
                 cacheNodeIds=True,
             )
             for first_tree in range(0, self.trees, TREES_PER_GROVE)
@@ -99,12 +95,12 @@ class Boosting:
                 stepSize=self.learning_rate,
                 seed=self.seed,
                 minInstancesPerNode=self.min_leaf_rows,
-                weightCol=WEIGHT,
             )
         ]
 
 
 Learner = Forest | Boosting
 
-# For fits on the unsampled mart, where the amount of data does what many trees do for a sample.
-FULL_DATA_FOREST = Forest(trees=8, min_leaf_share=0.0002)
+# For fits on the unsampled mart, where the amount of data does what many trees do for a sample. Spark ends a branch
+# if none of the features drawn for it can split it, which so few trees can't average out; so they try all features.
+FULL_DATA_FOREST = Forest(trees=8, min_leaf_share=0.0002, features_per_split="all")

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.features.mart import mart_of_archive
+from shelfcast.features.mart import mart_of_archive, sample_mart
 from shelfcast.models import validation, yardstick
 from shelfcast.models.baseline import DAILY_BASELINE
-from shelfcast.models.encoding import CATEGORICAL_PREDICTORS, Encoding, extract, model_rows, no_sales, usable_rows
+from shelfcast.models.encoding import CATEGORICAL_PREDICTORS, Encoding, extract, model_rows, usable_rows
 from shelfcast.models.fitting import fit_model
+from shelfcast.models.learners import FULL_DATA_FOREST
 from shelfcast.models.permutation import PERMUTATION_SCHEMA, rank_predictors
-from shelfcast.models.shapley import ATTRIBUTION_COLUMNS, EXPLAINABLE_FOREST, explain_rows
+from shelfcast.models.what_if import WHAT_IF_SCHEMA, promotion_effect
 from shelfcast.operators.indicators import Indicators
-from shelfcast.operators.sampling import sample_rows, split_rows
-from shelfcast.session import materialize, scratch_folder, small_frame, use_all_cores
-from shelfcast.sources.archive import read_feed
+from shelfcast.operators.sampling import split_rows
+from shelfcast.session import small_frame, stored, use_all_cores
+from shelfcast.sources.archive import read_feed, read_feeds
 from shelfcast.sources.feeds import SALES
+from shelfcast.sources.warehouse import Warehouse
+
+INDICATOR_TABLE = "model_indicators"
 
 
 def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +30,7 @@ def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of exactly 80,000 mart rows, for quick training."""
-    return sample_rows(mart_of_archive(spark, data_dir), DAILY_BASELINE.sample_size, DAILY_BASELINE.seed)
+    return sample_mart(read_feeds(spark, data_dir), DAILY_BASELINE.sample_size, DAILY_BASELINE.seed)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,21 +39,22 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mart row's categorical columns with the names of the indicators they set."""
-    mart = mart_of_archive(spark, data_dir)
-    indicators = Indicators.fit(mart, CATEGORICAL_PREDICTORS)
-    return mart.select(
+    """Each mart row's categorical columns with the names of the indicators they set; all names are stored in order."""
+    rows = stored(mart_of_archive(spark, data_dir).select("id", *CATEGORICAL_PREDICTORS))
+    indicators = Indicators.fit(rows, CATEGORICAL_PREDICTORS)
+    Warehouse.scratch(spark).replace(INDICATOR_TABLE, indicators.table)
+    return indicators.locate(rows).select(
         "id",
         *CATEGORICAL_PREDICTORS,
         indicators.active_names().alias("active"),
-        F.lit(len(indicators.names)).alias("n_indicators"),
+        F.lit(len(indicators)).alias("n_indicators"),
     )
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix of the whole mart as labels and sparse vectors."""
-    mart = mart_of_archive(spark, data_dir)
-    return Encoding.fit(mart).sparse_matrix(mart)
+    rows = stored(model_rows(mart_of_archive(spark, data_dir)))
+    return Encoding.fit(rows).sparse_matrix(rows)
 
 
 def eval_rmse_r2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +64,8 @@ def eval_rmse_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the series mean fails: its errors by family, store type, cluster, weekday and holiday type."""
-    return yardstick.errors_by_segment(yardstick.predict_series_mean(mart_of_archive(spark, data_dir)))
+    rows = stored(mart_of_archive(spark, data_dir).select("store_nbr", "sales", *yardstick.SEGMENT_COLUMNS))
+    return yardstick.errors_by_segment(yardstick.predict_series_mean(rows))
 
 
 def residual_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +89,8 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_predictors(trial) if trial else small_frame(spark, [], PERMUTATION_SCHEMA)
 
 
-def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a compact forest on the whole mart and split each row's prediction among the ten predictors."""
-    rows = materialize(model_rows(mart_of_archive(spark, data_dir)))
-    model = fit_model(usable_rows(rows), EXPLAINABLE_FOREST)
-    if model is None:
-        return no_sales(spark, **dict.fromkeys(["predicted_sales", *ATTRIBUTION_COLUMNS], "double"))
-    model_path = scratch_folder(spark, "model")
-    model.save(spark, model_path)
-    return explain_rows(use_all_cores(rows), model_path)
+def promotion_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that promotions added per family and month, according to a forest of the whole mart."""
+    rows = stored(model_rows(mart_of_archive(spark, data_dir)))
+    model = fit_model(usable_rows(rows), FULL_DATA_FOREST)
+    return promotion_effect(model, use_all_cores(rows)) if model else small_frame(spark, [], WHAT_IF_SCHEMA)

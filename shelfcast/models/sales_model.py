@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.encoding import Encoding, similar_rows_together
+from shelfcast.models.encoding import CATEGORICAL_PREDICTORS, Encoding, similar_rows_together
 from shelfcast.operators.indicators import Indicators
 from shelfcast.session import run_concurrently, small_frame
 
@@ -38,8 +38,8 @@ class SalesModel:
     def predict(self, rows: DataFrame, name: str = "predicted_sales") -> DataFrame:
         """Add the prediction in sales units, within the range seen in training; `rows` may be a stream."""
         is_large = sum(ensemble.totalNumNodes for ensemble in self.ensembles) > _NODES_IN_CPU_CACHE
-        arranged = rows.sortWithinPartitions(*similar_rows_together()) if is_large and not rows.isStreaming else rows
-        scored, outputs = arranged.select("*", self.encoding.vector()), []
+        order = similar_rows_together() if is_large and not rows.isStreaming else []
+        scored, outputs = self.encoding.with_features(rows, order), []
         for number, ensemble in enumerate(self.ensembles):
             outputs.append(f"_prediction_{number}")
             scored = ensemble.transform(scored).withColumnRenamed("prediction", outputs[-1])
@@ -61,8 +61,8 @@ class SalesModel:
             self.ensembles[number].write().session(spark).save(ensemble_path(path, number))
 
         run_concurrently(spark, save_ensemble, range(len(self.ensembles)))
+        self.encoding.indicators.table.write.parquet(f"{path}/indicators")
         description = {
-            "levels": self.encoding.indicators.levels,
             "oil_fill": self.encoding.oil_fill,
             "ensembles": [type(ensemble).__name__ for ensemble in self.ensembles],
             "n_train": self.n_train,
@@ -79,8 +79,9 @@ class SalesModel:
             kind = _ENSEMBLE_TYPES[description["ensembles"][number]]
             return kind.read().session(spark).load(ensemble_path(path, number))
 
+        indicators = Indicators(CATEGORICAL_PREDICTORS, spark.read.parquet(f"{path}/indicators"))
         return cls(
-            Encoding(Indicators(description["levels"]), description["oil_fill"]),
+            Encoding(indicators, description["oil_fill"]),
             run_concurrently(spark, load_ensemble, range(len(description["ensembles"]))),
             description["n_train"],
             tuple(description["sales_range"]),

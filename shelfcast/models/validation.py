@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.baseline import Trial, run_trial, run_trials
 from shelfcast.models.encoding import SALE_COLUMNS, usable_rows
 from shelfcast.models.learners import FULL_DATA_FOREST, Forest, Learner
-from shelfcast.session import materialize, run_concurrently, small_frame
+from shelfcast.session import run_concurrently, small_frame, stored
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +26,14 @@ HOLD_OUT = timedelta(days=28)
 
 @dataclass(frozen=True)
 class History:
-    """The mart's dated, usable rows, materialized once for all fits, and their latest date."""
+    """The mart's dated, usable rows, stored once for all fits, and their latest date."""
 
     rows: DataFrame
     last_date: date | None
 
     @classmethod
     def of(cls, mart: DataFrame) -> History:
-        rows = materialize(usable_rows(mart).where(F.isnotnull("date")))
+        rows = stored(usable_rows(mart).where(F.isnotnull("date")))
         return cls(rows, rows.agg(F.max("date")).first()[0])
 
     def trial(self, learner: Learner, origin: date, until: date) -> Trial | None:

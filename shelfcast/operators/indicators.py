@@ -1,84 +1,111 @@
-"""One-hot encoding that drops each column's lowest level."""
+"""One-hot encoding that drops each column's lowest level. The levels are a table, so there may be any number."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_where
+from shelfcast.operators.joins import Lookup, star_join
+from shelfcast.operators.ordering import with_position
+from shelfcast.session import stored
 
-# Columns with more values than this are identifiers rather than categories, and are refused.
-MAX_LEVELS = 100_000
 
+def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From one scan, a row with the `count` of each non-null value of each column; the other columns are null in it."""
+    counted = rows.groupingSets([[column] for column in columns], *columns).count()
+    return stored(counted.dropna(how="all", subset=list(columns)))
 
-def level_counts(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, dict]:
-    """For each of several categorical columns, the number of rows per non-null value, from one scan."""
-    seen = rows.groupingSets([[column] for column in columns], *columns).count().take(max_levels + 1)
-    if len(seen) > max_levels:
-        raise ValueError(f"{', '.join(columns)} have more than {max_levels} levels together")
-    return {column: {row[column]: row[-1] for row in seen if row[column] is not None} for column in columns}
+
+def _place(column: str) -> str:
+    return f"_{column}_place"
 
 
-@dataclass(frozen=True)
 class Indicators:
-    """The integer or text levels that have an indicator, by column and in order.
+    """The integer or text levels of some `columns` that have an indicator.
 
-    A null, the dropped level and a level that wasn't seen in fitting all set no indicator.
+    `table` has a row for each, in the order of its `position`, from 0: its `source` column, its `level` as text,
+    and its `name`, such as 'month_7'. A null, the dropped level and an unknown level all set no indicator.
     """
 
-    levels: dict[str, list[int] | list[str]]
+    def __init__(self, columns: Sequence[str], table: DataFrame):
+        self.columns, self.table = list(columns), table
+        counts = dict(table.groupBy("source").count().collect())
+        self.counts: dict[str, int] = {column: counts.get(column, 0) for column in columns}
 
     @classmethod
-    def of(cls, seen: Mapping[str, Iterable]) -> Indicators:
-        """From the values seen in each column; integers sort by value and text by code point."""
-        return cls({column: sorted(values)[1:] for column, values in seen.items()})
+    def of(cls, levels: DataFrame, columns: Sequence[str]) -> Indicators:
+        """From `level_counts`; integers sort by value and text by code point."""
+        source = F.coalesce(*[F.when(F.isnotnull(column), column) for column in columns])
+        levels = levels.select(source.alias("source"), F.struct(*columns).alias("value")).dropna()
+        lowest = levels.groupBy("source").agg(F.min("value").alias("value"))
+        kept = levels.join(F.broadcast(lowest), ["source", "value"], "left_anti").select(
+            "source", F.array_position(F.lit(list(columns)), F.col("source")).alias("source_no"), "value.*"
+        )
+        level = F.coalesce(*[F.col(column).cast("string") for column in columns])
+        table = with_position(kept, [], ["source_no", *columns], "position").select(
+            (F.col("position") - 1).cast("int").alias("position"),
+            "source",
+            level.alias("level"),
+            F.concat_ws("_", "source", level).alias("name"),
+        )
+        return cls(columns, stored(table))
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Indicators:
         """From the values that `rows` have in `columns`."""
-        return cls.of(level_counts(rows, columns))
+        return cls.of(level_counts(rows, columns), columns)
 
-    @property
+    def __len__(self) -> int:
+        return sum(self.counts.values())
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Indicators) and (self.counts, self.names) == (other.counts, other.names)
+
+    @cached_property
     def names(self) -> list[str]:
-        """The indicators' names, such as 'month_7', by column and then by level."""
-        return [f"{column}_{level}" for column, levels in self.levels.items() for level in levels]
+        """All names in order, collected, as they are needed to name a model's importances."""
+        return self.table.select("position", "name").toArrow().sort_by("position")["name"].to_pylist()
 
     @property
     def sources(self) -> list[str]:
         """The column behind each of `names`."""
-        return [column for column, levels in self.levels.items() for _ in levels]
+        return [column for column, count in self.counts.items() for _ in range(count)]
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Look up the rows' levels, which the methods below then work on; `rows` may be a stream.
+
+        The levels are broadcast if they are few. Otherwise adaptive execution splits a frequent one.
+        """
+        lookups = []
+        for column, first in self._first_positions().items():
+            level = F.col("level").try_cast(rows.schema[column].dataType).alias(column)
+            place = (F.col("position") - first).alias(_place(column))
+            lookups.append(Lookup(self.table.where(F.col("source") == column).select(level, place), [column]))
+        return star_join(rows, lookups)
 
     def active_names(self) -> Column:
-        """The names of the row's indicators that are 1, in order."""
-        return array_where((self._place(name) > 0, F.concat_ws("_", F.lit(name), name)) for name in self.levels)
+        """The names of a located row's indicators that are 1, in order."""
+        return array_where((F.isnotnull(_place(name)), F.concat_ws("_", F.lit(name), name)) for name in self.columns)
 
     def active_positions(self) -> list[Column]:
-        """For each column, the position in `names` of the indicator that the row sets, or null."""
-        positions, start = [], 0
-        for column, levels in self.levels.items():
-            positions.append(F.nullif(self._place(column), F.lit(0)) + (start - 1))
-            start += len(levels)
-        return positions
-
-    def dense(self) -> Column:
-        """All indicators of the row as an array of 0.0 and 1.0."""
-        runs = []
-        for column, levels in self.levels.items():
-            # Sliding a window over zeros with a single 1 keeps the plan small for any number of levels.
-            zeros = F.array_repeat(F.lit(0.0), len(levels))
-            ruler = F.concat(zeros, F.array(F.lit(1.0)), zeros)
-            runs.append(F.slice(ruler, len(levels) + 2 - self._place(column), len(levels)))
-        return F.concat(*runs)
-
-    def _place(self, column: str) -> Column:
-        """The place of the row's value among the column's levels, from 1; 0 if it has none."""
-        levels = self.levels[column]
-        if not levels:
-            return F.lit(0)
-        kind = "array<string>" if isinstance(levels[0], str) else "array<bigint>"
-        place = F.array_position(F.from_json(F.lit(json.dumps(levels)), kind), F.col(column))
-        return F.coalesce(place.cast("int"), F.lit(0))
+        """For each column, the position of the indicator that a located row sets, or null."""
+        return [F.col(_place(column)) + first for column, first in self._first_positions().items()]
+
+    def with_sparse_vectors(self, located: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add a sparse Spark ML vector for each column that has indicators; also returns their names."""
+        counts = {column: count for column, count in self.counts.items() if count}
+        places, vectors = [_place(column) for column in counts], [f"_{column}_indicators" for column in counts]
+        for place, count in zip(places, counts.values(), strict=True):
+            # The encoder drops the last category, and needs no scan if it is told how many there are.
+            categories = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+            located = located.withColumn(place, F.coalesce(place, F.lit(count))).withMetadata(place, categories)
+        return OneHotEncoder(inputCols=places, outputCols=vectors).fit(located).transform(located), vectors
+
+    def _first_positions(self) -> dict[str, int]:
+        counts = list(self.counts.values())
+        return {column: sum(counts[:number]) for number, column in enumerate(self.columns)}

@@ -1,38 +1,59 @@
 """One-hot encoding."""
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from shelfcast.operators.indicators import Indicators, level_counts
+from shelfcast.models.queries import feature_vectors, one_hot_drop_first
+from shelfcast.operators.indicators import Indicators
+from tests.inspection import physical_plan
+from tests.samples import write_archive
 
 SCHEMA = "size int, name string"
 
 
 def test_the_lowest_level_is_dropped_by_value_and_by_code_point(frame):
-    rows = frame([(10, "b"), (2, "B"), (1, "\U0001f375"), (None, "\uff21"), (2, None)], SCHEMA)
+    rows = frame([(10, "b"), (2, "B"), (1, "\U0001f375"), (None, "Ａ"), (2, None)], SCHEMA)
     indicators = Indicators.fit(rows, ["size", "name"])
-    assert indicators.names == ["size_2", "size_10", "name_b", "name_\uff21", "name_\U0001f375"]
+    assert indicators.names == ["size_2", "size_10", "name_b", "name_Ａ", "name_\U0001f375"]
     assert indicators.sources == ["size", "size", "name", "name", "name"]
 
 
-def test_null_dropped_and_unseen_levels_set_nothing(frame):
-    indicators = Indicators.of({"size": [1, 2, 10], "name": ["a", 'b "\\']})
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_null_dropped_and_unseen_levels_set_nothing(frame, configure, is_broadcast):
+    indicators = Indicators.fit(frame([(1, "a"), (2, 'b "\\'), (10, None)], SCHEMA), ["size", "name"])
+    if not is_broadcast:
+        configure({"spark.sql.sources.fileCompressionFactor": "1e9"})
     rows = frame([(10, 'b "\\'), (2, "a"), (1, "new"), (None, None)], SCHEMA)
-    encoded = rows.select(indicators.active_names(), F.array(*indicators.active_positions()), indicators.dense())
-    assert encoded.collect() == [
-        (["size_10", 'name_b "\\'], [1, 2], [0, 1, 1]),
-        (["size_2"], [0, None], [1, 0, 0]),
-        ([], [None, None], [0, 0, 0]),
-        ([], [None, None], [0, 0, 0]),
+    located = indicators.locate(rows).orderBy(F.desc("size"))
+    assert ("Broadcast" in physical_plan(located)) == is_broadcast
+    assert located.select(indicators.active_names(), F.array(*indicators.active_positions())).collect() == [
+        (["size_10", 'name_b "\\'], [1, 2]),
+        (["size_2"], [0, None]),
+        ([], [None, None]),
+        ([], [None, None]),
+    ]
+    encoded, vectors = indicators.with_sparse_vectors(located)
+    assert encoded.select(vectors).collect() == [
+        (SparseVector(2, {1: 1}), SparseVector(1, {0: 1})),
+        (SparseVector(2, {0: 1}), SparseVector(1, {})),
+        *[(SparseVector(2, {}), SparseVector(1, {}))] * 2,
     ]
 
 
 def test_a_column_with_one_level_or_none_has_no_indicator(frame):
     rows = frame([(1, None)], SCHEMA)
     indicators = Indicators.fit(rows, ["size", "name"])
-    assert rows.select(indicators.active_names(), indicators.dense()).first() == ([], [])
-
-
-def test_identifiers_are_refused_rather_than_collected(spark):
-    with pytest.raises(ValueError, match="more than 10 levels"):
-        level_counts(spark.range(11), ["id"], max_levels=10)
+    encoded, vectors = indicators.with_sparse_vectors(indicators.locate(rows))
+    assert (encoded.select(indicators.active_names()).first()[0], vectors) == ([], [])
+
+
+def test_there_may_be_any_number_of_families(spark, tmp_path):
+    n_families = 100_500
+    sales = [(number, "2024-01-01", 1, f"F{number:06d}", 1.0, 0) for number in range(n_families)]
+    archive = write_archive(tmp_path, {"daily_sales": sales})
+    named = one_hot_drop_first(spark, archive).toArrow().sort_by("id")
+    assert named["active"].to_pylist() == [[], *([f"family_{sale[3]}"] for sale in sales[1:])]
+    assert named["n_indicators"].unique().to_pylist() == [n_families - 1]
+    positions, oil_missing = feature_vectors(spark, archive).toArrow().sort_by("id")["positions"], n_families + 5
+    assert positions.to_pylist() == [[oil_missing], *([number + 5, oil_missing] for number in range(1, n_families))]

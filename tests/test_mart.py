@@ -1,11 +1,14 @@
 """The rules of the feature mart, and the shape of its plan."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from shelfcast.features.mart import MART_COLUMNS, build_mart, mart_of_archive
+from shelfcast.models import queries as models
 from shelfcast.sources.archive import read_feeds
+from shelfcast.sources.feeds import Feeds
 from tests.comparison import assert_rows
 from tests.inspection import physical_plan
 from tests.samples import write_archive
@@ -74,6 +77,24 @@ def test_the_sales_are_shuffled_once_when_receipts_are_too_many_to_broadcast(spa
     assert "Python" not in plan
 
 
+def test_small_lookups_of_unknown_size_are_measured_and_broadcast(spark, awkward_archive, awkward_mart):
+    # Like a database's tables, these have no statistics.
+    feeds = Feeds(*(spark.createDataFrame(rows.rdd, rows.schema) for rows in read_feeds(spark, awkward_archive)))
+    mart = build_mart(feeds)
+    plan = physical_plan(mart)
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (5, 1)
+    assert len(re.findall(r"Exchange hashpartitioning\(store_nbr#\w+, date", plan)) == 2
+    assert_rows(mart, awkward_mart)
+
+
+@pytest.mark.parametrize("name", ["training_sample", "one_hot_drop_first", "feature_vectors", "error_by_segment"])
+def test_a_query_joins_the_receipts_once(spark, awkward_archive, name):
+    with patch.object(models, "stored", wraps=models.stored) as storing:
+        result = getattr(models, name)(spark, awkward_archive)
+    plans = [physical_plan(rows, "formatted") for rows in (result, *(call.args[0] for call in storing.call_args_list))]
+    assert sum(plan.count("daily_transactions.parquet") for plan in plans) == 1
+
+
 def test_the_mart_is_the_same_when_no_lookup_can_be_broadcast(spark, awkward_archive, awkward_mart, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.sources.fileCompressionFactor": "1e9"})
     mart = mart_of_archive(spark, awkward_archive)

@@ -3,13 +3,14 @@
 import math
 
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from shelfcast.models import fitting
 from shelfcast.models.baseline import Baseline
 from shelfcast.models.encoding import PREDICTORS, Encoding, model_rows, usable_rows
-from shelfcast.models.fitting import TrainingSet, fit_model, pool_examples
-from shelfcast.models.learners import Boosting, Forest
+from shelfcast.models.fitting import TrainingSet, fit_model
+from shelfcast.models.learners import FULL_DATA_FOREST, Boosting, Forest
 from shelfcast.models.metrics import measure
 from shelfcast.models.sales_model import SalesModel
 from tests.comparison import assert_rows
@@ -32,8 +33,9 @@ def test_the_default_forest_has_two_hundred_different_trees(spark):
 
 def test_models_see_the_same_features_as_the_sparse_matrix_lists(awkward_mart):
     encoding = Encoding.fit(awkward_mart)
-    dense = usable_rows(awkward_mart).select("id", encoding.vector()).collect()
-    expected = [(number, vector.nonzero()[0].tolist(), vector[vector.nonzero()].tolist()) for number, vector in dense]
+    vectors = encoding.with_features(usable_rows(awkward_mart)).select("id", "features").collect()
+    assert all(isinstance(vector, SparseVector) for _, vector in vectors)
+    expected = [(number, vector.indices.tolist(), vector.values.tolist()) for number, vector in vectors]
     assert_rows(encoding.sparse_matrix(awkward_mart).select("id", "positions", "entries"), expected)
 
 
@@ -64,24 +66,26 @@ def test_the_same_rows_and_seed_give_the_same_model(awkward_mart):
     assert_rows(first.held_out, second.held_out)
 
 
-def test_pooled_rows_give_the_model_that_the_rows_themselves_give(awkward_mart, monkeypatch):
-    on_grid = {"onpromotion": F.signum("onpromotion"), "store_transactions": F.lit(0), "oil_price": F.lit(64.0)}
-    rows, learner = usable_rows(awkward_mart).withColumns(on_grid), Boosting(trees=2, max_depth=3, min_leaf_rows=1)
-    plain = fit_model(rows, learner)
-    monkeypatch.setattr(fitting, "POOL_ABOVE_ROWS", 0)
-    pooled = TrainingSet.of(rows)
-    assert pooled.matrix.count() < plain.n_train / 2
-    assert_rows(pooled.fit(learner).predict(rows), plain.predict(rows))
-
-
-def test_pooling_counts_every_row_but_does_not_grow_with_them(spark):
-    constants = {name: F.lit(0) for name in PREDICTORS}
-    varying = {"store_transactions": F.col("id") - 10, "oil_price": F.when(F.col("id") % 2 == 0, math.nan)}
-    cells = pool_examples(spark.range(200_000).withColumns(constants | varying | {"label": F.col("id")})).collect()
-    assert len(cells) < 200
-    assert sum(cell.weight for cell in cells) == 200_000
-    assert all(cell.store_transactions == pytest.approx(cell.label - 10, rel=0.1) for cell in cells)
-    assert {str(cell.oil_price) for cell in cells} == {"nan", "None"}
+def test_neither_partitioning_nor_the_number_of_cores_changes_a_model(awkward_mart, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.fitting._MIN_PARTITION_ROWS", 100)
+    rows, learner = usable_rows(awkward_mart), Forest(trees=3, max_depth=3)
+    first = fit_model(rows.coalesce(1), learner)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 11)
+    assert_rows(fit_model(rows.repartition(7), learner).predict(rows), first.predict(rows))
+
+
+def test_a_large_training_set_keeps_every_row_as_it_is(spark):
+    n_rows, is_tea = 100_001, F.col("id") % 2 == 0
+    varying = {
+        "family": F.when(is_tea, "TEA").otherwise("SOAP"),
+        "sales": F.when(is_tea, 1.0).otherwise(1000.0),
+        "oil_price": 60 + F.col("id") % 273 / 100,
+    }
+    rows = spark.range(n_rows).withColumns({name: F.lit(0) for name in PREDICTORS} | varying)
+    training_set = TrainingSet.of(rows)
+    assert training_set.matrix.count() == training_set.n_rows == n_rows
+    assert training_set.matrix.distinct().count() == 2 * 273
+    assert measure(training_set.fit(FULL_DATA_FOREST).predict(rows)).r2 > 0.7
 
 
 def test_constant_sales_give_no_importances_and_no_r2(awkward_mart):

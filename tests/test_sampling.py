@@ -6,13 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.features.mart import mart_of_archive, sample_mart
 from shelfcast.models.queries import train_test_split, training_sample
 from shelfcast.operators import sampling
-from shelfcast.operators.sampling import TEST, sample_in_place, sample_rows, split_rows
-from shelfcast.sources.archive import read_feed
+from shelfcast.operators.sampling import TEST, deal_by_value, sample_in_place, sample_rows, split_rows
+from shelfcast.sources.archive import read_feed, read_feeds
 from shelfcast.sources.feeds import SALES
 from tests.comparison import assert_rows
 from tests.inspection import physical_plan
+from tests.samples import write_archive
 
 COPIED = (None, None)
 
@@ -77,6 +79,36 @@ def test_a_small_mart_is_its_own_sample(spark, awkward_archive, awkward_mart):
     assert_rows(training_sample(spark, awkward_archive), awkward_mart)
 
 
+def test_a_larger_mart_gives_a_repeatable_sample_with_its_shares(spark, medium_archive, configure):
+    mart, sample = (query(spark, medium_archive).toArrow() for query in (mart_of_archive, training_sample))
+
+    def counts(table, columns):
+        return Counter(zip(*(table[column].to_pylist() for column in columns), strict=True))
+
+    assert len(mart) > len(sample) == 80_000
+    assert counts(sample, mart.column_names) <= counts(mart, mart.column_names)
+    for columns in (["family"], ["store_nbr"], ["year", "month"]):
+        drawn = counts(sample, columns)
+        assert all(abs(n / len(mart) - drawn[value] / 80_000) < 0.01 for value, n in counts(mart, columns).items())
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    again = training_sample(spark, medium_archive).toArrow()
+    assert counts(again, mart.column_names) == counts(sample, mart.column_names)
+
+
+def test_mart_rows_that_a_lookup_multiplied_are_drawn_separately(spark, tmp_path):
+    sales = [(store, "2024-01-01", store, "TEA", 1.0, 0) for store in (1, 2) for _ in range(50 * store)]
+    archive = write_archive(tmp_path, {"daily_sales": sales, "daily_transactions": [("2024-01-01", 1, 5)] * 38})
+    drawn = Counter(row.id for row in sample_mart(read_feeds(spark, archive), 400, seed=1).collect())
+    assert (drawn.total(), drawn[2]) == (400, pytest.approx(20, abs=12))
+
+
+def test_dealing_by_value_spreads_copies_and_ignores_the_order_of_rows(rows):
+    dealt, again = (deal_by_value(each, 5).select("*", F.spark_partition_id()) for each in (rows, rows.repartition(7)))
+    assert_rows(dealt, again)
+    assert_rows(dealt.select(rows.columns), rows)
+    assert len({row[2] for row in dealt.collect() if row[:2] == COPIED}) > 1
+
+
 def test_splitting_the_sales_keeps_every_odd_row(spark, awkward_archive):
     sales, split = read_feed(spark, awkward_archive, SALES), train_test_split(spark, awkward_archive)
     assert_rows(split.drop("split"), sales)
