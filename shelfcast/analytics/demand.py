@@ -2,29 +2,28 @@
 
 It is the least-squares fit of ln(1 + sales) = series effect + day effect + b * promoted. There are
 far too many series to solve for, but centring each series on its own mean removes their effects
-exactly (the Frisch-Waugh-Lovell theorem). What remains has one unknown per day and one for b, however
-many rows there are: Spark sums those normal equations, and they are solved directly.
+exactly (the Frisch-Waugh-Lovell theorem). What remains has one unknown per day and one for b. Their
+normal equations are never formed: conjugate gradients need only products with them, each of which is one
+Spark pass over the series. So memory is linear in the number of dates, in tasks and in the application.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.series import SERIES, series_rows
 from shelfcast.functions.numbers import has_log
-from shelfcast.session import materialize, small_frame
+from shelfcast.session import cached, small_frame, stored
 
-# The equations take eight bytes per pair of days: 800 MB for these 27 years.
-MAX_DAYS = 10_000
-
-_SERIES_PER_PRODUCT = 1000
-_RANK_TOLERANCE = 1e-11
+_TOLERANCE = 1e-12
 
 
 def _cells(sales: DataFrame) -> DataFrame:
@@ -41,63 +40,86 @@ def _cells(sales: DataFrame) -> DataFrame:
     )
 
 
-def _series_means_part(cells: DataFrame, days: np.ndarray) -> np.ndarray:
-    """The sum over series of v v' / rows, where v is its rows per day, its promoted rows and its sum of y."""
-    size = len(days) + 2
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _SERIES_PER_PRODUCT):
-                part = batch.slice(start, _SERIES_PER_PRODUCT)
-                day, rows = (field.to_numpy() for field in part["days"].flatten().flatten())
-                owner = np.repeat(np.arange(part.num_rows), part["days"].value_lengths())
-                vectors = np.zeros((part.num_rows, size))
-                vectors[owner, np.searchsorted(days, day)] = rows
-                vectors[:, -2], vectors[:, -1] = part["promoted"], part["y"]
-                vectors /= np.sqrt(part["rows"].to_numpy())[:, None]
-                total += vectors.T @ vectors
-        row, column = np.nonzero(np.triu(total))
-        yield pa.record_batch([row, column, total[row, column]], names=["row", "column", "value"])
-
+@dataclass(frozen=True)
+class _NormalEquations:
+    """The equations for the effects of the `days` and, last, b. `rows` and `promoted` count each day's rows."""
+
+    series: DataFrame
+    days: np.ndarray
+    rows: np.ndarray
+    promoted: np.ndarray
+
+    def series_means_part(self, effects: np.ndarray | None) -> np.ndarray:
+        """Per equation, the sum over its rows of their series' mean of the fitted `effects`, or of y if None."""
+        shared = self.series.sparkSession.sparkContext.broadcast((self.days, effects))
+
+        def spread_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            days, fitted = shared.value
+            sums = np.zeros(len(days) + 1)
+            for batch in batches:
+                day, rows = (field.to_numpy() for field in batch["days"].flatten().flatten())
+                owner, place = pc.list_parent_indices(batch["days"]).to_numpy(), np.searchsorted(days, day)
+                promoted, totals = batch["promoted"].to_numpy(), batch["y"].to_numpy()
+                if fitted is not None:
+                    totals = np.bincount(owner, rows * fitted[place]) + promoted * fitted[-1]
+                means = totals / batch["rows"].to_numpy()
+                sums += np.append(np.bincount(place, rows * means[owner], len(days)), promoted @ means)
+            yield pa.record_batch([np.arange(len(sums)), sums], names=["place", "value"])
+
+        parts = self.series.mapInArrow(spread_means, "place bigint, value double").groupBy("place").sum("value")
+        summed = parts.toArrow().sort_by("place")[1].to_numpy()
+        shared.destroy()
+        return summed
+
+    def times(self, effects: np.ndarray) -> np.ndarray:
+        """The equations' left sides for these effects."""
+        by_day = self.rows * effects[:-1] + self.promoted * effects[-1]
+        return np.append(by_day, self.promoted @ (effects[:-1] + effects[-1])) - self.series_means_part(effects)
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], right: np.ndarray, scale: np.ndarray, good_enough: float
+) -> np.ndarray:
+    """A solution of `times(x) = right`, preconditioned by `scale`, whose squared residual is `good_enough`."""
+    solution, residual, direction = np.zeros_like(right), right, right / scale
+    misfit = residual @ direction
+    while misfit > good_enough:
+        change = times(direction)
+        curvature = direction @ change
+        # A constant can move between day and series effects; what is left along such a direction is rounding.
+        if curvature <= _TOLERANCE * (direction @ (scale * direction)):
+            break
+        solution, residual = solution + misfit / curvature * direction, residual - misfit / curvature * change
+        previous, misfit = misfit, residual @ (residual / scale)
+        direction = residual / scale + misfit / previous * direction
+    return solution
+
+
+def _fit(cells: DataFrame, daily: dict[str, np.ndarray]) -> tuple[np.ndarray, float]:
+    """The day effects, centred on 0, and b."""
     series = cells.groupBy(*SERIES).agg(
         F.collect_list(F.struct("day", "rows")).alias("days"),
         *[F.sum(name).alias(name) for name in ("rows", "promoted", "y")],
     )
-    partial = series.drop(*SERIES).mapInArrow(multiply, "row bigint, column bigint, value double")
-    row, column, value = (each.to_numpy() for each in partial.groupBy("row", "column").sum("value").toArrow().columns)
-    matrix = np.zeros((size, size))
-    matrix[row, column] = matrix[column, row] = value
-    return matrix
-
-
-def _solve(daily: dict[str, np.ndarray], absorbed: np.ndarray) -> tuple[np.ndarray, float]:
-    """The day effects, centred on 0, and b."""
-    plain = np.diag(np.append(daily["rows"], daily["promoted"].sum()).astype(float))
-    plain[-1, :-1] = plain[:-1, -1] = daily["promoted"]
-    left = plain - absorbed[:-1, :-1]
-    right = np.append(daily["y"], daily["promoted_y"].sum()) - absorbed[:-1, -1]
-    # The equations are singular, since a constant can move between day and series effects. With
-    # every unknown on the same scale, what is undetermined stands out clearly from what is not.
-    scale = 1 / np.sqrt(np.maximum(plain.diagonal(), 1))
-    strengths, directions = np.linalg.eigh(left * np.outer(scale, scale))
-    determined = strengths > _RANK_TOLERANCE
-    directions = directions[:, determined]
-    effects = scale * (directions @ (directions.T @ (scale * right) / strengths[determined]))
+    scale = np.maximum(np.append(daily["rows"], daily["promoted"].sum()), 1)
+    totals = np.append(daily["y"], daily["promoted_y"].sum())
+    with cached(series.drop(*SERIES)) as kept:
+        equations = _NormalEquations(kept, daily["day"], daily["rows"], daily["promoted"])
+        right = totals - equations.series_means_part(None)
+        good_enough = _TOLERANCE**2 * max(totals @ (totals / scale), right @ (right / scale))
+        effects = _conjugate_gradients(equations.times, right, scale, good_enough)
     return effects[:-1] - effects[:-1].mean(), float(effects[-1])
 
 
 def demand_index(sales: DataFrame) -> DataFrame:
     """Per date, demand relative to an average day, and the factor by which a promotion lifts 1 + sales."""
-    cells = materialize(_cells(sales))
+    cells = stored(_cells(sales))
     sums = [F.sum(name).alias(name) for name in ("rows", "promoted", "y", "promoted_y")]
     table = cells.groupBy("day").agg(*sums).toArrow().sort_by("day")
-    if table.num_rows > MAX_DAYS:
-        raise ValueError(f"the sales span {table.num_rows} distinct dates; at most {MAX_DAYS} can be solved for")
     rows = []
     if table.num_rows:
         daily = {name: table[name].to_numpy() for name in table.column_names}
-        day_effects, promotion = _solve(daily, _series_means_part(cells, daily["day"]))
+        day_effects, promotion = _fit(cells, daily)
         per_day = zip(daily["day"].tolist(), daily["rows"].tolist(), np.exp(day_effects).tolist(), strict=True)
         rows = [(*figures, math.exp(promotion)) for figures in per_day]
     schema = "date int, row_count bigint, demand_index double, promotion_factor double"

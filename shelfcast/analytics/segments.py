@@ -25,6 +25,7 @@ class _Segment(NamedTuple):
     is_mixed: bool
     radius: float
     outlier: Point
+    cost: float
 
 
 def weekly_profiles(transactions: DataFrame) -> DataFrame:
@@ -60,21 +61,25 @@ def _describe(assigned: DataFrame) -> list[_Segment]:
         F.min("profile") != F.max("profile"),
         F.max("distance"),
         F.max_by("profile", "distance"),
+        F.sum(F.pow("distance", 2)),
     )
     return sorted(_Segment(*summary[1:]) for summary in summaries.collect())
 
 
 def _settle(profiles: DataFrame, centres: list[Point], segments: int) -> list[Point]:
-    """Move centres to their members' means until none moves, founding new ones while too few have members."""
-    while True:
-        found = _describe(_assign(profiles, centres))
+    """Move centres to their members' means, founding new ones while too few have members.
+
+    Either step lowers the sum of squared distances, so it ends as soon as that no longer falls.
+    """
+    found, previous_cost = _describe(_assign(profiles, centres)), math.inf
+    while (cost := sum(segment.cost for segment in found)) < previous_cost:
         means = [segment.centre for segment in found]
-        if len(means) != len(centres) or max(map(math.dist, means, centres)) > _SETTLED:
-            centres = means
-        elif len(means) < segments and (mixed := [segment for segment in found if segment.is_mixed]):
-            centres = [*means, max(mixed, key=lambda segment: segment.radius).outlier]
-        else:
-            return means
+        if len(means) < segments and (mixed := [segment for segment in found if segment.is_mixed]):
+            means.append(max(mixed, key=lambda segment: segment.radius).outlier)
+        elif all(min(math.dist(mean, centre) for centre in centres) <= _SETTLED for mean in means):
+            break
+        centres, found, previous_cost = means, _describe(_assign(profiles, means)), cost
+    return [segment.centre for segment in found]
 
 
 def segment_profiles(profiles: DataFrame, segments: int = 4, restarts: int = 4, seed: int = 42) -> DataFrame:

@@ -41,6 +41,24 @@ def test_an_undetermined_fit_still_gives_one_of_the_best_solutions(frame):
     assert first.promotion_factor == pytest.approx(1)
 
 
+def test_the_demand_index_covers_any_number_of_dates(spark):
+    n_days = 12_000
+    sales = (
+        spark.range(3 * n_days)
+        .selectExpr("id", "CAST(id div 3 AS INT) AS day", "id % 3 AS store_nbr", "INT(id % 7 = 0) AS onpromotion")
+        .where("id % 11 != 0")
+        .selectExpr(
+            "*",
+            "date_add(DATE '1990-01-01', day) AS date",
+            "'TEA' AS family",
+            "exp(store_nbr + IF(day % 2 = 0, 0.5, -0.5)) * IF(onpromotion > 0, 3, 1) - 1 AS sales",
+        )
+    )
+    index = demand_index(sales).toArrow().sort_by("date")
+    np.testing.assert_allclose(index["demand_index"], np.exp([0.5, -0.5] * (n_days // 2)))
+    np.testing.assert_allclose(index["promotion_factor"], 3)
+
+
 @pytest.mark.parametrize("query", [adjusted_demand_index, store_segments])
 def test_no_rows_give_no_result(spark, empty_archive, query):
     assert query(spark, empty_archive).isEmpty()
