@@ -34,7 +34,8 @@ def spelling_variants(feeds: Feeds) -> DataFrame:
     `usual_label` is the most frequent spelling; ties go to the shorter, then to lower case.
     """
     spellings = _labels(feeds).groupBy("kind", "label").agg(F.count("*").alias("row_count"))
-    alike = Window.partitionBy("kind", F.collate(F.trim("label"), "UNICODE_CI"))
+    unpadded = F.regexp_replace("label", r"(?U)^\s+|\s+\z", "")
+    alike = Window.partitionBy("kind", F.collate(unpadded, "UNICODE_CI"))
     most_frequent_first = alike.orderBy(F.desc("row_count"), F.length("label"), F.desc("label"))
     return spellings.withColumns(
         {f"usual_{column}": F.first(column).over(most_frequent_first) for column in ("label", "row_count")}

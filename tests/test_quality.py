@@ -77,7 +77,7 @@ def test_all_hot_keys_are_found_and_no_cold_ones(spark, archive, sales):
 
 def test_spellings_are_traced_to_the_usual_one(spark, tmp_path):
     # The misspellings are made up for this test.
-    families = ["CAFÉ", "CAFÉ", "CAFE\u0301", " café ", "CAFE", "TEA", None]
+    families = ["CAFÉ", "CAFÉ", "CAFE\u0301", " café ", "CAFE", "TEA", "\tTEA\u00a0", None]
     tables = {
         "daily_sales": [(1, None, 1, family, 1.0, 0) for family in families],
         "stores": [(1, "ASH", "Tea", "A", 1), (2, "Elm ", None, "A", 1), (3, "Elm", None, "A", 1)],
@@ -88,6 +88,7 @@ def test_spellings_are_traced_to_the_usual_one(spark, tmp_path):
         [
             ("family", "CAFE\u0301", 1, "CAFÉ", 2),
             ("family", " café ", 1, "CAFÉ", 2),
+            ("family", "\tTEA\u00a0", 1, "TEA", 1),
             ("city", "ASH", 1, "Ash", 1),
             ("city", "Elm ", 1, "Elm", 1),
             ("locale", "LOCAL", 1, "Local", 1),
