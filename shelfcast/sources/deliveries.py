@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import csv_field_count, csv_fields, parse_field
+from shelfcast.session import empty_files, small_frame
 from shelfcast.sources.csv_files import arrival_options
 from shelfcast.sources.feeds import ALL_FEEDS, Feed
 
 DELIVERY_SCHEMA = "file_id bigint, feed string, file_name string, received_at timestamp, content string"
 HEADER_OK = "ok"
 
-_FEED_NAME = "|".join(feed.name for feed in ALL_FEEDS)
+_NUMBERED_NAME = r"^(.*)_(-?\d+)(?:\.at(-?\d{1,18}))?\.csv$"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE_END = r"\r?\n"
 _FIRST_FILLED_LINE = rf"\A{_BYTE_ORDER_MARK}?(?: *{_LINE_END})*+{_BYTE_ORDER_MARK}?([^\n]*?)(?:{_LINE_END}|\z)"
@@ -28,28 +29,51 @@ _QUOTED_NAME = r'(?<![^,])"([^,]*)"(?![^,])'
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in `folder` as deliveries.
+    """All files in `folder` as deliveries, whatever their names and sizes.
 
-    A file named `<feed>_<number>.csv` has that number as its id; any other is identified by a hash
-    of its path. Spark doesn't list files of zero bytes.
+    A file named `<feed>_<number>.csv` has that number, which no other file may have, as its id; any other is
+    identified by a hash of its path, and belongs to the feed with whose name its own begins, if any. A feed may
+    also go by the name of its bulk file, such as `train`. A file was received when it was last modified, unless
+    its name says when, in microseconds since 1970: `<feed>_<number>.at<time>.csv`.
     """
-    return _as_deliveries(spark.read.text(folder, wholetext=True))
+    return _as_deliveries(spark.read.text(folder, wholetext=True)).union(empty_deliveries(spark, folder))
+
+
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes in `folder`, which Spark's readers skip."""
+    listed = small_frame(spark, empty_files(spark, folder), "path string, name string, modified bigint")
+    return _identified(listed.withColumns({"modified": F.timestamp_millis("modified"), "content": F.lit("")}))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_landing_folder` as a stream that yields each file once, however old its time stamp."""
+    """`read_landing_folder` as a stream that yields each file once, however old its time stamp.
+
+    A file of zero bytes starts a batch but has no row in it; see `empty_deliveries`.
+    """
     return _as_deliveries(spark.readStream.options(**arrival_options(files_per_batch)).text(folder, wholetext=True))
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, rf"^(?:{_FEED_NAME})_(-?\d+)\.csv$", 1).try_cast("bigint")
+def _as_deliveries(texts: DataFrame) -> DataFrame:
+    # Spark escapes names as in a URL's path, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = texts.select("_metadata.file_path", name, "_metadata.file_modification_time", "value")
+    return _identified(files.toDF("path", "name", "modified", "content"))
+
+
+def _identified(files: DataFrame) -> DataFrame:
+    name = F.col("name")
+    stem, number, time = (F.regexp_extract(name, _NUMBERED_NAME, group) for group in (1, 2, 3))
+
+    def is_of(feed: Feed) -> Column:
+        names = feed.name, feed.file_name.removesuffix(".csv")
+        return F.when(number != "", stem.isin(*names)).otherwise(name.rlike(f"^({'|'.join(names)})[_.]"))
+
     return files.select(
-        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("file_id"),
-        F.regexp_extract(name, rf"^({_FEED_NAME})[_.]", 1).alias("feed"),
+        F.coalesce(number.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
+        F.coalesce(*[F.when(is_of(feed), feed.name) for feed in ALL_FEEDS], stem).alias("feed"),
         name.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("content"),
+        F.coalesce(F.timestamp_micros(time.try_cast("bigint")), "modified").alias("received_at"),
+        "content",
     )
 
 
@@ -84,10 +108,11 @@ def _with_headers(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("header", found).withColumn("status", status)
 
 
-def check_headers(deliveries: DataFrame) -> DataFrame:
+def check_headers(deliveries: DataFrame, *carried: str) -> DataFrame:
     """Per file, how its header compares with its feed's columns, and how many data lines follow.
 
     `status` is 'ok', 'reordered', 'mismatch', 'empty' or 'unknown_feed'. Case and quotes don't count.
+    The `carried` columns of the deliveries follow.
     """
     return _with_headers(deliveries).select(
         "file_id",
@@ -95,6 +120,7 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
         "status",
         F.coalesce(csv_field_count(F.col("header")), F.lit(0)).alias("header_fields"),
         F.greatest(F.size(F.filter(_lines(), _is_filled)) - 1, F.lit(0)).cast("bigint").alias("data_lines"),
+        *carried,
     )
 
 
@@ -104,6 +130,13 @@ def refused_files(deliveries: DataFrame, feed: Feed) -> DataFrame:
     return checked.where(F.col("status") != HEADER_OK).select(*deliveries.columns, "status")
 
 
+def unloaded_files(deliveries: DataFrame, feed: Feed) -> DataFrame:
+    """`refused_files`, and all files of other feeds with the `status` 'other_feed' or 'unknown_feed'."""
+    is_other = (F.col("feed") != feed.name) & (F.col("status") != "unknown_feed")
+    checked = _with_headers(deliveries).withColumn("status", F.when(is_other, "other_feed").otherwise(F.col("status")))
+    return checked.where(F.col("status") != HEADER_OK).select(*deliveries.columns, "status")
+
+
 def data_lines(deliveries: DataFrame) -> DataFrame:
     """One row per filled line after the header, with its `line_no` from 1 and its file's `status`."""
     of_file = ["file_id", "feed", "received_at", "status"]

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.features.series import SERIES, daily_totals
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.sinks import create_for_batches, fold_batch, start_batches
+from shelfcast.streaming.sinks import BUCKET, create_for_batches, fold_batch, start_batches
 
 SERIES_FEATURES_TABLE = "series_features"
 WINDOW_DAYS = 28
@@ -56,13 +56,23 @@ def _merge_states(states: DataFrame) -> DataFrame:
     return _summarise(days)
 
 
-def start_series_features(warehouse: Warehouse, sales: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert the series that a stream of normalised sales changes."""
+def start_series_features(
+    warehouse: Warehouse, sales: DataFrame, every: str | None = None, buckets: int = 32
+) -> StreamingQuery:
+    """Upsert the series that a stream of normalised sales changes.
+
+    The table is partitioned into `buckets` of stores, and a batch rewrites only those of its own stores. Their
+    number must stay the same for as long as the table exists.
+    """
+
+    def bucketed(states: DataFrame) -> DataFrame:
+        return states.withColumn(BUCKET, F.pmod(F.hash("store_nbr"), F.lit(buckets)))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(warehouse, SERIES_FEATURES_TABLE, _state_of(batch), batch_id, SERIES, _merge_states)
+        delta = bucketed(_state_of(batch))
+        fold_batch(warehouse, SERIES_FEATURES_TABLE, delta, batch_id, SERIES, lambda rows: bucketed(_merge_states(rows)))
 
-    create_for_batches(warehouse, SERIES_FEATURES_TABLE, _state_of(sales))
+    create_for_batches(warehouse, SERIES_FEATURES_TABLE, bucketed(_state_of(sales)), [BUCKET])
     return start_batches(sales, warehouse, SERIES_FEATURES_TABLE, every, absorb)
 
 

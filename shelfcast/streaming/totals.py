@@ -9,49 +9,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.features.receipts import STORE_DAY
-from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import finite_sum
-from shelfcast.session import cached, run_together
+from shelfcast.session import run_together, stored
 from shelfcast.sources.warehouse import Warehouse, distinct_dates
-from shelfcast.streaming.sinks import MONTH, months_of, recall, remember, start_batches
+from shelfcast.streaming.sinks import recall, remember, start_batches
 
 TOTALS_TABLE = "store_day_totals"
 _SALES_SEEN_TABLE = "store_day_totals_seen_sales"
 
 
-def _totals_of(sales: DataFrame) -> DataFrame:
-    return (
-        sales.distinct()
-        .groupBy(*STORE_DAY)
-        .agg(
-            F.count("*").alias("row_count"),
-            finite_sum("sales").alias("sales"),
-            F.count_if(F.col("onpromotion") > 0).alias("promoted_rows"),
-        )
-        .withColumn(MONTH, month_start("date"))
+def _totals_of(distinct_sales: DataFrame) -> DataFrame:
+    return distinct_sales.groupBy(*STORE_DAY).agg(
+        F.count("*").alias("row_count"),
+        finite_sum("sales").alias("sales"),
+        F.count_if(F.col("onpromotion") > 0).alias("promoted_rows"),
     )
 
 
 def _total_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Total the batch's store-days afresh from all their rows, so that replaying it changes nothing."""
-    with cached(batch.select(STORE_DAY).distinct()) as store_days:
-        if dates := distinct_dates(store_days):
-            earlier = recall(warehouse, _SALES_SEEN_TABLE, batch, batch_id, dates)
-            totals = _totals_of(batch.unionByName(earlier.join(store_days, STORE_DAY, "left_semi")))
-            run_together(
-                batch.sparkSession,
-                lambda: warehouse.replace_matching(TOTALS_TABLE, store_days, totals, months_of(dates)),
-                lambda: remember(warehouse, _SALES_SEEN_TABLE, batch, batch_id, dates),
-            )
+    """Total the store-days that gain rows afresh from all their rows, so that a replay changes nothing."""
+    news = stored(batch.subtract(recall(warehouse, _SALES_SEEN_TABLE, batch, batch_id, distinct_dates(batch))))
+    if dates := distinct_dates(news):
+        store_days = news.select(STORE_DAY).distinct()
+        earlier = recall(warehouse, _SALES_SEEN_TABLE, batch, batch_id, dates)
+        totals = _totals_of(news.unionByName(earlier.join(store_days, STORE_DAY, "left_semi")))
+        run_together(
+            batch.sparkSession,
+            lambda: warehouse.replace_matching(TOTALS_TABLE, store_days, totals, dates),
+            lambda: remember(warehouse, _SALES_SEEN_TABLE, news, batch_id, dates),
+        )
 
 
 def start_totals(warehouse: Warehouse, sales: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert the totals that a stream of normalised sales changes."""
+    """Upsert the totals that a stream of normalised sales changes; only dates that gain a row are rewritten."""
     placed = sales.dropna(subset=STORE_DAY)
-    warehouse.create(TOTALS_TABLE, _totals_of(placed), [MONTH])
+    warehouse.create(TOTALS_TABLE, _totals_of(placed), ["date"])
     return start_batches(placed, warehouse, TOTALS_TABLE, every, partial(_total_batch, warehouse))
 
 
 def store_day_totals(warehouse: Warehouse) -> DataFrame:
     """The totals so far."""
-    return warehouse.read(TOTALS_TABLE).drop(MONTH)
+    return warehouse.read(TOTALS_TABLE).select(*STORE_DAY, "row_count", "sales", "promoted_rows")

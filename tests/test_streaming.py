@@ -23,11 +23,11 @@ from shelfcast.streaming import jobs
 from shelfcast.streaming.enrichment import LIVE_MART_TABLE, SCORED_SALES_TABLE
 from shelfcast.streaming.ingest import LANDED_SALES_TABLE, SET_ASIDE_TABLE, landed_sales, start_ingest
 from shelfcast.streaming.pairing import sales_with_receipts
-from shelfcast.streaming.series_state import series_features
+from shelfcast.streaming.series_state import SERIES_FEATURES_TABLE, series_features
 from shelfcast.streaming.totals import TOTALS_TABLE, store_day_totals
 from tests.comparison import assert_rows
 from tests.inspection import crash_after, on_table
-from tests.samples import awkward_tables, write_csv_file
+from tests.samples import awkward_tables, day, write_csv_file
 
 MONTH_IN_SECONDS = 30 * 24 * 3600
 
@@ -94,7 +94,34 @@ def test_each_landed_file_is_loaded_or_set_aside_once(spark, warehouse, awkward_
     start_ingest(warehouse, str(landing)).awaitTermination()
     expected = SALES.normalise(scan_deliveries(read_deliveries(spark, awkward_archive), SALES))
     assert_rows(landed_sales(warehouse), expected.select("file_id", *SALES.columns))
-    assert_rows(warehouse.read(SET_ASIDE_TABLE).select("file_id"), [[6], [7], [10], [11]])
+    refused = {6: "reordered", 7: "mismatch", 9: "empty", 10: "empty", 11: "mismatch", 17: "unknown_feed"}
+    set_aside = refused | dict.fromkeys(range(13, 17), "other_feed")
+    assert_rows(warehouse.read(SET_ASIDE_TABLE).select("file_id", "status"), set_aside.items())
+
+
+def test_files_of_any_name_and_size_leave_one_trace(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    write_csv_file(landing / "train.csv", SALES.columns, [(1, "2024-01-01", 1, "TEA", 1.0, 0)])
+    (landing / "read me.txt").write_text("hello")
+    for name in ("first nothing", "daily_sales_2.csv"):
+        (landing / name).touch()
+        start_ingest(warehouse, str(landing)).awaitTermination()
+    assert landed_sales(warehouse).count() == 1
+    expected = [("read me.txt", "unknown_feed"), ("first nothing", "unknown_feed"), ("daily_sales_2.csv", "empty")]
+    assert_rows(warehouse.read(SET_ASIDE_TABLE).select("file_name", "status"), expected)
+
+
+@pytest.mark.parametrize(("job", "table"), [(jobs.live_totals, TOTALS_TABLE), (jobs.live_series, SERIES_FEATURES_TABLE)])
+def test_one_late_row_rewrites_one_partition(warehouse, tmp_path, job, table):
+    def files_after(name, rows):
+        write_csv_file(tmp_path / "input" / SALES.file_name / name, SALES.columns, rows)
+        job(warehouse, str(tmp_path / "input")).awaitTermination()
+        return set(warehouse.read(table).inputFiles())
+
+    before = files_after("first.csv", [(number, day(number % 5), number % 7, "TEA", 1.0, 0) for number in range(35)])
+    after = files_after("late.csv", [(99, day(1), 3, "TEA", 1.0, 0)])
+    assert len(before) >= 5
+    assert len(before - after) == len(after - before) == 1
 
 
 def test_the_live_mart_equals_the_daily_one(replay, warehouse, awkward_mart):
