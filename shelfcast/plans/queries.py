@@ -8,30 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features.mart import mart_of_archive
+from shelfcast.features.receipts import STORE_DAY
 from shelfcast.functions.predicates import on_dates
 from shelfcast.models.baseline import FULL_MART_BASELINE
-from shelfcast.models.encoding import SALE_COLUMNS, no_sales
+from shelfcast.models.encoding import SALE_COLUMNS, model_rows, no_sales
 from shelfcast.models.learners import FULL_DATA_FOREST, Boosting
 from shelfcast.models.metrics import residual_table
+from shelfcast.models.shapley import ATTRIBUTION_COLUMNS, explain_rows
 from shelfcast.models.validation import History, head_to_head
 from shelfcast.monitoring.importances import TOP_FEATURES, ranked_features
-from shelfcast.operators.reshaping import stack_frames
+from shelfcast.operators.joins import join_null_safe
+from shelfcast.operators.reshaping import differing_rows, stack_frames
 from shelfcast.operators.sampling import TEST, TRAIN, side
 from shelfcast.plans.ingest import read_staged, stage_feed, stage_strictly
+from shelfcast.plans.lookup_changes import apply_lookup_changes
 from shelfcast.plans.merge import merge_deliveries
 from shelfcast.plans.quarantine import QUARANTINE_TABLE, load_validated
 from shelfcast.plans.run_log import RunLog, with_sample_sizes
+from shelfcast.plans.staleness import Staleness
 from shelfcast.plans.training import retrain_monthly, score_mart, serving_decisions, train
 from shelfcast.plans.transform import (
     DAILY_MART_TABLE,
     MART_TABLE,
     read_mart,
     rebuild_daily_mart,
-    rebuild_mart,
     refresh_mart,
+    restore_archive,
 )
-from shelfcast.session import run_concurrently, use_all_cores
-from shelfcast.sources.archive import read_deliveries, read_feeds, read_raw_feed
+from shelfcast.session import run_concurrently, stored, use_all_cores
+from shelfcast.sources.archive import read_deliveries, read_feeds, read_lookup_changes, read_raw_feed
 from shelfcast.sources.database import Database
 from shelfcast.sources.feeds import ALL_FEEDS, SALES, TRANSACTIONS, Feed
 from shelfcast.sources.warehouse import Warehouse
@@ -39,13 +44,7 @@ from shelfcast.sources.warehouse import Warehouse
 
 def _warehouse_with_mart(spark: SparkSession, data_dir: str, by_date: bool = False) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-
-    def stage(feed: Feed) -> None:
-        raw = read_raw_feed(spark, data_dir, feed)
-        stage_feed(warehouse, feed, use_all_cores(raw) if feed == SALES and not by_date else raw, by_date)
-
-    run_concurrently(spark, stage, ALL_FEEDS)
-    rebuild_mart(warehouse, by_date)
+    restore_archive(warehouse, data_dir, by_date)
     return warehouse
 
 
@@ -113,6 +112,22 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_mart(warehouse).withColumn("refreshed", on_dates("date", dates))
 
 
+def lookup_change_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after applying all lookup changes and rebuilding only the rows that they can reach.
+
+    `changed` marks the rows of those sales that now have other mart rows than before.
+    """
+    warehouse = _warehouse_with_mart(spark, data_dir, by_date=True)
+    apply_lookup_changes(warehouse, read_lookup_changes(spark, data_dir))
+    reached = Staleness.of(warehouse)
+    before = stored(reached.stale(read_mart(warehouse)))
+    refresh_mart(warehouse)
+    # Lookups go by date and store alone, so the sales of one store-day all change or all stay.
+    changed = differing_rows(before, reached.stale(read_mart(warehouse))).select(STORE_DAY).distinct()
+    flagged = join_null_safe(read_mart(warehouse), stored(changed.withColumn("changed", F.lit(True))), STORE_DAY, "left")
+    return flagged.fillna({"changed": False})
+
+
 def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training stage on the stored mart and return the run's record."""
     run_log, run_id = _baseline_run(spark, data_dir)
@@ -149,6 +164,17 @@ def forest_full_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_frames(sides, "split").select(*SALE_COLUMNS, "split", "predicted_sales")
 
 
+def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the forest of the unsampled mart, and split its prediction for each mart row among the ten predictors."""
+    rows = stored(model_rows(mart_of_archive(spark, data_dir)))
+    trial = FULL_MART_BASELINE.fit(rows)
+    if trial is None:
+        return no_sales(spark, **dict.fromkeys(["predicted_sales", *ATTRIBUTION_COLUMNS], "double"))
+    run_log = RunLog.inside(Warehouse.scratch(spark))
+    run_id = run_log.log_trial(trial, datetime.now(UTC))
+    return explain_rows(use_all_cores(rows), run_log.model_path(run_id))
+
+
 def boosted_vs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and log a forest and boosted trees on the same rows, and compare them on the last four weeks."""
     trials = History.of(mart_of_archive(spark, data_dir)).recent_trials([FULL_DATA_FOREST, Boosting()])

@@ -16,6 +16,12 @@ from shelfcast.sources.feeds import Feed, Feeds
 from shelfcast.sources.run_tables import HISTORY_TABLE, IMPORTANCE_SCHEMA, IMPORTANCE_TABLE, RUN_SCHEMA
 
 DELIVERY_TABLE = "csv_files"
+CHANGE_TABLE = "lookup_changes"
+CHANGE_SCHEMA = (
+    "change_id bigint, received_at timestamp, feed string, action string, date string, store_nbr bigint, "
+    "transactions int, dcoilwtico double, city string, state string, type string, cluster int, locale string, "
+    "locale_name string, description string, transferred string"
+)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType | str) -> DataFrame:
@@ -47,6 +53,11 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(_read(spark, data_dir, DELIVERY_TABLE, DELIVERY_SCHEMA))
 
 
+def read_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered upsert or delete of a lookup's row, under the column names of its feed."""
+    return _read(spark, data_dir, CHANGE_TABLE, CHANGE_SCHEMA)
+
+
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per earlier training run."""
     return _read(spark, data_dir, HISTORY_TABLE, RUN_SCHEMA)

@@ -14,6 +14,8 @@ SHARED_VIEWS = (
     ("sources", "delivery_views"),
     ("features", "mart_views"),
 )
+# Further ones for statements about the mart after its lookups have changed.
+CHANGE_VIEWS = ("plans", "lookup_change_views")
 
 
 def _read(package: str, name: str) -> str:
@@ -26,6 +28,16 @@ def with_shared_views(statement: str, mart_source: str = "sales") -> str:
     return f"WITH\n{views.replace('$mart_source', mart_source)}\nSELECT * FROM (\n{statement}\n)"
 
 
+def with_changed_mart(statement: str, lookup_source: str, mart_source: str = "sales") -> str:
+    """`with_shared_views`, and a view `changed_mart` of `mart_source` after the changes in `lookup_source`."""
+    mart_views = _read(*SHARED_VIEWS[-1]).replace("$mart_source", mart_source)
+    views = _read(*CHANGE_VIEWS).replace("$lookup_source", lookup_source).replace("$mart_views", mart_views)
+    return with_shared_views(f"WITH\n{views}\nSELECT * FROM (\n{statement}\n)")
+
+
 def sql_definition(package: str, name: str, mart_source: str = "sales") -> str:
     """The statement `name` of `package`, ready to run on views named after the input tables."""
-    return with_shared_views(_read(package, name), mart_source)
+    statement = _read(package, name)
+    if "changed_mart" in statement:
+        return with_changed_mart(statement, "tabled_lookup_changes", mart_source)
+    return with_shared_views(statement, mart_source)

@@ -28,6 +28,12 @@ _SCHEMAS = {
         | dict(n_train=_INT, n_test=_INT, rmse=_DOUBLE, r2=_DOUBLE)
     ),
     "model_feature_importance": pa.schema(dict(run_id=_TEXT, feature=_TEXT, importance=_DOUBLE)),
+    "lookup_changes": pa.unify_schemas(
+        [
+            pa.schema(dict(change_id=pa.int64(), received_at=_INSTANT, feed=_TEXT, action=_TEXT)),
+            *[to_arrow_schema(feed.schema) for feed in (TRANSACTIONS, OIL, STORES, HOLIDAYS)],
+        ]
+    ),
 }
 
 _ODD_DATES = [None, "", " ", "n/a", "2023-02-30", "07.03.2023", "+2024-01-05", "2024", " 2024-1-7T23:30 ", "2023-01-10"]
@@ -46,6 +52,12 @@ def delivery(file_id: int, *lines: str, feed: Feed = SALES, hour: int = 0) -> tu
     return file_id, feed.name, f"{feed.name}_{file_id}.csv", NOON + timedelta(hours=hour), "\n".join(lines)
 
 
+def change(change_id: int, feed: Feed, action: str = "upsert", hour: int = 0, **values: object) -> tuple:
+    """A row of the lookup changes; columns that aren't given are null."""
+    about = change_id, NOON + timedelta(hours=hour), feed.name, action
+    return *about, *map(values.get, _SCHEMAS["lookup_changes"].names[len(about) :])
+
+
 def _sometimes(chance: random.Random, usual: object, odd: list) -> object:
     return chance.choice(odd) if chance.random() < 0.1 else usual
 
@@ -166,10 +178,21 @@ def _importances(chance: random.Random) -> list[tuple]:
     return [*rows, ("rf_3", "oil_price", 0.25), ("rf_3", "month_7", 0.75), ("rf_4", "oil_price", 0.5)]
 
 
+def _changes(chance: random.Random, tables: dict[str, list[tuple]]) -> list[tuple]:
+    """Changes whose values are mostly those of one row of their feed, and partly those of others."""
+    rows = []
+    for number, feed in enumerate([TRANSACTIONS] * 50 + [OIL] * 12 + [HOLIDAYS] * 30 + [STORES] * 3 + [SALES]):
+        model, columns = chance.choice(tables[feed.name][:40]), zip(*tables[feed.name], strict=True)
+        values = [chance.choice([own, own, chance.choice(others)]) for own, others in zip(model, columns, strict=True)]
+        action = _sometimes(chance, chance.choice(["upsert", "upsert", "delete"]), ["UPSERT", "merge"])
+        rows.append(change(number, feed, action, chance.randrange(2), **dict(zip(feed.columns, values, strict=True))))
+    return rows
+
+
 def awkward_tables() -> dict[str, list[tuple]]:
     """Rows for every table of an archive, the same on every call."""
     chance = random.Random(1)
-    return {
+    tables = {
         "daily_sales": _sales(chance),
         "daily_transactions": _transactions(chance),
         "stores": list(_STORES),
@@ -179,6 +202,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "model_run_history": _runs(chance),
         "model_feature_importance": _importances(chance),
     }
+    return tables | {"lookup_changes": _changes(chance, tables)}
 
 
 def write_archive(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -145,8 +145,16 @@ def test_shuffling_the_family_hurts_most(run, usable):
 
 
 def test_attributions_add_up_for_every_mart_row(run, small_mart):
-    rows = run(models.shapley_attributions).collect()
+    rows = run(plans.shapley_attributions).collect()
     assert_rows(small_mart.select(SALE_COLUMNS), [row[:5] for row in rows])
     totals = [sum(row[column] for column in ATTRIBUTION_COLUMNS) for row in rows]
     np.testing.assert_allclose(totals, np.log1p([row.predicted_sales for row in rows]), atol=1e-9)
     assert r2(rows) >= 0.7
+
+
+def test_promotions_about_double_what_promoted_rows_sell(run, small_mart):
+    rows = run(models.promotion_what_if).collect()
+    n_rows, actual, promoted, plain = (sum(row[place] for row in rows) for place in range(2, 6))
+    assert n_rows == small_mart.where("onpromotion > 0").count()
+    assert 0.6 <= promoted / actual <= 1.2
+    assert 1.6 <= promoted / plain <= 2.8
