@@ -30,10 +30,15 @@ _LARGEST_LOG = 600.0
 _BASE_SPREAD = 0.1
 
 
+def last_date(sales: DataFrame) -> date | None:
+    """The latest date on which any series has a total."""
+    return series_rows(sales).agg(F.max("date")).first()[0]
+
+
 def default_origin(sales: DataFrame) -> date | None:
-    """Two weeks before the latest date with a total, so that the forecast can be checked."""
-    last_date = series_rows(sales).agg(F.max("date")).first()[0]
-    return last_date and last_date - timedelta(days=HORIZON)
+    """Two weeks before `last_date`, so that the forecast can be checked."""
+    latest = last_date(sales)
+    return latest and latest - timedelta(days=HORIZON)
 
 
 def _units(log_value: Column) -> Column:

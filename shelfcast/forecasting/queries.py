@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting.backtest import backtest_weekday_mean
 from shelfcast.forecasting.lagged import LagForecast, default_origin
+from shelfcast.forecasting.publishing import publish_forecast
 from shelfcast.forecasting.smoothing import smooth_series
 from shelfcast.sources.archive import read_feed
 from shelfcast.sources.feeds import SALES
+from shelfcast.sources.warehouse import Warehouse
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +29,13 @@ def lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return LagForecast.fit(sales, default_origin(sales)).series()
 
 
+def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and store every active store and family's sales for the two weeks after the last known sale."""
+    return publish_forecast(Warehouse.scratch(spark), read_feed(spark, data_dir, SALES))
+
+
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same forecasts with the range that four days in five should fall into, for planning stock."""
+    """`lag_forecast` with the range that four days in five should fall into, for planning stock."""
     sales = read_feed(spark, data_dir, SALES)
     return LagForecast.fit(sales, default_origin(sales)).intervals()
 

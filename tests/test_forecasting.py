@@ -6,14 +6,17 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shelfcast.features.series import daily_totals
 from shelfcast.forecasting import queries
 from shelfcast.forecasting.lagged import LagForecast, default_origin
+from shelfcast.forecasting.publishing import FORECAST_TABLE, publish_forecast
 from shelfcast.sources.archive import read_feed
 from shelfcast.sources.feeds import SALES
-from tests.comparison import assert_rows
+from shelfcast.sql_definitions import with_shared_views
+from tests.comparison import assert_rows, connect
 from tests.samples import NORMALISED_SALES, day
 
 
@@ -76,3 +79,24 @@ def test_a_short_or_constant_history_is_carried_forward(frame, days):
 @pytest.mark.parametrize("query", [queries.lag_forecast, queries.hierarchical_forecast, queries.forecast_intervals])
 def test_nothing_is_forecast_without_sales(spark, empty_archive, query):
     assert query(spark, empty_archive).isEmpty()
+
+
+def test_the_future_is_forecast_better_than_by_the_last_total(spark, small_archive):
+    totals = daily_totals(read_feed(spark, small_archive, SALES)).orderBy("date").collect()
+    statement = "SELECT store_nbr, family, date, sum(s.sales) FROM merged_sales s WHERE isfinite(s.sales) GROUP BY ALL"
+    with connect(small_archive) as connection:
+        delivered_later = {row[:3]: row[3] for row in connection.sql(with_shared_views(statement)).fetchall()}
+    forecasts = queries.future_forecast(spark, small_archive).collect()
+    assert {row.origin for row in forecasts} == {totals[-1].date}
+    rows = [Row(**row.asDict(), actual=delivered_later.get(row[:3])) for row in forecasts]
+    assert_beats_the_last_total(rows, {(row.store_nbr, row.family): row.sales for row in totals})
+
+
+def test_forecasts_of_active_series_are_kept_once_per_origin(warehouse, frame):
+    sales = [(1, day(0), 1, "SOAP", 5.0, 0), (2, day(1), 1, "TEA", -3.0, 0), (3, day(28), 2, "TEA", 8.0, 0)]
+    assert publish_forecast(warehouse, frame([], NORMALISED_SALES)).isEmpty()
+    for known in (sales[:1], sales, sales):
+        latest = publish_forecast(warehouse, frame(known, NORMALISED_SALES))
+    levels = {1: 0.0, 2: 8.0}
+    assert_rows(latest, [(s, "TEA", day(28 + n), day(28), n, levels[s]) for s in levels for n in range(1, 15)])
+    assert_rows(warehouse.read(FORECAST_TABLE).groupBy("origin").count(), [(day(0), 14), (day(28), 28)])
