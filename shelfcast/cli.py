@@ -11,28 +11,32 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.forecasting.publishing import publish_forecast
 from shelfcast.models.baseline import DAILY_BASELINE, Baseline
 from shelfcast.models.learners import Forest
 from shelfcast.models.shapley import explain_rows
 from shelfcast.plans import training
 from shelfcast.plans.daily import DailyRun, DailySettings
-from shelfcast.plans.ingest import drop_staging, ingest_all, staging_report
+from shelfcast.plans.ingest import drop_staging, ingest_all, read_staged, staging_report
+from shelfcast.plans.lookup_changes import apply_lookup_changes
 from shelfcast.plans.merge import merge_deliveries
 from shelfcast.plans.quarantine import QUARANTINE_TABLE, load_validated
 from shelfcast.plans.run_log import RunLog
 from shelfcast.plans.transform import MART_TABLE, mart_report, read_mart, rebuild_mart, refresh_mart
 from shelfcast.reports import all_reports
 from shelfcast.session import build_session, small_frame
-from shelfcast.sources.archive import DELIVERY_TABLE, write_tables
+from shelfcast.sources.archive import CHANGE_SCHEMA, CHANGE_TABLE, DELIVERY_TABLE, write_tables
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.database import Database
 from shelfcast.sources.deliveries import read_landing_folder
-from shelfcast.sources.feeds import ALL_FEEDS, STAGING_TABLES
+from shelfcast.sources.feeds import ALL_FEEDS, SALES, STAGING_TABLES
 from shelfcast.sources.run_tables import HISTORY_TABLE, IMPORTANCE_TABLE
 from shelfcast.sources.table_store import TABLE_STATE_SCHEMA, inventory
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.ingest import start_ingest
+from shelfcast.streaming.enrichment import LIVE_MART_TABLE
+from shelfcast.streaming.ingest import landed_sales, start_ingest
 from shelfcast.streaming.jobs import LIVE_TABLES
+from shelfcast.streaming.landing import landing_report, start_following
 
 # JDBC properties and the variables they are read from, so that no secret appears on a command line.
 CREDENTIAL_VARIABLES = {"user": "SHELFCAST_DB_USER", "password": "SHELFCAST_DB_PASSWORD"}
@@ -51,11 +55,18 @@ def _run_log(spark: SparkSession, options: Namespace) -> RunLog:
         return run_log
     credentials = {name: os.environ[key] for name, key in CREDENTIAL_VARIABLES.items() if key in os.environ}
     driver = {"driver": options.jdbc_driver} if options.jdbc_driver else {}
-    return RunLog(Database(spark, options.jdbc_url, credentials | driver), run_log.artifact_dir)
+    return RunLog(Database(spark, options.jdbc_url, credentials | driver, options.connections), run_log.artifact_dir)
 
 
 def _baseline(options: Namespace) -> Baseline:
-    return Baseline(Forest(options.trees, options.max_depth), options.sample_size)
+    splitting = {"features_per_split": options.features_per_split, "min_leaf_rows": options.min_leaf_rows}
+    return Baseline(Forest(options.trees, options.max_depth, **splitting), options.sample_size)
+
+
+def _lookup_changes(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.changes is None:
+        return small_frame(spark, [], CHANGE_SCHEMA)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(options.changes)
 
 
 def daily(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -74,14 +85,15 @@ def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
 def transform(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the mart from the staging tables."""
     store = _run_log(spark, options).store
-    rebuild_mart(store, options.by_date)
+    landed = landed_sales(Warehouse(spark, options.warehouse)) if options.with_landed else None
+    rebuild_mart(store, options.by_date, landed)
     return mart_report(store).orderBy(F.desc("date"))
 
 
 def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit the baseline on a sample of the mart and log the run."""
     run_log = _run_log(spark, options)
-    return run_log.record(training.train(run_log, options.run_time, _baseline(options)))
+    return run_log.record(training.train(run_log, options.run_time, _baseline(options), options.mart_table))
 
 
 def cleanup(spark: SparkSession, options: Namespace) -> None:
@@ -97,22 +109,28 @@ def status(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def score(spark: SparkSession, options: Namespace) -> DataFrame:
     """Predict every row of the mart with the model of a logged run."""
-    return training.score_mart(_run_log(spark, options), options.run_id)
+    return training.score_mart(_run_log(spark, options), options.run_id, options.mart_table)
 
 
 def explain(spark: SparkSession, options: Namespace) -> DataFrame:
     """Split a logged forest's prediction for every row of the mart among the predictors."""
     run_log = _run_log(spark, options)
-    return explain_rows(read_mart(run_log.store), run_log.model_path(options.run_id))
+    return explain_rows(read_mart(run_log.store, options.mart_table), run_log.model_path(options.run_id))
 
 
 def retrain(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit a challenger for each recent month that has none, and promote it if it beats the serving model."""
     run_log = _run_log(spark, options)
-    training.retrain_monthly(run_log, read_mart(run_log.store))
+    training.retrain_monthly(run_log, read_mart(run_log.store, options.mart_table))
     return training.serving_decisions(run_log)
 
 
+def forecast(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Forecast and store each store and family's two weeks after the last staged sale."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return publish_forecast(warehouse, read_staged(warehouse, SALES))
+
+
 def validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load delivered files line by line, and quarantine the lines that a plain load would damage."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -127,6 +145,20 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     refresh_mart(warehouse)
 
 
+def amend(spark: SparkSession, options: Namespace) -> None:
+    """Apply changes to the staged receipts, stores, oil prices and holidays, and rebuild the mart rows they reach."""
+    warehouse = Warehouse(spark, options.warehouse)
+    apply_lookup_changes(warehouse, _lookup_changes(spark, options))
+    refresh_mart(warehouse)
+
+
+def follow(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the files of all five feeds that land in a folder into staging, and keep the mart current."""
+    warehouse = Warehouse(spark, options.warehouse)
+    start_following(warehouse, options.landing, options.every).awaitTermination()
+    return landing_report(warehouse)
+
+
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Append each sales file that lands in a folder to staging, exactly once."""
     start_ingest(Warehouse(spark, options.warehouse), options.landing, options.every).awaitTermination()
@@ -142,7 +174,8 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     """Copy the feeds, the delivered files and the run log into a new archive, which is what reports read."""
     feeds = {feed.name: read_csv(spark, feed, feed.path_in(options.input)) for feed in ALL_FEEDS}
     deliveries = {DELIVERY_TABLE: read_landing_folder(spark, options.landing)}
-    write_tables(spark, options.archive, feeds | deliveries | _run_log(spark, options).tables())
+    changes = {CHANGE_TABLE: _lookup_changes(spark, options)}
+    write_tables(spark, options.archive, feeds | deliveries | changes | _run_log(spark, options).tables())
 
 
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -169,35 +202,51 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder for tables and model artifacts"},
     "--jdbc-url": {"help": "keep the tables in this SQL database instead"},
     "--jdbc-driver": {"help": "class name of its JDBC driver"},
+    "--connections": {"type": int, "default": Database.connections, "help": "parallel ones per table (%(default)s)"},
+    "changes": {"help": "Parquet table of upserts and deletes for the lookups"},
+    "--changes": {"help": "Parquet table of upserts and deletes for the lookups"},
+    "--with-landed": {"action": "store_true", "help": "add the sales that 'watch' has loaded"},
+    "--live": {
+        "action": "store_const",
+        "dest": "mart_table",
+        "const": LIVE_MART_TABLE,
+        "default": MART_TABLE,
+        "help": "use the mart that 'stream mart' appends to",
+    },
     "--strict-dates": {"action": "store_true", "help": "refuse a feed that has unreadable dates"},
     "--by-date": {"action": "store_true", "help": "partition new tables by date, which makes merges cheap"},
     "--run-time": {"type": _utc_time, "default": "now", "help": "ISO time that names the run; UTC unless stated"},
     "--trees": {"type": int, "default": Forest.trees, "help": "trees in the forest (%(default)s)"},
     "--max-depth": {"type": int, "default": Forest.max_depth, "help": "their greatest depth (%(default)s)"},
+    "--features-per-split": {"default": Forest.features_per_split, "help": "'all', 'sqrt' or a share (%(default)s)"},
+    "--min-leaf-rows": {"type": int, "default": Forest.min_leaf_rows, "help": "fewest rows in a leaf (%(default)s)"},
     "--sample-size": {"type": int, "default": DAILY_BASELINE.sample_size, "help": "mart rows drawn (%(default)s)"},
     "--run-id": {"required": True, "help": "the run whose model to use"},
     "--every": {"help": "keep looking for files at this interval, such as '10 minutes'; else stop when caught up"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
     "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
-_STORE = ["--warehouse", "--jdbc-url", "--jdbc-driver"]
+_STORE = ["--warehouse", "--jdbc-url", "--jdbc-driver", "--connections"]
 _LOAD = ["--input", "--strict-dates", "--by-date"]
-_FIT = ["--run-time", "--trees", "--max-depth", "--sample-size"]
+_FIT = ["--run-time", "--trees", "--max-depth", "--features-per-split", "--min-leaf-rows", "--sample-size"]
 _COMMANDS = {
     daily: [*_STORE, *_LOAD, *_FIT],
     ingest: [*_STORE, *_LOAD],
-    transform: [*_STORE, "--by-date"],
-    train: [*_STORE, *_FIT],
+    transform: [*_STORE, "--by-date", "--with-landed"],
+    train: [*_STORE, *_FIT, "--live"],
     cleanup: _STORE,
     status: _STORE,
-    score: [*_STORE, "--run-id", "--output"],
-    explain: [*_STORE, "--run-id", "--output"],
-    retrain: _STORE,
+    score: [*_STORE, "--run-id", "--live", "--output"],
+    explain: [*_STORE, "--run-id", "--live", "--output"],
+    retrain: [*_STORE, "--live"],
+    forecast: ["--warehouse", "--output"],
     validate: ["--warehouse", "--landing"],
     merge: ["--warehouse", "--landing"],
+    amend: ["changes", "--warehouse"],
+    follow: ["--warehouse", "--landing", "--every", "--output"],
     watch: ["--warehouse", "--landing", "--every"],
     stream: ["table", "--warehouse", "--input", "--every"],
-    archive: [*_STORE, "--input", "--landing", "--archive"],
+    archive: [*_STORE, "--input", "--landing", "--changes", "--archive"],
     report: ["name", "--archive", "--output"],
 }
 

@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 import os
 import subprocess
 import sys
@@ -10,11 +11,14 @@ import pytest
 import shelfcast
 from shelfcast.cli import parse_arguments, run_command
 from shelfcast.features.queries import oil_gap_fill
+from shelfcast.forecasting.publishing import FORECAST_TABLE
 from shelfcast.plans.quarantine import accepted_table
+from shelfcast.plans.run_log import RunLog
 from shelfcast.plans.transform import read_mart
-from shelfcast.sources.feeds import SALES
+from shelfcast.sources.archive import CHANGE_SCHEMA
+from shelfcast.sources.feeds import ALL_FEEDS, SALES, STORES
 from tests.comparison import assert_rows
-from tests.samples import NOON, awkward_tables, write_csv_file, write_feeds
+from tests.samples import NOON, awkward_tables, change, write_csv_file, write_feeds
 
 QUICK_FIT = ["--trees", "2", "--max-depth", "2", "--run-time", "2024-04-01T12:00"]
 
@@ -60,6 +64,34 @@ def test_the_stages_can_be_run_one_by_one(spark, run, warehouse, input_dir, land
         assert spark.read.parquet(str(tmp_path / command)).count() == read_mart(warehouse).count()
 
 
+def test_watched_sales_and_the_live_mart_feed_the_daily_stages(run, warehouse, landing, tmp_path):
+    store, feeds = ("--warehouse", warehouse.location), ("--input", tmp_path / "feeds")
+    for feed in ALL_FEEDS:
+        rows = [(number, "2024-01-01", 1, "TEA", 1.0, 0) for number in range(10)] if feed == SALES else []
+        write_csv_file(tmp_path / "feeds" / feed.file_name / "1.csv", feed.columns, rows)
+    run("stream", "mart", *store, *feeds)
+    run("train", *store, *QUICK_FIT, "--live", "--features-per-split", "all", "--min-leaf-rows", "1")
+    record = RunLog.inside(warehouse).record("rf_20240401_120000").first()
+    assert record.n_train + record.n_test == 10
+    assert json.loads(record.params_json).items() >= {"max_features": "all", "min_samples_leaf": 1}.items()
+    run("ingest", *store, *feeds)
+    run("watch", *store, "--landing", landing)
+    run("transform", *store, "--with-landed")
+    assert read_mart(warehouse).count() == 11
+
+
+def test_staging_can_be_followed_amended_and_forecast(run, frame, warehouse, landing, tmp_path):
+    store = "--warehouse", warehouse.location
+    frame([change(1, STORES, store_nbr=1, cluster=7)], CHANGE_SCHEMA).write.parquet(str(tmp_path / "changes"))
+    run("ingest", *store, "--input", write_feeds(tmp_path / "feeds", {}))
+    run("transform", *store)
+    run("follow", *store, "--landing", landing)
+    run("amend", tmp_path / "changes", *store)
+    run("forecast", *store)
+    assert_rows(read_mart(warehouse).select("id", "cluster"), [(5000, 7)])
+    assert warehouse.read(FORECAST_TABLE).count() == 14
+
+
 def test_results_are_printed(run, warehouse, landing, capsys):
     run("status", "--warehouse", warehouse.location)
     assert capsys.readouterr().out.count("|false") == 8
