@@ -11,7 +11,7 @@ from shelfcast.functions.text import sql_literal
 
 
 def is_among(column: str, values: Collection[str | None], data_type: str) -> Column:
-    """Whether a column has one of `values`, given as text, where None matches null. Prunes partitions and row groups."""
+    """Whether a column has one of `values`, given as text; None matches null. Prunes partitions and row groups."""
     # One parsed expression, because `isin` calls the JVM for each of what may be thousands of values.
     listed = ", ".join(f"CAST({sql_literal(value)} AS {data_type})" for value in values if value is not None)
     is_listed = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)

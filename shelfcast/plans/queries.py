@@ -124,8 +124,8 @@ def lookup_change_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_mart(warehouse)
     # Lookups go by date and store alone, so the sales of one store-day all change or all stay.
     changed = differing_rows(before, reached.stale(read_mart(warehouse))).select(STORE_DAY).distinct()
-    flagged = join_null_safe(read_mart(warehouse), stored(changed.withColumn("changed", F.lit(True))), STORE_DAY, "left")
-    return flagged.fillna({"changed": False})
+    flags = stored(changed.withColumn("changed", F.lit(True)))
+    return join_null_safe(read_mart(warehouse), flags, STORE_DAY, "left").fillna({"changed": False})
 
 
 def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,11 @@ def start_series_features(
     def bucketed(states: DataFrame) -> DataFrame:
         return states.withColumn(BUCKET, F.pmod(F.hash("store_nbr"), F.lit(buckets)))
 
+    def merged(states: DataFrame) -> DataFrame:
+        return bucketed(_merge_states(states))
+
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        delta = bucketed(_state_of(batch))
-        fold_batch(warehouse, SERIES_FEATURES_TABLE, delta, batch_id, SERIES, lambda rows: bucketed(_merge_states(rows)))
+        fold_batch(warehouse, SERIES_FEATURES_TABLE, bucketed(_state_of(batch)), batch_id, SERIES, merged)
 
     create_for_batches(warehouse, SERIES_FEATURES_TABLE, bucketed(_state_of(sales)), [BUCKET])
     return start_batches(sales, warehouse, SERIES_FEATURES_TABLE, every, absorb)

@@ -36,7 +36,8 @@ def test_a_callers_session_gets_the_defaults_that_it_has_not_set(spark):
     own.conf.unset("spark.sql.files.maxPartitionBytes")
     own.conf.set("spark.sql.files.openCostInBytes", "1m")
     assert apply_defaults(own) == {"spark.sql.files.maxPartitionBytes": "64m"}
-    assert [own.conf.get(f"spark.sql.files.{name}") for name in ("maxPartitionBytes", "openCostInBytes")] == ["64m", "1m"]
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+    assert own.conf.get("spark.sql.files.openCostInBytes") == "1m"
 
 
 @pytest.mark.parametrize("keep", [materialize, stored])

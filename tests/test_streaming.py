@@ -111,7 +111,9 @@ def test_files_of_any_name_and_size_leave_one_trace(warehouse, tmp_path):
     assert_rows(warehouse.read(SET_ASIDE_TABLE).select("file_name", "status"), expected)
 
 
-@pytest.mark.parametrize(("job", "table"), [(jobs.live_totals, TOTALS_TABLE), (jobs.live_series, SERIES_FEATURES_TABLE)])
+@pytest.mark.parametrize(
+    ("job", "table"), [(jobs.live_totals, TOTALS_TABLE), (jobs.live_series, SERIES_FEATURES_TABLE)]
+)
 def test_one_late_row_rewrites_one_partition(warehouse, tmp_path, job, table):
     def files_after(name, rows):
         write_csv_file(tmp_path / "input" / SALES.file_name / name, SALES.columns, rows)
