@@ -9,7 +9,7 @@ holds only what can be repeated:
    a shard knows every occurrence of its windows. Equal excerpts are counted, and kept once as a *passage*.
 3. Each shard becomes a suffix automaton, whose matching statistics decide, word for word, what is repeated.
 
-Hashes only choose the shards, so a collision costs work but never changes the result.
+Anchors only choose the shards, so a collision of their hashes costs work but never changes the result.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import join_by_row, row_key, spare_name, with_fields
 from shelfcast.llm.suffix_automaton import SuffixAutomaton, merged
 from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
 from shelfcast.llm.words import WORD_PATTERN, RollingHashes, Words
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.session import stored
 
 # An anchor with at most this many occurrences joins the shard of its first one's neighbourhood, so that a
@@ -135,47 +136,54 @@ def _cut_by_broadcast(docs: DataFrame, passages: DataFrame, n_shards: int, min_w
     return with_fields(docs, text_udf(lambda texts: list(map(streamed, texts.to_pylist())), _RESULT)("text"))
 
 
-def _stream_in_shards(passages: DataFrame, min_words: int) -> DataFrame:
-    """The repeated `spans` of each passage that has some, by its `digest`."""
+def _spans_within_parts(passages: DataFrame, min_words: int) -> DataFrame:
+    """The `spans` of each passage, by its `digest`, that the automaton of its own `part` of a shard finds."""
 
-    def streamed(shard: list[dict]) -> Iterator[dict]:
-        automaton = _automaton(shard)
-        for row in shard:
+    def streamed(part: list[dict]) -> Iterator[dict]:
+        automaton = _automaton(part)
+        for row in part:
             if spans := automaton.repeated_spans(row["passage"].split(" "), min_words):
                 yield {"digest": row["digest"], "spans": spans}
 
-    shards = passages.select("shard", "passage", "copies", _digest().alias("digest"))
-    return map_groups(shards, ["shard"], streamed, f"digest binary, spans {_SPANS}")
+    parts = passages.select("shard", "part", "passage", "copies", "digest")
+    return map_groups(parts, ["shard", "part"], streamed, f"digest binary, spans {_SPANS}")
 
 
-def _spans_of_wholes(parts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Gather by `key` the spans of the parts that were cut out of it at `start`."""
-    moved = F.struct(*[(F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "stop")])
+def _spans_across_parts(passages: DataFrame, min_words: int) -> DataFrame:
+    """The `spans` that no single part can see: windows that occur only once in their part, but also in another.
+
+    Each part names each of its windows once, so even a window that all passages have is no hot key.
+    """
+    window = F.unhex(F.md5(F.array_join(F.slice("words", F.col("start") + 1, min_words), " ")))
+    span = F.struct("first.start", (F.col("first.start") + min_words).alias("stop"))
     return (
-        parts.select("key", "start", "digest")
-        .join(spans, "digest")
-        .withColumn("span", F.explode("spans"))
-        .groupBy("key")
-        .agg(F.collect_set(moved).alias("spans"))
+        passages.withColumn("words", F.split("passage", " "))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_words") - min_words)))
+        .groupBy("part", window.alias("window"))
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct("digest", "start")).alias("first"))
+        .withColumn("n_parts", F.count("*").over(Window.partitionBy("window")))
+        .where((F.col("copies") == 1) & (F.col("n_parts") > 1))
+        .groupBy("first.digest")
+        .agg(F.collect_list(span).alias("spans"))
     )
 
 
-def _passage_spans(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
-    """`_stream_in_shards`, with each shard that is too large dealt out anew, window by window."""
-    loads = passages.groupBy("shard").agg(F.sum("n_words").alias("load"))
-    crowded = stored(loads.where(F.col("load") > shard_words).select("shard"))
-    if crowded.isEmpty():
-        return _stream_in_shards(passages, min_words)
-    windows = (
-        passages.join(crowded, "shard", "left_semi")
-        .select(_digest().alias("key"), "copies", "n_words", F.split("passage", " ").alias("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_words") - min_words)))
-        .withColumn("passage", F.array_join(F.slice("words", F.col("start") + 1, min_words), " "))
-        .withColumn("digest", _digest())
+def _repeated_spans(excerpts: DataFrame, passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
+    """The `spans` of each document, by its `key`. A shard that is too large for one automaton is cut into parts."""
+    sizes = passages.groupBy("shard").agg(F.ceil(F.sum("n_words") / shard_words).alias("n_parts"))
+    crowded = stored(sizes.where(F.col("n_parts") > 1))
+    parted = passages.join(broadcast_if_small(crowded), "shard", "left").withColumns(
+        {"part": F.zeroifnull(F.pmod(F.xxhash64("passage"), "n_parts")), "digest": _digest()}
+    )
+    across = _spans_across_parts(parted.where(F.isnotnull("n_parts")), min_words)
+    in_document = F.struct(*[(F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "stop")])
+    return (
+        excerpts.select("key", "start", "digest")
+        .join(_spans_within_parts(parted, min_words).unionByName(across), "digest")
+        .withColumn("span", F.explode("spans"))
+        .groupBy("key")
+        .agg(F.collect_set(in_document).alias("spans"))
     )
-    distinct = windows.groupBy("passage").agg(F.sum("copies").alias("copies"), F.xxhash64("passage").alias("shard"))
-    dealt_anew = _spans_of_wholes(windows, _stream_in_shards(distinct, min_words)).withColumnRenamed("key", "digest")
-    return _stream_in_shards(passages.join(crowded, "shard", "left_anti"), min_words).unionByName(dealt_anew)
 
 
 def _cut_all(texts: pa.Array, spans: pa.Array) -> list[tuple]:
@@ -192,7 +200,7 @@ def remove_repeated_spans(
     `removed_spans`, the maximal ranges of removed words, counted from 0 and without their `stop`.
 
     A reference of at most `broadcast_words` words is broadcast as automata. A larger one stays where its
-    automata are built, each of at most `shard_words` words at some 400 bytes a word, and the documents'
+    automata are built, each of up to about `shard_words` words at some 400 bytes a word, and the documents'
     excerpts are streamed through them there. The result is the same.
 
     A null or empty text has no words and an empty `kept_text`. Every row is a document, whether or not its id
@@ -203,7 +211,7 @@ def remove_repeated_spans(
     reference_words = passages.agg(F.sum("n_words")).first()[0] or 0
     if reference_words <= broadcast_words:
         return _cut_by_broadcast(docs, passages, max(math.ceil(reference_words / shard_words), 1), min_words)
-    spans = stored(_spans_of_wholes(excerpts, _passage_spans(passages, min_words, shard_words)))
+    spans = stored(_repeated_spans(excerpts, passages, min_words, shard_words))
     found = spare_name(docs, "_found")
     cut = text_udf(_cut_all, _RESULT)("text", F.col(found)["spans"])
     return with_fields(join_by_row(docs, spans, found), cut).drop(found)
