@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Stands for a null doc_id, so that such rows can be joined and sort after all others.
 NO_ID = 2**63 - 1
+# A bitmap of row keys has at most this many 64-bit words, which bounds its broadcast.
+_BITMAP_WORDS = 2**19
 
 
 def row_key() -> Column:
@@ -30,6 +32,30 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
-def join_by_row(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Add, as the struct `name`, the row of `findings` whose column `key` is the document's `row_key`."""
-    return docs.join(findings.select(F.struct("*").alias(name)), row_key() == F.col(name)["key"], how)
+def sieve_by_row(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `row_key` may be in the column `key` of `findings`, and those whose key surely isn't.
+
+    Only the first need to be shuffled for a join. The keys are hashed into a bitmap of bounded size, so the more
+    there are, the more other documents are taken along; none is ever missed.
+    """
+
+    def word_and_bit(key: Column) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
+
+    number, bits = spare_name(docs, "_word"), spare_name(docs, "_bits")
+    word, bit = word_and_bit(F.col("key"))
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = F.broadcast(findings.groupBy(word.alias(number)).agg(F.bit_or(one_bit).alias(bits)))
+    word, bit = word_and_bit(row_key())
+    is_set = (word == F.col(number)) & (F.bit_get(F.col(bits), bit) == 1)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+
+
+def join_by_row(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Add, as the struct `name`, the row of `findings` whose column `key` is the document's `row_key`, or null."""
+    return docs.join(findings.select(F.struct("*").alias(name)), row_key() == F.col(name)["key"], "left")
+
+
+def texts_for(findings: DataFrame, docs: DataFrame) -> DataFrame:
+    """`findings` with the `text` of each document whose `row_key` is their `key`."""
+    return sieve_by_row(docs, findings)[0].select(row_key().alias("key"), "text").join(findings, "key")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfcast.llm.columns import NO_ID, join_by_row, row_key, spare_name
+from shelfcast.llm.columns import NO_ID, join_by_row, row_key, sieve_by_row, spare_name, texts_for
 from shelfcast.llm.components import component_roots
 from shelfcast.llm.shingles import ShingleSets, Signatures, are_similar
 from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
@@ -142,12 +142,15 @@ def _places(members: DataFrame, join: JaccardJoin) -> DataFrame:
     return (
         members.join(in_company, ["group", "band"])
         .groupBy("key", "copies", "band")
-        .agg(F.collect_list(F.struct("group", *_NEARBY_BANDS)).alias("places"))
+        .agg(F.collect_list(F.struct("group", "count", *_NEARBY_BANDS)).alias("places"))
     )
 
 
 def _tiles(profiles: DataFrame, places: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A row for each set in each tile (`group`, `low`, `high`) that its `block` is a side of."""
+    """A row for each set in each tile (`group`, `low`, `high`) that its `block` is a side of.
+
+    Each block also meets itself: in its tile with the first block of the next band, or else in one of its own.
+    """
 
     def block(step: int, number: Column) -> Column:
         return F.shiftleft(F.col("band") + step, 32) + number
@@ -155,14 +158,18 @@ def _tiles(profiles: DataFrame, places: DataFrame, join: JaccardJoin) -> DataFra
     def blocks(name: str, step: int) -> Column:
         return F.coalesce(F.sequence(block(step, F.lit(0)), block(step, F.col(name) - 1)), F.array())
 
+    needs_own_tile = F.isnull("above") & (F.col("count") > 1)
+    is_within_low = (F.col("high") == F.col("low")) | (F.col("high") == F.shiftleft(F.shiftright("low", 32) + 1, 32))
     return (
         _one_per_key(profiles.select("key", "n_shingles", "signature").join(places, "key"), F.col("key"))
         .select("*", F.col("places.group").alias("groups"), F.inline("places"))
         .withColumn("block", block(0, F.pmod(F.xxhash64("key"), "level")))
         .withColumn("other", F.explode(F.concat(*[blocks(name, step) for name, step in _NEARBY_BANDS.items()])))
+        .where((F.col("other") != F.col("block")) | needs_own_tile)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("earlier_groups", F.filter("groups", lambda group: group < F.col("group")))
-        .select(*_TILE, "block", "key", "copies", "earlier_groups", "n_shingles", "signature")
+        .withColumn("meets_own_block", is_within_low & (F.col("block") == F.col("low")))
+        .select(*_TILE, "block", "meets_own_block", "key", "copies", "earlier_groups", "n_shingles", "signature")
     )
 
 
@@ -176,10 +183,8 @@ def _screen_tile(percent: int, members: list[dict]) -> Iterator[dict]:
     """Seat the sets in order. Each that has a candidate is returned, with a bit for each earlier seat that is one."""
     members.sort(key=lambda member: tuple(member["key"].values()))
     signatures = Signatures(*([member[name] for member in members] for name in ("signature", "n_shingles")))
-    blocks = np.array([member["block"] for member in members])
-    is_candidate = np.tri(len(members), k=-1, dtype=bool)
-    if members[0]["low"] != members[0]["high"]:
-        is_candidate &= blocks[:, None] != blocks
+    blocks, meets_own = (np.array([member[name] for member in members]) for name in ("block", "meets_own_block"))
+    is_candidate = np.tril((blocks[:, None] != blocks) | meets_own, k=-1)
     for one in np.flatnonzero(is_candidate.any(axis=1)):
         others = np.flatnonzero(is_candidate[one])
         is_candidate[one, others] = signatures.may_be_similar(one, others, percent)
@@ -198,11 +203,11 @@ def _screen_tile(percent: int, members: list[dict]) -> Iterator[dict]:
         yield members[seat] | {"seat": seat, "candidates": np.packbits(is_candidate[seat, :seat]).tobytes()}
 
 
-def _with_shingles(seats: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+def _with_shingles(seats: DataFrame, docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Add to each seat its set's sorted array, which is made once for all of the set's seats."""
     by_set = seats.groupBy("key").agg(F.collect_list(F.struct(*seats.drop("key").columns)).alias("seats"))
     packed = text_udf(lambda some: ShingleSets.of(some, join.shingle_words).packed(), "binary")
-    wanted = _one_per_key(texts.join(by_set, "key"), F.col("key"))
+    wanted = _one_per_key(texts_for(by_set, docs), F.col("key"))
     return wanted.withColumn("shingles", packed("text")).select("key", "shingles", F.inline("seats"))
 
 
@@ -252,7 +257,7 @@ def _linked(docs: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
     tiles = _tiles(profiles, _places(members, join), join)
     seats = stored(map_groups(tiles, _TILE, partial(_screen_tile, join.percent), _SEATS))
     link_tile = partial(_link_tile, join.percent, every_link)
-    links = stored(map_groups(_with_shingles(seats, texts, join), _TILE, link_tile, _LINKS))
+    links = stored(map_groups(_with_shingles(seats, docs, join), _TILE, link_tile, _LINKS))
     linked_sets = (
         sets.join(links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(component_roots(links.select("a", "b")), "node", "left")
@@ -285,6 +290,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     Of rows that agree in both id and text, one stays.
     """
     linked = _linked(docs, join, every_link=False)
-    firsts = stored(linked.where(F.col("key") == F.col("root")).select("key").distinct())
-    name = spare_name(docs, "_first")
-    return _one_per_key(join_by_row(docs, firsts, name, "inner"), F.col(name)["key"]).drop(name)
+    verdicts = linked.groupBy("key", (F.col("key") == F.col("root")).alias("stays")).count()
+    concerned = stored(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+    name, (doubtful, unconcerned) = spare_name(docs, "_verdict"), sieve_by_row(docs, concerned)
+    staying = join_by_row(doubtful, concerned, name).where(F.coalesce(F.col(name)["stays"], F.lit(True))).drop(name)
+    return unconcerned.union(_one_per_key(staying, row_key()))
