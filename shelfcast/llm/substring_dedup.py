@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import join_by_row, row_key, spare_name, with_fields
+from shelfcast.llm.columns import join_by_row, row_key, sieve_by_row, spare_name, texts_for, with_fields
 from shelfcast.llm.suffix_automaton import SuffixAutomaton, merged
 from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
 from shelfcast.llm.words import WORD_PATTERN, RollingHashes, Words
@@ -78,10 +78,10 @@ def _joined_runs(runs: Column, min_words: int) -> Column:
     return F.zip_with(openings, closings, word_range)
 
 
-def _excerpts(texts: DataFrame, min_words: int) -> DataFrame:
+def _excerpts(docs: DataFrame, min_words: int) -> DataFrame:
     """The stretches that may be repeated; every window with a shared anchor lies in exactly one of them."""
     anchor_runs = text_udf(partial(_anchor_runs, min_words), "array<struct<anchor: bigint, first: int, last: int>>")
-    runs = stored(texts.select("key", F.inline(anchor_runs("text"))))
+    runs = stored(docs.select(row_key().alias("key"), F.inline(anchor_runs("text"))))
     neighbourhood = F.shiftleft("key.doc", 16).bitwiseXOR(F.floor(F.col("first") / _NEIGHBOURHOOD_WORDS))
     shard = F.when(F.count("*") <= _FEW_OCCURRENCES, F.min(neighbourhood)).otherwise(F.col("anchor"))
     counted = runs.groupBy("anchor").agg(F.count("*").alias("occurrences"), shard.alias("shard"))
@@ -96,7 +96,7 @@ def _excerpts(texts: DataFrame, min_words: int) -> DataFrame:
     n_words = F.col("stop") - F.col("start")
     passage = F.array_join(F.slice("words", F.col("start") + 1, n_words), " ")
     return (
-        texts.join(wanted, "key")
+        texts_for(wanted, docs)
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
         .select("key", "words", F.inline("ranges"))
         .select("key", "start", "shard", n_words.alias("n_words"), passage.alias("passage"))
@@ -206,12 +206,12 @@ def remove_repeated_spans(
     A null or empty text has no words and an empty `kept_text`. Every row is a document, whether or not its id
     is null or used again, so repeated rows remove each other. An empty table gives an empty one.
     """
-    excerpts = stored(_excerpts(docs.select(row_key().alias("key"), "text"), min_words))
+    excerpts = stored(_excerpts(docs, min_words))
     passages = stored(excerpts.groupBy("shard", "passage", "n_words").agg(F.count("*").alias("copies")))
     reference_words = passages.agg(F.sum("n_words")).first()[0] or 0
     if reference_words <= broadcast_words:
         return _cut_by_broadcast(docs, passages, max(math.ceil(reference_words / shard_words), 1), min_words)
     spans = stored(_repeated_spans(excerpts, passages, min_words, shard_words))
-    found = spare_name(docs, "_found")
-    cut = text_udf(_cut_all, _RESULT)("text", F.col(found)["spans"])
-    return with_fields(join_by_row(docs, spans, found), cut).drop(found)
+    found, (doubtful, unconcerned) = spare_name(docs, "_found"), sieve_by_row(docs, spans)
+    with_spans = join_by_row(doubtful, spans, found).union(unconcerned.withColumn(found, F.lit(None)))
+    return with_fields(with_spans, text_udf(_cut_all, _RESULT)("text", F.col(found)["spans"])).drop(found)
