@@ -131,39 +131,55 @@ def _groups(texts: DataFrame, profiles: DataFrame, join: JaccardJoin) -> DataFra
     return by_rare_shingles.union(by_frequent_shingles).groupBy("doc").agg(F.collect_set("group").alias("groups"))
 
 
-def _places(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per set: each group in which it has company, with the number of blocks in its own and the adjacent bands."""
+def _cells(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each band of a group whose sets have company, with the blocks of that band and of the adjacent ones.
+
+    Of a band's `n_blocks`, the first `n_open` hold the sets that aren't `settled`.
+    """
     sets_that_fit = F.ceil(join.block_shingles / F.pow(F.lit(join.band_ratio), F.col("band") + 1))
-    blocks = F.ceil(F.col("count") / F.least(sets_that_fit, F.lit(join.block_sets)))
-    bands = Window.partitionBy("group").orderBy("band")
-    nearby = {name: F.sum(blocks).over(bands.rangeBetween(step, step)) for name, step in _NEARBY_BANDS.items()}
-    counted = members.groupBy("group", "band").count().withColumns(nearby)
-    in_company = stored(counted.where((F.col("count") > 1) | F.coalesce("below", "above").isNotNull()))
-    return (
-        members.join(in_company, ["group", "band"])
-        .groupBy("key", "copies", "band")
-        .agg(F.collect_list(F.struct("group", "count", *_NEARBY_BANDS)).alias("places"))
+    n_open, n_settled = (
+        F.ceil(F.count_if(which) / F.least(sets_that_fit, F.lit(join.block_sets)))
+        for which in (~F.col("settled"), F.col("settled"))
     )
+    blocks = F.struct(n_open.alias("n_open"), (n_open + n_settled).alias("n_blocks"))
+    bands = Window.partitionBy("group").orderBy("band")
+    nearby = {name: F.max("blocks").over(bands.rangeBetween(step, step)) for name, step in _NEARBY_BANDS.items()}
+    counted = members.groupBy("group", "band").agg(F.count("*").alias("count"), blocks.alias("blocks"))
+    has_company = (F.col("count") > 1) | F.coalesce("below", "above").isNotNull()
+    return stored(counted.withColumns(nearby).where(has_company).drop("blocks"))
 
 
-def _tiles(profiles: DataFrame, places: DataFrame, join: JaccardJoin) -> DataFrame:
+def _tiles(members: DataFrame, cells: DataFrame, profiles: DataFrame, pivots_only: bool = False) -> DataFrame:
     """A row for each set in each tile (`group`, `low`, `high`) that its `block` is a side of.
 
-    Each block also meets itself: in its tile with the first block of the next band, or else in one of its own.
+    Every open block meets all blocks nearby; with `pivots_only`, just the first of each band does. It also meets
+    itself: in its tile with the first block of the next band, or else in one of its own.
     """
+    places = (
+        members.join(cells, ["group", "band"])
+        .groupBy("key", "copies", "band")
+        .agg(F.collect_list(F.struct("group", "settled", "count", *_NEARBY_BANDS)).alias("places"))
+    )
+    draw, n_open, n_blocks = F.xxhash64("key"), F.col("level.n_open"), F.col("level.n_blocks")
+    own_number = F.when(F.col("settled"), n_open + F.pmod(draw, n_blocks - n_open)).otherwise(F.pmod(draw, n_open))
 
     def block(step: int, number: Column) -> Column:
         return F.shiftleft(F.col("band") + step, 32) + number
 
-    def blocks(name: str, step: int) -> Column:
-        return F.coalesce(F.sequence(block(step, F.lit(0)), block(step, F.col(name) - 1)), F.array())
+    def n_searching(band: str) -> Column:
+        return F.lit(1) if pivots_only else F.col(band)["n_open"]
+
+    def blocks(band: str, step: int) -> Column:
+        n_met = F.when(own_number < n_searching("level"), F.col(band)["n_blocks"]).otherwise(n_searching(band))
+        met = F.sequence(block(step, F.lit(0)), block(step, n_met - 1))
+        return F.when(F.isnotnull(band) & (n_met > 0), met).otherwise(F.array())
 
     needs_own_tile = F.isnull("above") & (F.col("count") > 1)
     is_within_low = (F.col("high") == F.col("low")) | (F.col("high") == F.shiftleft(F.shiftright("low", 32) + 1, 32))
     return (
         _one_per_key(profiles.select("key", "n_shingles", "signature").join(places, "key"), F.col("key"))
         .select("*", F.col("places.group").alias("groups"), F.inline("places"))
-        .withColumn("block", block(0, F.pmod(F.xxhash64("key"), "level")))
+        .withColumn("block", block(0, own_number))
         .withColumn("other", F.explode(F.concat(*[blocks(name, step) for name, step in _NEARBY_BANDS.items()])))
         .where((F.col("other") != F.col("block")) | needs_own_tile)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -235,37 +251,75 @@ def _link_tile(percent: int, every_link: bool, members: list[dict]) -> Iterator[
         yield {"a": members[one]["key"], "b": members[first_reached[one]]["key"], "n_links": n_links[one]}
 
 
-def _linked(docs: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
-    """Per row: its `key`, `n_shingles`, `n_links` and `root`, the least key in its component."""
-    texts = docs.select(row_key().alias("key"), "text")
-    profiled = texts.select("key", text_udf(partial(_profile, join), _PROFILE)("text").alias("profile"))
-    profiles = stored(profiled.select("key", "profile.*"))
-    has_words = F.col("n_shingles") > 0
-    sets = stored(
-        profiles.where(has_words)
-        .groupBy("digest", "n_shingles")
-        .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
-    )
-    members = stored(
-        sets.join(_groups(texts, profiles, join), F.col("node.doc") == F.col("doc")).select(
+def _links(tiles: DataFrame, docs: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
+    """Edges between sets `a` and `b` that connect what each tile's links do, with the `n_links` of `a` there."""
+    seats = stored(map_groups(tiles, _TILE, partial(_screen_tile, join.percent), _SEATS))
+    link_tile = partial(_link_tile, join.percent, every_link)
+    return stored(map_groups(_with_shingles(seats, docs, join), _TILE, link_tile, _LINKS))
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """The documents' `profiles`, their distinct `sets`, each named by its least key, and the groups' `members`."""
+
+    docs: DataFrame
+    join: JaccardJoin
+    profiles: DataFrame
+    sets: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, join: JaccardJoin) -> _Corpus:
+        texts = docs.select(row_key().alias("key"), "text")
+        profiled = texts.select("key", text_udf(partial(_profile, join), _PROFILE)("text").alias("profile"))
+        profiles = stored(profiled.select("key", "profile.*"))
+        sets = stored(
+            profiles.where(F.col("n_shingles") > 0)
+            .groupBy("digest", "n_shingles")
+            .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
+        )
+        members = sets.join(_groups(texts, profiles, join), F.col("node.doc") == F.col("doc")).select(
             F.col("node").alias("key"),
             "copies",
             F.floor(F.log("n_shingles") / math.log(join.band_ratio)).alias("band"),
             F.explode("groups").alias("group"),
         )
-    )
-    tiles = _tiles(profiles, _places(members, join), join)
-    seats = stored(map_groups(tiles, _TILE, partial(_screen_tile, join.percent), _SEATS))
-    link_tile = partial(_link_tile, join.percent, every_link)
-    links = stored(map_groups(_with_shingles(seats, docs, join), _TILE, link_tile, _LINKS))
-    linked_sets = (
-        sets.join(links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(component_roots(links.select("a", "b")), "node", "left")
-        .withColumns({"root": F.coalesce("root", "node"), "n_links": F.zeroifnull("n_links") + F.col("copies") - 1})
-    )
-    result = ["key", "n_shingles", "n_links", "root"]
-    wordless = profiles.where(~has_words).withColumns({"n_links": F.lit(0), "root": F.col("key")}).select(result)
-    return profiles.where(has_words).join(linked_sets, ["digest", "n_shingles"]).select(result).union(wordless)
+        return cls(docs, join, profiles, sets, stored(members).withColumn("settled", F.lit(False)))
+
+    def all_links(self) -> DataFrame:
+        """The `_links` of all tiles."""
+        tiles = _tiles(self.members, _cells(self.members, self.join), self.profiles)
+        return _links(tiles, self.docs, self.join, every_link=True)
+
+    def roots(self) -> DataFrame:
+        """The components of `all_links`, found without most of the links within large groups of near copies.
+
+        First all sets meet only one block of each band. In a group that has more, that *settles* the sets of its
+        largest component: they needn't meet each other. Only the others go on to meet everybody.
+        """
+        cells = _cells(self.members, self.join)
+        roots = component_roots(self._some_links(self.members, cells, pivots_only=True))
+        crowded = cells.where(F.col("level.n_blocks") > 1)
+        if crowded.isEmpty():
+            return roots
+        crowd = stored(
+            self.members.join(crowded, "group", "left_semi")
+            .join(roots.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("root", F.coalesce("root", "key"))
+        )
+        sizes = crowd.groupBy("group", "root").count()
+        largest = stored(sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+        crowd = crowd.join(largest, "group").withColumn("settled", F.col("root") == F.col("largest"))
+        return component_roots(self._some_links(crowd, _cells(crowd, self.join), pivots_only=False).union(roots))
+
+    def by_row(self, findings: DataFrame) -> DataFrame:
+        """Each row's profile with its set's `copies` and `findings`; without a `root` there, it is its own set's."""
+        by_set = self.sets.join(findings, "node", "left").drop("n_shingles")
+        return self.profiles.join(by_set, "digest", "left").withColumn("root", F.coalesce("root", "node", "key"))
+
+    def _some_links(self, members: DataFrame, cells: DataFrame, pivots_only: bool) -> DataFrame:
+        tiles = _tiles(members, cells, self.profiles, pivots_only)
+        return _links(tiles, self.docs, self.join, every_link=False).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -280,17 +334,25 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     only if that has no other. Other columns are ignored, and an empty table gives an empty one.
     """
     doc_id, component_id = (F.nullif(F.col(key)["doc"], F.lit(NO_ID)) for key in ("key", "root"))
-    linked = _linked(docs, join, every_link=True)
-    return linked.select(doc_id.alias("doc_id"), "n_shingles", component_id.alias("component_id"), "n_links")
+    corpus = _Corpus.of(docs, join)
+    links = corpus.all_links()
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    return corpus.by_row(counts.join(component_roots(links.select("a", "b")), "node", "left")).select(
+        doc_id.alias("doc_id"),
+        "n_shingles",
+        component_id.alias("component_id"),
+        (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The row with the smallest id of each component of `similar_documents`, with all columns unchanged.
 
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text, one stays. No links are counted, so a large group of near copies costs
+    about linear time: only its stragglers are compared with all of it.
     """
-    linked = _linked(docs, join, every_link=False)
-    verdicts = linked.groupBy("key", (F.col("key") == F.col("root")).alias("stays")).count()
+    corpus = _Corpus.of(docs, join)
+    verdicts = corpus.by_row(corpus.roots()).groupBy("key", (F.col("key") == F.col("root")).alias("stays")).count()
     concerned = stored(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
     name, (doubtful, unconcerned) = spare_name(docs, "_verdict"), sieve_by_row(docs, concerned)
     staying = join_by_row(doubtful, concerned, name).where(F.coalesce(F.col(name)["stays"], F.lit(True))).drop(name)

@@ -3,11 +3,13 @@
 import string
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm import jaccard_join
 from shelfcast.llm.components import component_roots
 from shelfcast.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similar_documents
 from shelfcast.llm.shingles import ShingleSets, Signatures
@@ -58,7 +60,7 @@ def test_components_and_link_counts_equal_those_of_all_pairs(documents, join):
     assert_rows(similar_documents(with_clashing_columns(documents(corpus())), join), expected)
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), SMALL_BLOCKS], ids=str)
+@pytest.mark.parametrize("join", [JaccardJoin(), SMALL_BLOCKS, JaccardJoin(block_sets=1)], ids=str)
 def test_the_first_document_of_each_component_stays(documents, join):
     kept = drop_near_duplicates(with_clashing_columns(documents(corpus())), join)
     is_first = [row[4] for row in by_all_pairs(corpus(), join)]
@@ -66,6 +68,14 @@ def test_the_first_document_of_each_component_stays(documents, join):
     assert_clashing_columns_survive(kept)
 
 
+def test_a_crowd_of_near_copies_is_merged_without_comparing_all_of_them(documents):
+    rows = [(number, " ".join([*prose(1, 80), f"own{number}"])) for number in range(600)]
+    with patch.object(jaccard_join, "_links", wraps=jaccard_join._links) as linking:
+        kept = drop_near_duplicates(documents(rows), JaccardJoin(block_sets=8))
+    assert_rows(kept, rows[:1])
+    assert sum(call.args[0].count() for call in linking.call_args_list) < 4 * len(rows)
+
+
 def test_an_empty_table_gives_an_empty_one(documents):
     assert similar_documents(documents([])).collect() == []
 
