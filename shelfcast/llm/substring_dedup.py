@@ -32,6 +32,8 @@ from shelfcast.llm.words import WORD_PATTERN, RollingHashes, Words
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.session import stored
 
+MIN_SPAN_WORDS = 35
+
 # An anchor with at most this many occurrences joins the shard of its first one's neighbourhood, so that a
 # copied stretch travels in one piece. A more frequent anchor has a shard to itself.
 _FEW_OCCURRENCES = 64
@@ -192,7 +194,7 @@ def _cut_all(texts: pa.Array, spans: pa.Array) -> list[tuple]:
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_words: int = 35, shard_words: int = 125_000, broadcast_words: int = 250_000
+    docs: DataFrame, min_words: int = MIN_SPAN_WORDS, shard_words: int = 125_000, broadcast_words: int = 250_000
 ) -> DataFrame:
     """Remove each word within `min_words` consecutive words that also start anywhere else in the corpus.
 

@@ -12,7 +12,8 @@ from tests.llm.corpora import odd_documents, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, source string, lang string"
 STAYING = [(*row, ["web", None][at % 2], ["en", "de", None][at % 3]) for at, row in enumerate(odd_documents())]
-DRAFT, FINAL, WITHDRAWN = (1, "a first try", "web", "en"), (1, "zweiter Versuch", "web", "de"), (2, "gone", "mail", "fr")
+DRAFT, FINAL = (1, "a first try", "web", "en"), (1, "zweiter Versuch", "web", "de")
+WITHDRAWN = (2, "gone", "mail", "fr")
 
 
 @pytest.fixture
