@@ -17,8 +17,8 @@ from xxhash import xxh32_hexdigest
 
 # Larger slices than usual, because every slice is matched against all remembered words.
 ENCODING_SLICE_BYTES = 4 * 1024 * 1024
-# Some 40 bytes each.
-REMEMBERED_WORDS = 1_500_000
+# Enough for some 1.5 million words with their ids.
+MEMORY_BYTES = 60 * 1024 * 1024
 _WORDS_PER_CALL = 4096
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -45,11 +45,11 @@ class Encoder:
     joined. A tokenizer that a probe shows to behave otherwise is given whole texts.
     """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_words = remembered_words
+        self._memory_bytes = memory_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([_PROBE])
@@ -83,9 +83,9 @@ class Encoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct `words` is in the memory, after adding those that weren't."""
-        if len(self._words) > self._remembered_words:
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             # Frequent words are met early, so it is the latest that make room.
-            kept = self._remembered_words * 3 // 4
+            kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
