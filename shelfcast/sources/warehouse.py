@@ -92,7 +92,11 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self.create(table, rows, partition_by)
-        self._insert(table, rows, overwrite=False)
+        if layout := self.partition_columns(table):
+            # Few files per partition, while a large partition is still split over many tasks.
+            rows = rows.hint("rebalance", *layout)
+        columns = self.spark.table(self.full_name(table)).columns
+        rows.select(*columns).write.insertInto(self.full_name(table))
 
     def drop(self, table: str) -> None:
         self._discard_pending(table)
@@ -180,10 +184,3 @@ class Warehouse:
     def _discard_pending(self, table: str) -> None:
         for side_table in (_pending(table), _complete(table)):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(side_table)}")
-
-    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
-        if layout := self.partition_columns(table):
-            # Few files per partition, while a large partition is still split over many tasks.
-            rows = rows.hint("rebalance", *layout)
-        columns = self.spark.table(self.full_name(table)).columns
-        rows.select(*columns).write.insertInto(self.full_name(table), overwrite)
