@@ -44,6 +44,8 @@ def text_udf(
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
             for rows in text_slices(texts, slice_bytes):
                 values = function(texts[rows].fill_null(""), *(other[rows] for other in others))
+                # A worker outlives its task, and would otherwise keep the peak of every operator that it has run.
+                pa.default_memory_pool().release_unused()
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     return F.arrow_udf(in_slices, result_type)
