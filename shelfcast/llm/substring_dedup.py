@@ -83,7 +83,8 @@ def _joined_runs(runs: Column, min_words: int) -> Column:
 def _excerpts(docs: DataFrame, min_words: int) -> DataFrame:
     """The stretches that may be repeated; every window with a shared anchor lies in exactly one of them."""
     anchor_runs = text_udf(partial(_anchor_runs, min_words), "array<struct<anchor: bigint, first: int, last: int>>")
-    runs = stored(docs.select(row_key().alias("key"), F.inline(anchor_runs("text"))))
+    # The key comes first; beside the generator, it would hash the whole text again for every run.
+    runs = stored(docs.select(row_key().alias("key"), "text").select("key", F.inline(anchor_runs("text"))))
     neighbourhood = F.shiftleft("key.doc", 16).bitwiseXOR(F.floor(F.col("first") / _NEIGHBOURHOOD_WORDS))
     shard = F.when(F.count("*") <= _FEW_OCCURRENCES, F.min(neighbourhood)).otherwise(F.col("anchor"))
     counted = runs.groupBy("anchor").agg(F.count("*").alias("occurrences"), shard.alias("shard"))
