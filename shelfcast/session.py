@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 
@@ -26,6 +27,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY_ARCHIVE = "shelfcast-library.zip"
 _shipping = threading.Lock()
+_intermediate_tables: ContextVar[list[str]] = ContextVar("intermediate_tables")
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -127,9 +129,29 @@ def stored(rows: DataFrame) -> DataFrame:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
+    _intermediate_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_result(steps: Callable[[], DataFrame]) -> DataFrame:
+    """`stored(steps())`, after which the tables that this thread has stored during `steps` are removed.
+
+    A long job thus needs room for its largest step rather than for all of them. Only the result may be used later.
+    """
+    folders: list[str] = []
+    outer = _intermediate_tables.set(folders)
+    try:
+        rows = steps()
+    finally:
+        _intermediate_tables.reset(outer)
+    result = stored(rows)
+    for folder in folders:
+        file_system, path = _locate(rows.sparkSession, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+    return result
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from shelfcast.session import (
     SHARED_FOLDER_SETTING,
     apply_defaults,
+    matching_paths,
     materialize,
     run_concurrently,
     shared_folder,
     stored,
+    stored_result,
     use_all_cores,
 )
 
@@ -46,6 +48,24 @@ def test_materialized_rows_are_not_computed_again(spark, keep):
     assert rows.collect() == rows.collect()
 
 
+def test_a_stored_result_outlives_its_steps_and_spares_other_tables(spark):
+    earlier, files = stored(spark.range(3)), []
+
+    def doubled(rows):
+        step = stored(rows.select((F.col("id") * 2).alias("id")))
+        files.extend(step.inputFiles())
+        return step
+
+    def twice_doubled():
+        once = stored_result(lambda: doubled(earlier))
+        files.extend(once.inputFiles())
+        return doubled(once)
+
+    assert sorted(row.id for row in stored_result(twice_doubled).collect()) == [0, 4, 8]
+    assert files and not any(matching_paths(spark, file) for file in files)
+    assert len(earlier.collect()) == 3
+
+
 def test_only_rows_in_too_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     plenty = spark.range(100, numPartitions=cores + 1)
