@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.session import run_concurrently, use_all_cores
-from shelfcast.sources.deliveries import DELIVERY_SCHEMA
+from shelfcast.sources.deliveries import DELIVERY_SCHEMA, LINES_BEFORE
 from shelfcast.sources.feeds import Feed, Feeds
 from shelfcast.sources.run_tables import HISTORY_TABLE, IMPORTANCE_SCHEMA, IMPORTANCE_TABLE, RUN_SCHEMA
 
@@ -49,8 +49,10 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivered file, with its unparsed text."""
-    return use_all_cores(_read(spark, data_dir, DELIVERY_TABLE, DELIVERY_SCHEMA))
+    """One row per delivered file, or per part of a large one, with its unparsed text."""
+    has_parts = LINES_BEFORE in spark.read.parquet(f"{data_dir}/{DELIVERY_TABLE}.parquet").columns
+    schema = f"{DELIVERY_SCHEMA}, {LINES_BEFORE} bigint" if has_parts else DELIVERY_SCHEMA
+    return use_all_cores(_read(spark, data_dir, DELIVERY_TABLE, schema))
 
 
 def read_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,32 @@
 
 A deliveries DataFrame has one row per file: `file_id`, `feed`, `file_name`, `received_at` and the
 whole text as `content`. Unlike Spark's file reader, this keeps each line's number and its file's
-header at hand, so one bad file can be set aside instead of failing the load. Nothing here shuffles.
-Bulk exports of any size go through `csv_files` instead.
+header at hand, so one bad file can be set aside instead of failing the load.
+
+A file that is too large for one row comes as several *parts*, which a further column `lines_before`
+places in it. Each part after the first begins with one extra line, which repeats the header.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import csv_field_count, csv_fields, parse_field
-from shelfcast.session import empty_files, small_frame
+from shelfcast.session import empty_files, small_frame, stored
 from shelfcast.sources.csv_files import arrival_options
 from shelfcast.sources.feeds import ALL_FEEDS, Feed
 
 DELIVERY_SCHEMA = "file_id bigint, feed string, file_name string, received_at timestamp, content string"
+LINES_BEFORE = "lines_before"
 HEADER_OK = "ok"
+WHOLE_FILE_BYTES = 4 * 2**20
+PART_LINES = 20_000
 
+_OF_FILE = ["file_id", "feed", "file_name", "received_at"]
 _NUMBERED_NAME = r"^(.*)_(-?\d+)(?:\.at(-?\d{1,18}))?\.csv$"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE_END = r"\r?\n"
@@ -28,36 +35,86 @@ _FIRST_FILLED_LINE = rf"\A{_BYTE_ORDER_MARK}?(?: *{_LINE_END})*+{_BYTE_ORDER_MAR
 _QUOTED_NAME = r'(?<![^,])"([^,]*)"(?![^,])'
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files in `folder` as deliveries, whatever their names and sizes.
+def read_landing_folder(
+    spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES, part_lines: int = PART_LINES
+) -> DataFrame:
+    """All files in `folder` as deliveries; one of more than `whole_bytes` comes in parts of up to `part_lines`.
 
     A file named `<feed>_<number>.csv` has that number, which no other file may have, as its id; any other is
     identified by a hash of its path, and belongs to the feed with whose name its own begins, if any. A feed may
     also go by the name of its bulk file, such as `train`. A file was received when it was last modified, unless
     its name says when, in microseconds since 1970: `<feed>_<number>.at<time>.csv`.
     """
-    return _as_deliveries(spark.read.text(folder, wholetext=True)).union(empty_deliveries(spark, folder))
+    texts = _landed_texts(lambda **options: spark.read.text(folder, **options), whole_bytes)
+    return as_deliveries(texts, part_lines).unionByName(empty_deliveries(spark, folder))
 
 
 def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes in `folder`, which Spark's readers skip."""
     listed = small_frame(spark, empty_files(spark, folder), "path string, name string, modified bigint")
-    return _identified(listed.withColumns({"modified": F.timestamp_millis("modified"), "content": F.lit("")}))
+    files = listed.withColumns({"modified": F.timestamp_millis("modified"), "content": F.lit("")})
+    return _identified(files).withColumn(LINES_BEFORE, F.lit(0).cast("bigint"))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_landing_folder` as a stream that yields each file once, however old its time stamp.
+    """A stream with the text of each file once, however old its time stamp; pass its batches to `as_deliveries`.
 
     A file of zero bytes starts a batch but has no row in it; see `empty_deliveries`.
     """
-    return _as_deliveries(spark.readStream.options(**arrival_options(files_per_batch)).text(folder, wholetext=True))
+    arrival = arrival_options(files_per_batch)
+    return _landed_texts(lambda **options: spark.readStream.options(**arrival).text(folder, **options))
 
 
-def _as_deliveries(texts: DataFrame) -> DataFrame:
+def _landed_texts(read_text: Callable[..., DataFrame], whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """A row for each small file, and one for each line of a large file, with the start of its `split`."""
     # Spark escapes names as in a URL's path, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    files = texts.select("_metadata.file_path", name, "_metadata.file_modification_time", "value")
-    return _identified(files.toDF("path", "name", "modified", "content"))
+    fields = "_metadata.file_path", name, "_metadata.file_modification_time", "value"
+    # Spark applies this to the listing, so neither reader opens the other's files.
+    is_small = F.col("_metadata.file_size") <= whole_bytes
+    small = read_text(wholetext=True).where(is_small).select(*fields, F.lit(None).cast("bigint"))
+    large = read_text(lineSep="\n").where(~is_small).select(*fields, "_metadata.file_block_start")
+    return _identified(small.union(large).toDF("path", "name", "modified", "content", "split"))
+
+
+def as_deliveries(texts: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+    """The files in a batch of `stream_landing_folder`; only the lines of large ones are shuffled."""
+    whole = texts.where(F.isnull("split")).drop("split").withColumn(LINES_BEFORE, F.lit(0).cast("bigint"))
+    lines = texts.where(F.isnotnull("split"))
+    return whole if lines.isEmpty() else whole.unionByName(_in_parts(lines, part_lines))
+
+
+def _in_parts(lines: DataFrame, part_lines: int) -> DataFrame:
+    """Join lines, which are still in the order of their splits, into parts. A file's window has one row per part."""
+    part = [*_OF_FILE, "split", "run"]
+    filled = F.filter("lines", lambda line: _is_filled(F.regexp_replace(line, r"\r\z", "")))
+    parts = stored(
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("run", F.col("place") - F.col("place") % part_lines)
+        .groupBy(*part)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "content")))["content"].alias("lines"))
+        .select(*part, F.size("lines"), F.get(filled, 0), F.array_join("lines", "\n"))
+        .toDF(*part, "n_lines", "opening", "text")
+    )
+    in_file = Window.partitionBy("file_id", "file_name").orderBy("split", "run")
+    up_to = partial(in_file.rowsBetween, Window.unboundedPreceding)
+    header = F.first("opening", ignorenulls=True)
+    placed = parts.select(
+        *part,
+        F.zeroifnull(F.sum("n_lines").over(up_to(-1))).alias(LINES_BEFORE),
+        header.over(up_to(-1)).alias("earlier_header"),
+        header.over(up_to(Window.unboundedFollowing)).alias("header"),
+    ).fillna("", ["earlier_header", "header"])
+    content = (
+        F.when(F.isnull("opening"), F.col("header"))
+        .when(F.col(LINES_BEFORE) == 0, F.col("text"))
+        .otherwise(F.concat_ws("\n", "earlier_header", "text"))
+    )
+    return parts.join(placed, part).select(*_OF_FILE, F.concat(content, F.lit("\n")).alias("content"), LINES_BEFORE)
+
+
+def _lines_before(deliveries: DataFrame) -> Column:
+    return F.col(LINES_BEFORE) if LINES_BEFORE in deliveries.columns else F.lit(0)
 
 
 def _identified(files: DataFrame) -> DataFrame:
@@ -73,7 +130,7 @@ def _identified(files: DataFrame) -> DataFrame:
         F.coalesce(*[F.when(is_of(feed), feed.name) for feed in ALL_FEEDS], stem).alias("feed"),
         name.alias("file_name"),
         F.coalesce(F.timestamp_micros(time.try_cast("bigint")), "modified").alias("received_at"),
-        "content",
+        *files.drop("path", "name", "modified").columns,
     )
 
 
@@ -114,7 +171,7 @@ def check_headers(deliveries: DataFrame, *carried: str) -> DataFrame:
     `status` is 'ok', 'reordered', 'mismatch', 'empty' or 'unknown_feed'. Case and quotes don't count.
     The `carried` columns of the deliveries follow.
     """
-    return _with_headers(deliveries).select(
+    checked = _with_headers(deliveries).select(
         "file_id",
         "feed",
         "status",
@@ -122,31 +179,40 @@ def check_headers(deliveries: DataFrame, *carried: str) -> DataFrame:
         F.greatest(F.size(F.filter(_lines(), _is_filled)) - 1, F.lit(0)).cast("bigint").alias("data_lines"),
         *carried,
     )
+    if LINES_BEFORE not in deliveries.columns:
+        return checked
+    by_file = checked.groupBy(*checked.drop("data_lines").columns)
+    return by_file.agg(F.sum("data_lines").alias("data_lines")).select(checked.columns)
+
+
+def _faulty(checked: DataFrame) -> DataFrame:
+    """One row per file whose `status` isn't good; of a file in parts, that is the first."""
+    return checked.where((F.col("status") != HEADER_OK) & (_lines_before(checked) == 0)).drop("header", LINES_BEFORE)
 
 
 def refused_files(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The feed's files that a load with header checking refuses, whole, with their `status`."""
-    checked = _with_headers(deliveries.where(F.col("feed") == feed.name))
-    return checked.where(F.col("status") != HEADER_OK).select(*deliveries.columns, "status")
+    return _faulty(_with_headers(deliveries.where(F.col("feed") == feed.name)))
 
 
 def unloaded_files(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """`refused_files`, and all files of other feeds with the `status` 'other_feed' or 'unknown_feed'."""
     is_other = (F.col("feed") != feed.name) & (F.col("status") != "unknown_feed")
     checked = _with_headers(deliveries).withColumn("status", F.when(is_other, "other_feed").otherwise(F.col("status")))
-    return checked.where(F.col("status") != HEADER_OK).select(*deliveries.columns, "status")
+    return _faulty(checked)
 
 
 def data_lines(deliveries: DataFrame) -> DataFrame:
     """One row per filled line after the header, with its `line_no` from 1 and its file's `status`."""
     of_file = ["file_id", "feed", "received_at", "status"]
+    first_line_no = F.greatest(_lines_before(deliveries), F.lit(1)).cast("bigint").alias("first_line_no")
     return (
         _with_headers(deliveries)
         .withColumn("lines", _lines())
         .withColumn("header_no", F.array_position(F.transform("lines", _is_filled), True))
-        .select(*of_file, "header_no", F.posexplode_outer("lines").alias("lines_before", "line"))
-        .where((F.col("lines_before") >= F.col("header_no")) & _is_filled(F.col("line")))
-        .select(*of_file, (F.col("lines_before") + 1).cast("bigint").alias("line_no"), "line")
+        .select(*of_file, "header_no", first_line_no, F.posexplode_outer("lines").alias("position", "line"))
+        .where((F.col("position") >= F.col("header_no")) & _is_filled(F.col("line")))
+        .select(*of_file, (F.col("first_line_no") + F.col("position")).alias("line_no"), "line")
     )
 
 

@@ -4,9 +4,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from shelfcast.plans.quarantine import QUARANTINE_TABLE, accepted_table, load_validated
-from shelfcast.sources.archive import read_deliveries, read_raw_feed
+from shelfcast.sources.archive import DELIVERY_TABLE, read_deliveries, read_raw_feed, write_tables
 from shelfcast.sources.csv_files import read_csv, write_csv
-from shelfcast.sources.deliveries import check_headers, read_landing_folder, refused_files, scan_deliveries
+from shelfcast.sources.deliveries import check_headers, data_lines, read_landing_folder, refused_files, scan_deliveries
 from shelfcast.sources.feeds import ALL_FEEDS, SALES, STORES, TRANSACTIONS
 from shelfcast.sources.table_store import row_count
 from tests.comparison import assert_rows
@@ -40,6 +40,28 @@ def test_deliveries_are_parsed_like_files_by_the_bulk_reader(spark, tmp_path):
     assert_rows(delivered.select(SALES.columns), read_csv(spark, SALES, str(tmp_path), check_header=False))
 
 
+@pytest.mark.parametrize(("split_bytes", "part_lines"), [("1m", 1), ("200", 3)])
+def test_a_file_in_parts_reads_like_the_whole_file(spark, tmp_path, configure, split_bytes, part_lines):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    contents = {name: content for _, _, name, _, content in awkward_tables()["csv_files"]}
+    sales = [f"{number},2024-01-01,1,TEA,1.0,0" if number % 7 else "" for number in range(60)]
+    contents["daily_sales_90.csv"] = "\r\n".join(["", " ", "", "", SALES_HEADER, *sales])
+    for name, content in contents.items():
+        (landing / name).write_bytes(content.encode())
+    whole = read_landing_folder(spark, str(landing))
+    views = data_lines, check_headers, lambda files: refused_files(files, SALES).drop("content")
+    expected = [view(whole).collect() for view in views]
+
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"})
+    parts = read_landing_folder(spark, str(landing), whole_bytes=0, part_lines=part_lines)
+    write_tables(spark, str(tmp_path), {DELIVERY_TABLE: parts})
+    archived = read_deliveries(spark, str(tmp_path))
+    assert archived.where("file_id = 90").count() > 20
+    for view, rows in zip(views, expected, strict=True):
+        assert_rows(view(archived), rows)
+
+
 def test_a_landed_file_is_identified_by_its_name(spark, tmp_path):
     for name in ("daily_sales_12.csv", "stores.csv", "notes.txt"):
         (tmp_path / name).write_text(SALES_HEADER)

@@ -16,7 +16,7 @@ from shelfcast.models.learners import Forest
 from shelfcast.plans.run_log import RunLog
 from shelfcast.plans.training import retrain_monthly, serving_run
 from shelfcast.sources.archive import read_deliveries, read_feeds
-from shelfcast.sources.deliveries import scan_deliveries
+from shelfcast.sources.deliveries import WHOLE_FILE_BYTES, scan_deliveries
 from shelfcast.sources.feeds import ALL_FEEDS, SALES, TRANSACTIONS
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import jobs
@@ -111,6 +111,21 @@ def test_files_of_any_name_and_size_leave_one_trace(warehouse, tmp_path):
     assert_rows(warehouse.read(SET_ASIDE_TABLE).select("file_name", "status"), expected)
 
 
+def test_large_files_are_loaded_or_set_aside_like_small_ones(warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    landing, n_rows = tmp_path / "landing", WHOLE_FILE_BYTES // 100
+    rows = [(number, "2024-01-01", 1, "TEA" * 30, 1.0, 0) for number in range(n_rows)]
+    write_csv_file(landing / "daily_sales_1.csv", SALES.columns, rows)
+    write_csv_file(landing / "daily_sales_2.csv", SALES.columns[::-1], rows)
+    write_csv_file(landing / "daily_sales_3.csv", SALES.columns, rows[:2])
+    for _ in range(2):
+        start_ingest(warehouse, str(landing)).awaitTermination()
+    loaded = landed_sales(warehouse).groupBy("file_id").agg(F.count("*"), F.count_distinct("id"))
+    assert_rows(loaded, [(1, n_rows, n_rows), (3, 2, 2)])
+    set_aside = warehouse.read(SET_ASIDE_TABLE).select("file_id", "status", F.length("content") < WHOLE_FILE_BYTES)
+    assert_rows(set_aside, [(2, "reordered", True)])
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [(jobs.live_totals, TOTALS_TABLE), (jobs.live_series, SERIES_FEATURES_TABLE)]
 )
