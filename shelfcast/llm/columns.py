@@ -12,15 +12,18 @@ _BITMAP_WORDS = 2**19
 
 
 def row_key() -> Column:
-    """Identifies a document by its id and text; it is never null, and repeated rows share it."""
+    """Identifies a document by its id and text; it is never null, and repeated rows share it.
+
+    The text's `version` has 64 bits, since it alone tells apart the rows whose id is null or used again.
+    """
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
-    return F.struct(doc.alias("doc"), F.hash("text").alias("version"))
+    return F.struct(doc.alias("doc"), F.xxhash64("text").alias("version"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A variant of `name` that no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    while name.lower() in taken:
         name += "_"
     return name
 
@@ -56,6 +59,12 @@ def join_by_row(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.join(findings.select(F.struct("*").alias(name)), row_key() == F.col(name)["key"], "left")
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """`join_by_row` that shuffles only the documents which pass `sieve_by_row`."""
+    doubtful, unconcerned = sieve_by_row(docs, findings)
+    return join_by_row(doubtful, findings, name).union(unconcerned.withColumn(name, F.lit(None)))
+
+
 def texts_for(findings: DataFrame, docs: DataFrame) -> DataFrame:
     """`findings` with the `text` of each document whose `row_key` is their `key`."""
     return sieve_by_row(docs, findings)[0].select(row_key().alias("key"), "text").join(findings, "key")

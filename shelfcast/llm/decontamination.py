@@ -7,17 +7,17 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.cgk import FOREIGN, WindowIndex, least_edits, window_length
-from shelfcast.llm.columns import spare_name
+from shelfcast.llm.columns import row_key, spare_name, with_findings
 from shelfcast.llm.tasks import text_udf
 from shelfcast.llm.words import Words
 from shelfcast.session import stored
@@ -35,7 +35,7 @@ class Decontamination:
     edits with a probability of about `recall`. Each LSH key has `samples` coordinates.
 
     The benchmark is broadcast in blocks of about `block_bytes` of text, whose index is some 30 times as large;
-    each block costs one pass over the documents.
+    each block costs one pass over the documents, of which only the matches are stored.
     """
 
     edit_percent: int = 10
@@ -99,27 +99,43 @@ def _search(index: Broadcast, texts: pa.Array) -> list:
     return index.value.matches(texts)
 
 
+def _matches_by_row(docs: DataFrame, matches: Column) -> DataFrame:
+    """The `matches` of each `key` that has some, once however often its row is repeated."""
+    # A generator keeps Spark from searching twice, once for the filter and once for the result.
+    searched = docs.select(row_key().alias("key"), F.explode(F.array(matches)).alias("matches"))
+    return searched.where(F.size("matches") > 0).distinct()
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination(), name: str = "quoted_items"
 ) -> DataFrame:
     """Add the column `name`: each `item_id` of `benchmark` whose `text` the document quotes, with its `edits`.
 
-    Every window of every whole text is searched and every candidate verified, so no match is false. The
-    documents are not shuffled. The list is ordered by item, and is empty for a null or empty text. Repeated
-    documents get the same list, a repeated item is listed once, and an item without text matches nothing. Ids may
-    be null. An empty benchmark gives empty lists, and no documents give no rows.
+    Every window of every whole text is searched and every candidate verified, so no match is false. With one
+    block no document is shuffled; with more, only those that may have matched in an earlier pass are.
+
+    The list is ordered by item, and is empty for a null or empty text. Repeated documents get the same list, a
+    repeated item is listed once, and an item without text matches nothing. Ids may be null. An empty benchmark
+    gives empty lists, and no documents give no rows.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull()).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = math.ceil(n_bytes / settings.block_bytes)
-    found = docs.withColumn(name, F.array().cast(_MATCHES))
-    for number in range(n_blocks):
+
+    def matches_in(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow().sort_by("text")
         index = BenchmarkIndex(block["item_id"].to_pylist(), block["text"].combine_chunks(), settings)
-        search = text_udf(partial(_search, docs.sparkSession.sparkContext.broadcast(index)), _MATCHES)
-        # Storing the last pass keeps a task from holding more than one block.
-        found = (stored(found) if number else found).withColumn(name, F.concat(name, search("text")))
-    return found.withColumn(name, F.sort_array(name))
+        return text_udf(partial(_search, docs.sparkSession.sparkContext.broadcast(index)), _MATCHES)("text")
+
+    none = F.array().cast(_MATCHES)
+    if n_blocks <= 1:
+        return docs.withColumn(name, F.sort_array(matches_in(0) if n_blocks else none))
+    # A pass of its own for each block keeps a task from holding more than one.
+    passes = [stored(_matches_by_row(docs, matches_in(number))) for number in range(1, n_blocks)]
+    gathered = reduce(DataFrame.union, passes).groupBy("key").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    earlier = spare_name(docs, f"_earlier_{name}")
+    matches = F.concat(F.coalesce(F.col(earlier)["matches"], none), matches_in(0))
+    return with_findings(docs, stored(gathered), earlier).withColumn(name, F.sort_array(matches)).drop(earlier)
 
 
 def drop_contaminated(

@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Two similar sets must share a shingle among the first few of each, in any fixed order of all shingles;
-   frequent ones are put last. Sets that share such a shingle form a *group*, named after the first document
-   that has it, so that the many shingles which two near copies share bring them together only once.
+   frequent ones are put last. Sets that share such a shingle form a *group*, named after the least hash of
+   their texts, so that the many shingles which two near copies share bring them together only once.
 3. A group is cut into *bands* of set size, such that only equal or adjacent bands can hold similar sets, and a
    band into *blocks* of bounded size. A *tile* is a pair of such blocks, and is the work of one task.
 4. Tiles first get only bitmap signatures, whose bit counts bound each overlap from above. Sorted arrays, some
@@ -35,7 +35,7 @@ from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
 from shelfcast.llm.words import ranges
 from shelfcast.session import stored
 
-_KEY = "struct<doc: bigint, version: int>"
+_KEY = "struct<doc: bigint, version: bigint>"
 _PROFILE = (
     "n_shingles bigint, digest binary, signature binary, recurring array<struct<shingle: bigint, holders: bigint>>"
 )
@@ -91,7 +91,7 @@ def _frequent_shingles(profiles: DataFrame, join: JaccardJoin) -> pa.Table:
     return (
         profiles.select("key", F.inline("recurring"))
         .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.min("key.doc").alias("group"))
+        .agg(F.sum("holders").alias("holders"), F.min("key.version").alias("group"))
         .orderBy(F.desc("holders"), "shingle")
         .limit(join.frequent_shingles)
         .toArrow()
@@ -115,20 +115,23 @@ def _leading_shingles(join: JaccardJoin, frequent: Broadcast, texts: pa.Array) -
 
 
 def _groups(texts: DataFrame, profiles: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The `groups` of each `doc` that has some. Frequent shingles skip the shuffle, so no key in it is hot."""
+    """The `groups` of each text that has some, by its `version`; its leading shingles bound their number.
+
+    Frequent shingles skip the shuffle and ids play no part, so no key is hot, even if most ids are null or equal.
+    """
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(profiles, join))
     shingled = text_udf(partial(_leading_shingles, join, frequent), "rare array<bigint>, groups array<bigint>")
-    leading = stored(texts.select("key.doc", shingled("text").alias("leading")).select("doc", "leading.*"))
+    leading = stored(texts.select("key.version", shingled("text").alias("leading")).select("version", "leading.*"))
     frequent.destroy()
-    holders = Window.partitionBy("shingle")
+    first, last = (extreme("version").over(Window.partitionBy("shingle")) for extreme in (F.min, F.max))
     by_rare_shingles = (
-        leading.select("doc", F.explode("rare").alias("shingle"))
-        .select("doc", F.min("doc").over(holders).alias("group"), F.count("*").over(holders).alias("holders"))
-        .where(F.col("holders") > 1)
-        .drop("holders")
+        leading.select("version", F.explode("rare").alias("shingle"))
+        .select("version", first.alias("group"), last.alias("last"))
+        .where(F.col("group") != F.col("last"))
+        .drop("last")
     )
-    by_frequent_shingles = leading.select("doc", F.explode(F.array_distinct("groups")).alias("group"))
-    return by_rare_shingles.union(by_frequent_shingles).groupBy("doc").agg(F.collect_set("group").alias("groups"))
+    by_frequent_shingles = leading.select("version", F.explode(F.array_distinct("groups")).alias("group"))
+    return by_rare_shingles.union(by_frequent_shingles).groupBy("version").agg(F.collect_set("group").alias("groups"))
 
 
 def _cells(members: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -278,7 +281,7 @@ class _Corpus:
             .groupBy("digest", "n_shingles")
             .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
         )
-        members = sets.join(_groups(texts, profiles, join), F.col("node.doc") == F.col("doc")).select(
+        members = sets.join(_groups(texts, profiles, join), F.col("node.version") == F.col("version")).select(
             F.col("node").alias("key"),
             "copies",
             F.floor(F.log("n_shingles") / math.log(join.band_ratio)).alias("band"),

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import join_by_row, row_key, sieve_by_row, spare_name, texts_for, with_fields
+from shelfcast.llm.columns import row_key, spare_name, texts_for, with_fields, with_findings
 from shelfcast.llm.suffix_automaton import SuffixAutomaton, merged
 from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
 from shelfcast.llm.words import WORD_PATTERN, RollingHashes, Words
@@ -85,7 +85,7 @@ def _excerpts(docs: DataFrame, min_words: int) -> DataFrame:
     anchor_runs = text_udf(partial(_anchor_runs, min_words), "array<struct<anchor: bigint, first: int, last: int>>")
     # The key comes first; beside the generator, it would hash the whole text again for every run.
     runs = stored(docs.select(row_key().alias("key"), "text").select("key", F.inline(anchor_runs("text"))))
-    neighbourhood = F.shiftleft("key.doc", 16).bitwiseXOR(F.floor(F.col("first") / _NEIGHBOURHOOD_WORDS))
+    neighbourhood = F.col("key.version").bitwiseXOR(F.floor(F.col("first") / _NEIGHBOURHOOD_WORDS))
     shard = F.when(F.count("*") <= _FEW_OCCURRENCES, F.min(neighbourhood)).otherwise(F.col("anchor"))
     counted = runs.groupBy("anchor").agg(F.count("*").alias("occurrences"), shard.alias("shard"))
     # Stored, because adaptive execution can't split a hot key in a join that follows an aggregation directly.
@@ -215,6 +215,6 @@ def remove_repeated_spans(
     if reference_words <= broadcast_words:
         return _cut_by_broadcast(docs, passages, max(math.ceil(reference_words / shard_words), 1), min_words)
     spans = stored(_repeated_spans(excerpts, passages, min_words, shard_words))
-    found, (doubtful, unconcerned) = spare_name(docs, "_found"), sieve_by_row(docs, spans)
-    with_spans = join_by_row(doubtful, spans, found).union(unconcerned.withColumn(found, F.lit(None)))
+    found = spare_name(docs, "_found")
+    with_spans = with_findings(docs, spans, found)
     return with_fields(with_spans, text_udf(_cut_all, _RESULT)("text", F.col(found)["spans"])).drop(found)

@@ -30,6 +30,8 @@ SHARD_SCHEMA = (
     "planes array<binary>"
 )
 _POSITIONS_AT_ONCE = 2**16
+# Rows that share an id are divided among tasks by how their texts begin, which agrees with their order.
+_SPLITTER_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ class TokenStore:
 
         ordered = (
             docs.select(F.col("doc_id").cast("bigint"), "text")
-            .repartitionByRange("doc_id")
+            .repartitionByRange("doc_id", F.substring("text", 1, _SPLITTER_CHARS))
             .sortWithinPartitions("doc_id", "text")
             .withColumn("part", F.spark_partition_id())
         )
