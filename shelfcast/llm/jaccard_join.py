@@ -33,7 +33,7 @@ from shelfcast.llm.components import component_roots
 from shelfcast.llm.shingles import ShingleSets, Signatures, are_similar
 from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
 from shelfcast.llm.words import ranges
-from shelfcast.session import stored
+from shelfcast.session import stored, stored_result
 
 _KEY = "struct<doc: bigint, version: bigint>"
 _PROFILE = (
@@ -256,9 +256,19 @@ def _link_tile(percent: int, every_link: bool, members: list[dict]) -> Iterator[
 
 def _links(tiles: DataFrame, docs: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
     """Edges between sets `a` and `b` that connect what each tile's links do, with the `n_links` of `a` there."""
-    seats = stored(map_groups(tiles, _TILE, partial(_screen_tile, join.percent), _SEATS))
+    seats = map_groups(tiles, _TILE, partial(_screen_tile, join.percent), _SEATS)
     link_tile = partial(_link_tile, join.percent, every_link)
-    return stored(map_groups(_with_shingles(seats, docs, join), _TILE, link_tile, _LINKS))
+    return stored_result(lambda: map_groups(_with_shingles(stored(seats), docs, join), _TILE, link_tile, _LINKS))
+
+
+def _members(sets: DataFrame, groups: DataFrame, join: JaccardJoin) -> DataFrame:
+    """A row for each set in each of its groups, with its size band."""
+    return sets.join(groups, F.col("node.version") == F.col("version")).select(
+        F.col("node").alias("key"),
+        "copies",
+        F.floor(F.log("n_shingles") / math.log(join.band_ratio)).alias("band"),
+        F.explode("groups").alias("group"),
+    )
 
 
 @dataclass(frozen=True)
@@ -281,13 +291,8 @@ class _Corpus:
             .groupBy("digest", "n_shingles")
             .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
         )
-        members = sets.join(_groups(texts, profiles, join), F.col("node.version") == F.col("version")).select(
-            F.col("node").alias("key"),
-            "copies",
-            F.floor(F.log("n_shingles") / math.log(join.band_ratio)).alias("band"),
-            F.explode("groups").alias("group"),
-        )
-        return cls(docs, join, profiles, sets, stored(members).withColumn("settled", F.lit(False)))
+        members = stored_result(lambda: _members(sets, _groups(texts, profiles, join), join))
+        return cls(docs, join, profiles, sets, members.withColumn("settled", F.lit(False)))
 
     def all_links(self) -> DataFrame:
         """The `_links` of all tiles."""
@@ -320,6 +325,11 @@ class _Corpus:
         by_set = self.sets.join(findings, "node", "left").drop("n_shingles")
         return self.profiles.join(by_set, "digest", "left").withColumn("root", F.coalesce("root", "node", "key"))
 
+    def surplus(self) -> DataFrame:
+        """Each `key` of which some row must go, and whether one of its rows `stays`."""
+        verdicts = self.by_row(self.roots()).groupBy("key", (F.col("key") == F.col("root")).alias("stays")).count()
+        return verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count")
+
     def _some_links(self, members: DataFrame, cells: DataFrame, pivots_only: bool) -> DataFrame:
         tiles = _tiles(members, cells, self.profiles, pivots_only)
         return _links(tiles, self.docs, self.join, every_link=False).select("a", "b")
@@ -354,9 +364,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     Of rows that agree in both id and text, one stays. No links are counted, so a large group of near copies costs
     about linear time: only its stragglers are compared with all of it.
     """
-    corpus = _Corpus.of(docs, join)
-    verdicts = corpus.by_row(corpus.roots()).groupBy("key", (F.col("key") == F.col("root")).alias("stays")).count()
-    concerned = stored(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+    concerned = stored_result(lambda: _Corpus.of(docs, join).surplus())
     name, (doubtful, unconcerned) = spare_name(docs, "_verdict"), sieve_by_row(docs, concerned)
     staying = join_by_row(doubtful, concerned, name).where(F.coalesce(F.col(name)["stays"], F.lit(True))).drop(name)
     return unconcerned.union(_one_per_key(staying, row_key()))
