@@ -6,6 +6,8 @@ last return the columns that they were given, whatever those are called, and no
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shelfcast.llm.queries import WORD_TOKENIZER, read_table
 from shelfcast.llm.repetition import drop_low_quality
 from shelfcast.llm.secret_scan import fit_tagger_for, mask_secrets
 from shelfcast.llm.tokenizing import SharedTokenizer
-from shelfcast.session import stored
+from shelfcast.session import stored_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +65,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents, storing each result in the cluster's shared folder."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the corpus's documents.
+
+    Each result is stored in the cluster's shared folder, and removed once the next stage has stored its own.
+    """
+
+    def result_of(number: int) -> DataFrame:
+        docs = stored_result(partial(result_of, number - 1)) if number else read_table(spark, sf_dir)
+        _, stage = STAGES[number]
+        return stage(spark, docs, sf_dir)
+
+    return stored_result(partial(result_of, len(STAGES) - 1))
