@@ -7,8 +7,8 @@
 3. A group is cut into *bands* of set size, such that only equal or adjacent bands can hold similar sets, and a
    band into *blocks* of bounded size. A *tile* is a pair of such blocks, and is the work of one task.
 4. Tiles first get only bitmap signatures, whose bit counts bound each overlap from above. Sorted arrays, some
-   twenty times as large, follow only for the sets that still have a candidate there, and are intersected.
-   Either time a tile returns a row per set, never a row per pair.
+   twenty times as large, follow only for the sets that still have a candidate there which no earlier group
+   offers, and are intersected. A tile always returns a row per set, never a row per pair.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfcast.llm.columns import NO_ID, join_by_row, row_key, sieve_by_row, spare_name, texts_for
+from shelfcast.llm.columns import NO_ID, join_by_row, row_key, sieve_by_row, spare_name
 from shelfcast.llm.components import component_roots
 from shelfcast.llm.shingles import ShingleSets, Signatures, are_similar
 from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
@@ -181,14 +181,13 @@ def _tiles(members: DataFrame, cells: DataFrame, profiles: DataFrame, pivots_onl
     is_within_low = (F.col("high") == F.col("low")) | (F.col("high") == F.shiftleft(F.shiftright("low", 32) + 1, 32))
     return (
         _one_per_key(profiles.select("key", "n_shingles", "signature").join(places, "key"), F.col("key"))
-        .select("*", F.col("places.group").alias("groups"), F.inline("places"))
+        .select("*", F.inline("places"))
         .withColumn("block", block(0, own_number))
         .withColumn("other", F.explode(F.concat(*[blocks(name, step) for name, step in _NEARBY_BANDS.items()])))
         .where((F.col("other") != F.col("block")) | needs_own_tile)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .withColumn("earlier_groups", F.filter("groups", lambda group: group < F.col("group")))
         .withColumn("meets_own_block", is_within_low & (F.col("block") == F.col("low")))
-        .select(*_TILE, "block", "meets_own_block", "key", "copies", "earlier_groups", "n_shingles", "signature")
+        .select(*_TILE, "block", "meets_own_block", "key", "copies", "n_shingles", "signature")
     )
 
 
@@ -198,8 +197,19 @@ def _one_per_key(rows: DataFrame, key: Column) -> DataFrame:
     return numbered.where(F.col(name) == 1).drop(name)
 
 
-def _screen_tile(percent: int, members: list[dict]) -> Iterator[dict]:
+def _seated(members: list[dict], is_candidate: np.ndarray) -> Iterator[dict]:
     """Seat the sets in order. Each that has a candidate is returned, with a bit for each earlier seat that is one."""
+    for seat in np.flatnonzero(is_candidate.any(axis=0) | is_candidate.any(axis=1)).tolist():
+        yield members[seat] | {"seat": seat, "candidates": np.packbits(is_candidate[seat, :seat]).tobytes()}
+
+
+def _candidates(member: dict, seats: np.ndarray) -> np.ndarray:
+    """Where a `_seated` set's candidates are among the ascending `seats` of its tile."""
+    return np.searchsorted(seats, np.flatnonzero(np.unpackbits(np.frombuffer(member["candidates"], np.uint8))))
+
+
+def _screen_tile(percent: int, members: list[dict]) -> Iterator[dict]:
+    """Seat the sets whose signatures leave room for a link."""
     members.sort(key=lambda member: tuple(member["key"].values()))
     signatures = Signatures(*([member[name] for member in members] for name in ("signature", "n_shingles")))
     blocks, meets_own = (np.array([member[name] for member in members]) for name in ("block", "meets_own_block"))
@@ -207,26 +217,42 @@ def _screen_tile(percent: int, members: list[dict]) -> Iterator[dict]:
     for one in np.flatnonzero(is_candidate.any(axis=1)):
         others = np.flatnonzero(is_candidate[one])
         is_candidate[one, others] = signatures.may_be_similar(one, others, percent)
+    return _seated(members, is_candidate)
 
-    def seats_with_candidates() -> list[int]:
-        return np.flatnonzero(is_candidate.any(axis=0) | is_candidate.any(axis=1)).tolist()
-
-    # Two sets that are together in several groups are compared in the first of them only.
-    met_in = defaultdict(list)
-    for seat in seats_with_candidates():
-        for group in members[seat]["earlier_groups"]:
-            met_in[group].append(seat)
-    for seats in {tuple(seats) for seats in met_in.values() if len(seats) > 1}:
-        is_candidate[np.ix_(seats, seats)] = False
-    for seat in seats_with_candidates():
-        yield members[seat] | {"seat": seat, "candidates": np.packbits(is_candidate[seat, :seat]).tobytes()}
+
+def _thin_tile(members: list[dict]) -> Iterator[dict]:
+    """Seat the sets anew, without the candidates with which they share one of their `earlier_groups`."""
+    members.sort(key=itemgetter("seat"))
+    seats, met_in = np.array([member["seat"] for member in members]), defaultdict(list)
+    is_candidate = np.zeros((len(members), len(members)), bool)
+    for one, member in enumerate(members):
+        is_candidate[one, _candidates(member, seats)] = True
+        for group in member["earlier_groups"]:
+            met_in[group].append(one)
+    for together in {tuple(some) for some in met_in.values() if len(some) > 1}:
+        is_candidate[np.ix_(together, together)] = False
+    return _seated(members, is_candidate)
+
+
+def _seats(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The sets to intersect in each tile. Two that are together in several groups meet in the first of them only.
+
+    Similar sets pass the screen wherever they meet, so only the groups in which a set has passed it are listed.
+    """
+    screened = (
+        map_groups(tiles, _TILE, partial(_screen_tile, join.percent), _SEATS)
+        .withColumn("groups", F.collect_set("group").over(Window.partitionBy("key")))
+        .withColumn("earlier_groups", F.filter("groups", lambda group: group < F.col("group")))
+    )
+    return map_groups(screened.drop("groups"), _TILE, _thin_tile, _SEATS)
 
 
 def _with_shingles(seats: DataFrame, docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Add to each seat its set's sorted array, which is made once for all of the set's seats."""
     by_set = seats.groupBy("key").agg(F.collect_list(F.struct(*seats.drop("key").columns)).alias("seats"))
     packed = text_udf(lambda some: ShingleSets.of(some, join.shingle_words).packed(), "binary")
-    wanted = _one_per_key(texts_for(by_set, docs), F.col("key"))
+    texts = sieve_by_row(docs, seats)[0].select(row_key().alias("key"), "text")
+    wanted = _one_per_key(texts, F.col("key")).join(by_set, "key")
     return wanted.withColumn("shingles", packed("text")).select("key", "shingles", F.inline("seats"))
 
 
@@ -240,7 +266,7 @@ def _link_tile(percent: int, every_link: bool, members: list[dict]) -> Iterator[
     seats, copies = (np.array([member[name] for member in members]) for name in ("seat", "copies"))
     n_links, first_reached = np.zeros_like(copies), np.arange(len(members))
     for one, member in enumerate(members):
-        wanted = np.searchsorted(seats, np.flatnonzero(np.unpackbits(np.frombuffer(member["candidates"], np.uint8))))
+        wanted = _candidates(member, seats)
         for some in [wanted] if every_link else np.split(wanted, [_FIRST_TRIES]):
             others = some if every_link else some[first_reached[some] != first_reached[one]]
             if len(others):
@@ -256,8 +282,7 @@ def _link_tile(percent: int, every_link: bool, members: list[dict]) -> Iterator[
 
 def _links(tiles: DataFrame, docs: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
     """Edges between sets `a` and `b` that connect what each tile's links do, with the `n_links` of `a` there."""
-    seats = map_groups(tiles, _TILE, partial(_screen_tile, join.percent), _SEATS)
-    link_tile = partial(_link_tile, join.percent, every_link)
+    seats, link_tile = _seats(tiles, join), partial(_link_tile, join.percent, every_link)
     return stored_result(lambda: map_groups(_with_shingles(stored(seats), docs, join), _TILE, link_tile, _LINKS))
 
 
@@ -306,7 +331,7 @@ class _Corpus:
         largest component: they needn't meet each other. Only the others go on to meet everybody.
         """
         cells = _cells(self.members, self.join)
-        roots = component_roots(self._some_links(self.members, cells, pivots_only=True))
+        roots = component_roots(self._some_links(_tiles(self.members, cells, self.profiles, pivots_only=True)))
         crowded = cells.where(F.col("level.n_blocks") > 1)
         if crowded.isEmpty():
             return roots
@@ -317,8 +342,9 @@ class _Corpus:
         )
         sizes = crowd.groupBy("group", "root").count()
         largest = stored(sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+        profiles = self.profiles.join(crowd, "key", "left_semi")
         crowd = crowd.join(largest, "group").withColumn("settled", F.col("root") == F.col("largest"))
-        return component_roots(self._some_links(crowd, _cells(crowd, self.join), pivots_only=False).union(roots))
+        return component_roots(self._some_links(_tiles(crowd, _cells(crowd, self.join), profiles)).union(roots))
 
     def by_row(self, findings: DataFrame) -> DataFrame:
         """Each row's profile with its set's `copies` and `findings`; without a `root` there, it is its own set's."""
@@ -330,8 +356,7 @@ class _Corpus:
         verdicts = self.by_row(self.roots()).groupBy("key", (F.col("key") == F.col("root")).alias("stays")).count()
         return verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count")
 
-    def _some_links(self, members: DataFrame, cells: DataFrame, pivots_only: bool) -> DataFrame:
-        tiles = _tiles(members, cells, self.profiles, pivots_only)
+    def _some_links(self, tiles: DataFrame) -> DataFrame:
         return _links(tiles, self.docs, self.join, every_link=False).select("a", "b")
 
 

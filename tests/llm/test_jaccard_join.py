@@ -70,10 +70,16 @@ def test_the_first_document_of_each_component_stays(documents, join):
 
 def test_a_crowd_of_near_copies_is_merged_without_comparing_all_of_them(documents):
     rows = [(number, " ".join([*prose(1, 80), f"own{number}"])) for number in range(600)]
-    with patch.object(jaccard_join, "_links", wraps=jaccard_join._links) as linking:
+    links, tile_rows = jaccard_join._links, []
+
+    def counting_links(tiles, *arguments, **options):
+        tile_rows.append(tiles.count())
+        return links(tiles, *arguments, **options)
+
+    with patch.object(jaccard_join, "_links", counting_links):
         kept = drop_near_duplicates(documents(rows), JaccardJoin(block_sets=8))
     assert_rows(kept, rows[:1])
-    assert sum(call.args[0].count() for call in linking.call_args_list) < 4 * len(rows)
+    assert len(rows) <= sum(tile_rows) < 4 * len(rows)
 
 
 def test_an_empty_table_gives_an_empty_one(documents):
