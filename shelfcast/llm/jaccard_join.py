@@ -33,6 +33,7 @@ from shelfcast.llm.components import component_roots
 from shelfcast.llm.shingles import ShingleSets, Signatures, are_similar
 from shelfcast.llm.tasks import list_array, map_groups, struct_array, text_udf
 from shelfcast.llm.words import ranges
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.session import stored, stored_result
 
 _KEY = "struct<doc: bigint, version: bigint>"
@@ -391,5 +392,6 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """
     concerned = stored_result(lambda: _Corpus.of(docs, join).surplus())
     name, (doubtful, unconcerned) = spare_name(docs, "_verdict"), sieve_by_row(docs, concerned)
-    staying = join_by_row(doubtful, concerned, name).where(F.coalesce(F.col(name)["stays"], F.lit(True))).drop(name)
+    judged = join_by_row(doubtful, broadcast_if_small(concerned), name)
+    staying = judged.where(F.coalesce(F.col(name)["stays"], F.lit(True))).drop(name)
     return unconcerned.union(_one_per_key(staying, row_key()))
