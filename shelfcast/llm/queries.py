@@ -44,7 +44,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     docs = read_table(spark, data_dir)
-    return find_secrets(docs, fit_tagger_for(docs)).select(
+    return find_secrets(docs, fit_tagger_for(docs), whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_PATTERNS],
         F.sha2(listed(of_kinds(*BASE_PATTERNS)), 256).alias("base_sha256"),

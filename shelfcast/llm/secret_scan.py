@@ -71,12 +71,13 @@ def fit_tagger_for(docs: DataFrame, sample_docs: int = 2000, n_examples: int = 3
     return fit_tagger(planted_examples(clean, n_examples))
 
 
-def _base_spans(texts: pa.Array) -> list[list[Span]]:
+def _base_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, group, shortest) in BASE_PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans[row] += [(kind, *match.span(group)) for match in matches if len(match[group]) >= shortest]
+            secrets = (match for match in matches if len(match[group]) >= shortest)
+            spans[row] += [(kind, *match.span(0 if whole_matches else group)) for match in secrets]
     return spans
 
 
@@ -93,10 +94,11 @@ def tagged_spans(tagger: ChainModel, texts: Sequence[str]) -> list[list[tuple[in
     return spans
 
 
-def _all_spans(tagger: ChainModel, texts: pa.Array) -> list[list[Span]]:
-    spans = _base_spans(texts)
-    for found, tagged in zip(spans, tagged_spans(tagger, texts.to_pylist()), strict=True):
-        known = {span[1:] for span in found}
+def _all_spans(tagger: ChainModel, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    secrets = _base_spans(texts)
+    spans = _base_spans(texts, whole_matches) if whole_matches else secrets
+    for found, bare, tagged in zip(spans, secrets, tagged_spans(tagger, texts.to_pylist()), strict=True):
+        known = {span[1:] for span in found + bare}
         found += [(TAGGED, *span) for span in tagged if span not in known]
         found.sort(key=lambda span: span[1])
     return spans
@@ -107,16 +109,19 @@ def _masked(text: str, spans: Sequence[Span], mask: str) -> str:
     return mask.join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
 
 
-def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: ChainModel, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each, in code points of the whole text, without a shuffle.
 
     A span is the secret itself, without the name that it is assigned to. Each of the `BASE_PATTERNS` gives its
     leftmost matches that don't overlap, and the tagger adds its other spans as `TAGGED`. They are ordered by start,
     then by kind in that order. A null or empty text has none. Each row is scanned by its text alone, so repeated
     rows get the same spans and other columns may be null. An empty table gives an empty one.
+
+    With `whole_matches`, a base span is all that its pattern matched, so that of an assignment begins at the name.
     """
     result = "array<struct<kind: string, start: int, end: int>>"
-    return docs.withColumn("secrets", text_udf(lambda texts: _all_spans(tagger, texts), result, _SLICE_BYTES)("text"))
+    scan = text_udf(lambda texts: _all_spans(tagger, texts, whole_matches), result, _SLICE_BYTES)
+    return docs.withColumn("secrets", scan("text"))
 
 
 def mask_secrets(docs: DataFrame, tagger: ChainModel, mask: str = MASK) -> DataFrame:

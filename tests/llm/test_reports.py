@@ -32,13 +32,20 @@ def test_a_report_matches_its_statement(spark, small_archive, report):
 def test_secrets_are_counted_and_digested_by_kind(spark, small_archive, texts):
     expected = []
     for number, text in texts:
-        spans = [(kind, *m.span(1)) for kind, rule, n in SECRETS for m in re.finditer(rule, text) if len(m[1]) >= n]
+        spans = [(kind, *m.span()) for kind, rule, n in SECRETS for m in re.finditer(rule, text) if len(m[1]) >= n]
         listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
         counts = [listed.count(kind) for kind, _, _ in SECRETS]
         expected.append((number, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert_rows(queries.secret_spans(spark, small_archive).drop("spans"), expected)
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, documents, tmp_path):
+    # The password is made up for the test.
+    documents([(1, "\u00e9 Password = 'abcdef'")]).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert row[1:5] == (1, 0, 0, hashlib.sha256(b"assign:2:20").hexdigest())
+
+
 def test_stored_tokens_have_the_checksums_of_the_texts(spark, small_archive, texts, byte_tokenizer, plain_ids):
     expected, start = [], 0
     for number, text in texts:
