@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,36 +15,63 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 from xxhash import xxh32_hexdigest
 
+from shelfcast.llm.words import running_total
+
 # Larger slices than usual, because every slice is matched against all remembered words.
 ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 # Enough for some 1.5 million words with their ids.
 MEMORY_BYTES = 60 * 1024 * 1024
 _WORDS_PER_CALL = 4096
+_WORDS_PER_TEXT = 64
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _PROBE = "It's  one\n \ttest , of 12 345 Spaces   and Élan. "
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that precedes a visible character, and the first piece of each text."""
+def _cut_into_words(texts: pa.Array, finely: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that precedes a visible character, and the first piece of each text.
+
+    `finely` also cuts before a full stop, comma or line break after a letter, and around a line break before one.
+    """
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     chars = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
     spaces = np.flatnonzero(chars[:-1] == ord(" "))
     is_cut = np.zeros(len(chars) + 1, bool)
     is_cut[spaces[~_MAY_BEGIN_SPACE[chars[spaces + 1]]]] = is_cut[bounds - bounds[0]] = True
+    if finely:
+        marks = np.flatnonzero((chars[1:] == ord(".")) | (chars[1:] == ord(",")) | (chars[1:] == ord("\n"))) + 1
+        breaks = np.flatnonzero(chars[:-1] == ord("\n"))
+        breaks = breaks[_IS_LETTER[chars[breaks + 1]] & ~is_cut[breaks + 1]]
+        is_cut[marks[_IS_LETTER[chars[marks - 1]]]] = is_cut[breaks] = is_cut[breaks + 1] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer splits unaltered text by the usual byte-level pattern."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    spans_cuts = any(each.lstrip or each.rstrip or each.single_word or {*each.content} & {*" .,\n"} for each in added)
+    if not is_plain or spans_cuts or tokenizer.normalizer is not None:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
 class Encoder:
     """Gives the ids that the tokenizer itself gives, without added special tokens, several times as fast.
 
     Byte-pair tokenizers never merge across the space before a word, so the ids of words can be remembered and
-    joined. A tokenizer that a probe shows to behave otherwise is given whole texts.
+    joined. A tokenizer that a probe shows to behave otherwise is given whole texts. A byte-level one doesn't
+    merge letters with punctuation either, which leaves fewer distinct words, and is given many new words as one text.
     """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
@@ -52,6 +81,7 @@ class Encoder:
         self._memory_bytes = memory_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._token_bytes = _token_bytes(self._tokenizer)
         probe = pa.array([_PROBE])
         self._splits_at_spaces = self._encode_by_words(probe) == self._encode_directly(probe)
 
@@ -74,8 +104,30 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
         return pa.concat_arrays(parts)
 
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words that each begin with a space and a visible character, told apart by their tokens' sizes."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        texts = ["".join(listed[first : first + _WORDS_PER_TEXT]) for first in range(0, len(listed), _WORDS_PER_TEXT)]
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        token_starts = running_total(self._token_bytes[ids])
+        word_starts = running_total(pc.binary_length(words).to_numpy())
+        firsts = np.searchsorted(token_starts, word_starts)
+        if token_starts[-1] != word_starts[-1] or (token_starts[firsts] != word_starts).any():
+            return self._encode_directly(words)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        if self._token_bytes is None:
+            return self._encode_directly(words)
+        can_join = pc.match_substring_regex(words, r"^ [!-~\pL]").to_numpy(zero_copy_only=False)
+        joinable, parts = words.filter(can_join), [self._encode_directly(words.filter(~can_join))]
+        for first in range(0, len(joinable), _WORDS_PER_CALL):
+            parts.append(self._encode_joined(joinable[first : first + _WORDS_PER_CALL]))
+        return pa.concat_arrays(parts).take(can_join.argsort(stable=True).argsort(stable=True))
+
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
-        words, firsts = _cut_into_words(texts)
+        words, firsts = _cut_into_words(texts, finely=self._token_bytes is not None)
         coded = words.dictionary_encode()
         places = self._remember(coded.dictionary)
         ids = self._ids.take(places).take(coded.indices)
@@ -92,7 +144,7 @@ class Encoder:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         unknown = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._encode_directly(unknown)])
+        ids = pa.concat_arrays([self._ids, self._encode_new(unknown)])
         self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
         return places
 
