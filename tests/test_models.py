@@ -39,6 +39,13 @@ def test_models_see_the_same_features_as_the_sparse_matrix_lists(awkward_mart):
     assert_rows(encoding.sparse_matrix(awkward_mart).select("id", "positions", "entries"), expected)
 
 
+def test_rows_are_scored_on_dense_copies_of_their_features(awkward_mart):
+    encoding = Encoding.fit(awkward_mart)
+    sparse = encoding.with_features(model_rows(awkward_mart)).withColumnRenamed("features", "sparse")
+    for row in encoding.with_fast_features(sparse).collect():
+        assert row.features.values.tolist() == row.sparse.toArray().tolist()
+
+
 def test_every_row_is_scored_within_the_range_of_training(model, awkward_mart):
     unseen = awkward_mart.withColumns({"family": F.lit("NEW"), "cluster": F.lit(99)})
     predictions = model.predict(awkward_mart.union(unseen)).groupBy(PREDICTORS).agg(F.collect_set("predicted_sales"))
