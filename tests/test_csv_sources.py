@@ -89,3 +89,11 @@ def test_every_line_is_accepted_or_quarantined_once_however_often_it_is_loaded(s
     stored = sum(row_count(warehouse, table) for table in [QUARANTINE_TABLE, *map(accepted_table, ALL_FEEDS)])
     assert stored == sum(row.data_lines for row in check_headers(deliveries).collect() if row.status != "unknown_feed")
     assert_rows(warehouse.read(accepted_table(STORES)), [(14, 2, 7, "Ash, Upper", "North", "A", 3)])
+
+
+def test_compressed_files_are_short_and_hold_the_same_rows(spark, awkward_archive, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.csv_files._COMPRESSED_FILE_ROWS", 200)
+    raw = read_raw_feed(spark, awkward_archive, SALES)
+    write_csv(raw, str(tmp_path), compressed=True)
+    assert len(list(tmp_path.glob("*.csv.gz"))) >= raw.count() / 200 > 1
+    assert_rows(SALES.normalise(read_csv(spark, SALES, str(tmp_path))), SALES.normalise(raw))
