@@ -3,7 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import NO_HINT, Lookup, join_as_of, join_null_safe, join_salted, star_join
+from shelfcast.operators.joins import (
+    NO_HINT,
+    Lookup,
+    hash_by_partition,
+    join_as_of,
+    join_null_safe,
+    join_salted,
+    star_join,
+)
 from tests.comparison import assert_rows
 from tests.inspection import physical_plan
 from tests.samples import day
@@ -49,3 +57,9 @@ def test_an_as_of_join_never_looks_ahead(frame):
 def test_an_as_of_join_without_quotes_keeps_the_rows(frame):
     joined = join_as_of(frame([[day(0)]], "date date"), frame([], "quoted date, price double"), "date", "quoted")
     assert_rows(joined, [(day(0), None, None)])
+
+
+@pytest.mark.parametrize(("n_rows", "join"), [(10**3, "BroadcastHash"), (10**6, "ShuffledHash"), (10**9, "SortMerge")])
+def test_many_narrow_rows_are_hashed_by_partition_while_those_are_small(spark, n_rows, join):
+    joined = spark.range(10**10).join(hash_by_partition(spark.range(n_rows)), "id", "left")
+    assert f"{join}Join" in physical_plan(joined)
