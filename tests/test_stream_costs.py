@@ -18,3 +18,10 @@ def test_landed_files_are_not_looked_up_by_a_task_each(spark, tmp_path):
     session.conf.set(key, "77")
     stream_landing_folder(session, str(tmp_path))
     assert session.conf.get(key) == "77"
+
+
+def test_rows_are_remembered_without_a_shuffle(warehouse, frame):
+    rows, dates = frame([(1, day(0), 1, 2.0), (2, day(40), 1, 3.0)], SCHEMA), [str(day(0)), str(day(40))]
+    with patch.object(type(rows), "hint", side_effect=AssertionError):
+        sinks.remember(warehouse, "seen", rows, 0, dates)
+    assert_rows(sinks.recall(warehouse, "seen", rows, 1, dates), rows)
