@@ -4,38 +4,54 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.features.receipts import STORE_DAY
 from shelfcast.functions.numbers import finite_sum
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.session import run_together, stored
 from shelfcast.sources.warehouse import Warehouse, distinct_dates
 from shelfcast.streaming.sinks import recall, remember, start_batches
 
 TOTALS_TABLE = "store_day_totals"
 _SALES_SEEN_TABLE = "store_day_totals_seen_sales"
+_REOPENED_BYTES = 4 * 2**20
 
 
-def _totals_of(distinct_sales: DataFrame) -> DataFrame:
+def _totals_of(distinct_sales: DataFrame, *more: Column) -> DataFrame:
     return distinct_sales.groupBy(*STORE_DAY).agg(
         F.count("*").alias("row_count"),
         finite_sum("sales").alias("sales"),
         F.count_if(F.col("onpromotion") > 0).alias("promoted_rows"),
+        *more,
     )
 
 
+def _store_days(rows: DataFrame) -> DataFrame:
+    return rows.select(STORE_DAY).distinct()
+
+
+def _distinct_with_news(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct rows of both, and whether each `is_new`, from one shuffle that also gathers the store-days."""
+    both = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    return both.repartitionByRange(*STORE_DAY, "id").groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
 def _total_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Total the store-days that gain rows afresh from all their rows, so that a replay changes nothing."""
-    news = stored(batch.subtract(recall(warehouse, _SALES_SEEN_TABLE, batch, batch_id, distinct_dates(batch))))
+    earlier = recall(warehouse, _SALES_SEEN_TABLE, batch, batch_id, distinct_dates(batch))
+    # Only late rows meet a store-day that has a total already, so these are usually few.
+    reopened = stored(warehouse.read(TOTALS_TABLE).select(STORE_DAY).join(_store_days(batch), STORE_DAY, "left_semi"))
+    earlier = earlier.join(broadcast_if_small(reopened, _REOPENED_BYTES), STORE_DAY, "left_semi")
+    rows = stored(_distinct_with_news(batch, earlier))
+    news = rows.where("is_new").drop("is_new")
     if dates := distinct_dates(news):
-        store_days = news.select(STORE_DAY).distinct()
-        earlier = recall(warehouse, _SALES_SEEN_TABLE, batch, batch_id, dates)
-        totals = _totals_of(news.unionByName(earlier.join(store_days, STORE_DAY, "left_semi")))
+        totals = stored(_totals_of(rows, F.bool_or("is_new").alias("gains")).where("gains").drop("gains"))
         run_together(
             batch.sparkSession,
-            lambda: warehouse.replace_matching(TOTALS_TABLE, store_days, totals, dates),
+            lambda: warehouse.replace_matching(TOTALS_TABLE, totals.select(STORE_DAY), totals, dates),
             lambda: remember(warehouse, _SALES_SEEN_TABLE, news, batch_id, dates),
         )
 

@@ -20,6 +20,13 @@ def test_landed_files_are_not_looked_up_by_a_task_each(spark, tmp_path):
     assert session.conf.get(key) == "77"
 
 
+def test_resent_rows_are_found_in_one_shuffle(spark, frame):
+    old, new = (1, day(0), 1, None), (None, day(0), 1, 2.0)
+    rows = totals._distinct_with_news(frame([old, new, new], SCHEMA), frame([old], SCHEMA))
+    assert physical_plan(rows).count("Exchange") == 1
+    assert_rows(rows, [(*old, False), (*new, True)])
+
+
 def test_rows_are_remembered_without_a_shuffle(warehouse, frame):
     rows, dates = frame([(1, day(0), 1, 2.0), (2, day(40), 1, 3.0)], SCHEMA), [str(day(0)), str(day(40))]
     with patch.object(type(rows), "hint", side_effect=AssertionError):
