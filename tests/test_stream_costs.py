@@ -32,3 +32,14 @@ def test_rows_are_remembered_without_a_shuffle(warehouse, frame):
     with patch.object(type(rows), "hint", side_effect=AssertionError):
         sinks.remember(warehouse, "seen", rows, 0, dates)
     assert_rows(sinks.recall(warehouse, "seen", rows, 1, dates), rows)
+
+
+def test_a_batch_of_landed_files_is_bounded_by_their_bytes(spark, tmp_path):
+    landing, sizes = tmp_path / "landing", []
+    landing.mkdir()
+    for number in range(6):
+        (landing / f"daily_sales_{number}.csv").write_text("x" * 10)
+    writer = stream_landing_folder(spark, str(landing), bytes_per_batch=45).writeStream.trigger(availableNow=True)
+    counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    counting.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sizes == [4, 2]
