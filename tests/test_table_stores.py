@@ -1,6 +1,7 @@
 """Tables as Parquet and in a SQL database."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -162,3 +163,17 @@ def test_an_interrupted_change_is_undone_or_finished_whole(warehouse, frame, ste
         replace_first_store(warehouse, frame)
     warehouse.recover("things")
     assert_rows(warehouse.read("things"), survivors)
+
+
+@pytest.mark.parametrize(("large_file_rows", "is_shuffled"), [(1, False), (100, True)])
+def test_kept_rows_are_shuffled_only_to_compact_small_files(warehouse, frame, large_file_rows, is_shuffled):
+    warehouse.replace("things", frame(ROWS, SCHEMA), ["date"])
+    dates, added = [str(day(0)), None], [(7, "new", day(0))]
+    kept = warehouse.read_partitions("things", dates).dropna()
+    with (
+        patch("shelfcast.sources.warehouse._LARGE_FILE_ROWS", large_file_rows),
+        patch.object(warehouse, "append", wraps=warehouse.append) as appending,
+    ):
+        warehouse.replace_partitions("things", frame(added, SCHEMA), dates, kept)
+    assert appending.call_args.kwargs == {"gathered": not is_shuffled}
+    assert_rows(warehouse.read("things"), ROWS[:3] + added)
