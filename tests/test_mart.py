@@ -4,8 +4,9 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.features.mart import MART_COLUMNS, build_mart, mart_of_archive
+from shelfcast.features.mart import MART_COLUMNS, PARTIAL_KEYS_SETTING, build_mart, build_mart_by_date, mart_of_archive
 from shelfcast.models import queries as models
 from shelfcast.sources.archive import read_feeds
 from shelfcast.sources.feeds import Feeds
@@ -129,3 +130,13 @@ def test_a_store_day_with_a_third_of_the_rows_is_split_over_tasks(spark, small_a
     mart = build_mart(read_feeds(spark, small_archive)._replace(sales=sales))
     mart.toArrow()
     assert "skew=true" in physical_plan(mart)
+
+
+def test_one_shuffle_serves_both_the_receipts_and_a_layout_by_date(spark, awkward_archive, awkward_mart, configure):
+    configure(dict([PARTIAL_KEYS_SETTING, ("spark.sql.autoBroadcastJoinThreshold", "-1")]))
+    feeds = read_feeds(spark, awkward_archive)
+    mart = build_mart_by_date(feeds)
+    places = {(row.date, row.task) for row in mart.withColumn("task", F.spark_partition_id()).collect()}
+    assert len(places) == len(dict(places))
+    assert_rows(mart, awkward_mart)
+    assert_rows(build_mart_by_date(feeds, rows_per_task=15), awkward_mart)
