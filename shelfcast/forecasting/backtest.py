@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.features.series import SERIES, daily_totals, series_rows
 from shelfcast.models.metrics import root_mean_square
+from shelfcast.session import small_splits, stored
 
 
 def backtest_weekday_mean(sales: DataFrame, folds: int = 4, horizon: int = 14, lookback: int = 28) -> DataFrame:
@@ -25,7 +26,7 @@ def backtest_weekday_mean(sales: DataFrame, folds: int = 4, horizon: int = 14, l
     )
     same_weekday = Window.partitionBy(*SERIES, "fold", F.dayofweek("date"))
     forecast = F.avg(F.when(days_ahead <= 0, F.col("sales"))).over(same_weekday)
-    return (
+    errors = (
         in_folds.withColumn("error", F.col("sales") - forecast)
         .where((days_ahead > 0) & F.isnotnull("error"))
         .groupBy("fold", "family", "origin")
@@ -35,3 +36,5 @@ def backtest_weekday_mean(sales: DataFrame, folds: int = 4, horizon: int = 14, l
             root_mean_square(F.col("error")).alias("rmse"),
         )
     )
+    with small_splits(sales.sparkSession):
+        return stored(errors)

@@ -39,3 +39,8 @@ def split_sizes(spark, sales, monkeypatch):
 def test_values_are_counted_for_quantiles_in_small_splits(sales, split_sizes):
     exact_quantiles(sales, ["family"], "sales", {"median": 0.5})
     assert split_sizes == [str(16 * 2**20)]
+
+
+def test_a_backtest_totals_days_in_small_splits(sales, split_sizes):
+    assert backtest_weekday_mean(sales).count() == 4
+    assert split_sizes == [str(16 * 2**20)]
