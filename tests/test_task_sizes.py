@@ -44,3 +44,8 @@ def test_values_are_counted_for_quantiles_in_small_splits(sales, split_sizes):
 def test_a_backtest_totals_days_in_small_splits(sales, split_sizes):
     assert backtest_weekday_mean(sales).count() == 4
     assert split_sizes == [str(16 * 2**20)]
+
+
+def test_copies_are_counted_for_a_split_in_small_splits(sales, split_sizes):
+    split_rows(sales, 0.2, seed=1)
+    assert split_sizes == [str(16 * 2**20)]
