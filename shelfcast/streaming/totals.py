@@ -42,6 +42,7 @@ def _distinct_with_news(batch: DataFrame, earlier: DataFrame) -> DataFrame:
 def _total_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Total the store-days that gain rows afresh from all their rows, so that a replay changes nothing."""
     earlier = recall(warehouse, _SALES_SEEN_TABLE, batch, batch_id, distinct_dates(batch))
+    warehouse.recover(TOTALS_TABLE)
     # Only late rows meet a store-day that has a total already, so these are usually few.
     reopened = stored(warehouse.read(TOTALS_TABLE).select(STORE_DAY).join(_store_days(batch), STORE_DAY, "left_semi"))
     earlier = earlier.join(broadcast_if_small(reopened, _REOPENED_BYTES), STORE_DAY, "left_semi")
