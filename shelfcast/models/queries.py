@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features.mart import mart_of_archive, sample_mart
+from shelfcast.functions.numbers import has_log
 from shelfcast.models import validation, yardstick
 from shelfcast.models.baseline import DAILY_BASELINE
-from shelfcast.models.encoding import CATEGORICAL_PREDICTORS, Encoding, extract, model_rows, usable_rows
+from shelfcast.models.encoding import CATEGORICAL_PREDICTORS, Encoding, extract, model_rows, unnamed_rows
 from shelfcast.models.fitting import fit_model
 from shelfcast.models.learners import FULL_DATA_FOREST
 from shelfcast.models.permutation import PERMUTATION_SCHEMA, rank_predictors
@@ -91,6 +92,6 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units that promotions added per family and month, according to a forest of the whole mart."""
-    rows = stored(model_rows(mart_of_archive(spark, data_dir)))
-    model = fit_model(usable_rows(rows), FULL_DATA_FOREST)
+    rows = stored(unnamed_rows(mart_of_archive(spark, data_dir)))
+    model = fit_model(rows.where(has_log()), FULL_DATA_FOREST)
     return promotion_effect(model, use_all_cores(rows)) if model else small_frame(spark, [], WHAT_IF_SCHEMA)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from shelfcast.models import large_forest
+from shelfcast.models import large_forest, queries
 from shelfcast.models.encoding import PREDICTORS, Axis, Encoding
 from shelfcast.models.fitting import TrainingSet, fit_model
 from shelfcast.models.forest_files import forest_model
@@ -99,3 +99,11 @@ def test_codes_that_overflow_one_key_stay_apart(rows, model):
     wide = [Axis(axis.name, axis.position, 2**30) if axis.is_categorical else axis for axis in axes]
     one, many = (coded_tally(rows, model.encoding, each, 500).select("codes", "weight") for each in (axes, wide))
     assert sorted(many.collect()) == sorted(one.collect())
+
+
+def test_the_effect_of_promotions_is_worked_out_without_ids_or_stores(spark, rows, monkeypatch):
+    unread = dict.fromkeys(["id", "store_nbr"], F.raise_error("read in vain").cast("long"))
+    monkeypatch.setattr(queries, "mart_of_archive", lambda *_: rows.withColumns(unread))
+    effect = queries.promotion_what_if(spark, "").agg(*map(F.sum, ["promoted_rows", "with_promotion"])).first()
+    n_promoted, sold = rows.where("onpromotion > 0").agg(F.count("*"), F.sum("sales")).first()
+    assert effect == (n_promoted, pytest.approx(sold, rel=0.1))
