@@ -17,6 +17,7 @@ from shelfcast.models.metrics import measure
 from shelfcast.models.sales_model import SalesModel
 from shelfcast.models.tallies import coded_tally, quantile_grid
 from shelfcast.session import ship_library, stored
+from shelfcast.streaming.sinks import start_appending
 from tests.comparison import assert_rows
 
 N_ROWS = 4000
@@ -107,3 +108,14 @@ def test_the_effect_of_promotions_is_worked_out_without_ids_or_stores(spark, row
     effect = queries.promotion_what_if(spark, "").agg(*map(F.sum, ["promoted_rows", "with_promotion"])).first()
     n_promoted, sold = rows.where("onpromotion > 0").agg(F.count("*"), F.sum("sales")).first()
     assert effect == (n_promoted, pytest.approx(sold, rel=0.1))
+
+
+def test_a_saved_large_forest_scores_a_stream_without_feature_vectors(spark, rows, model, warehouse, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = SalesModel.load(spark, str(tmp_path / "model"))
+    assert loaded.trees == model.trees
+    rows.write.parquet(str(tmp_path / "landing"))
+    with patch.object(Encoding, "with_fast_features", side_effect=AssertionError):
+        scored = loaded.predict(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "landing")))
+    start_appending(scored, warehouse, "scored", None).awaitTermination()
+    assert_rows(warehouse.read("scored"), model.predict(rows))
