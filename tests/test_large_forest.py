@@ -16,7 +16,7 @@ from shelfcast.models.learners import Forest
 from shelfcast.models.metrics import measure
 from shelfcast.models.sales_model import SalesModel
 from shelfcast.models.tallies import coded_tally, quantile_grid
-from shelfcast.session import ship_library, stored
+from shelfcast.session import matching_paths, shared_folder, ship_library, stored
 from shelfcast.streaming.sinks import start_appending
 from tests.comparison import assert_rows
 
@@ -119,3 +119,13 @@ def test_a_saved_large_forest_scores_a_stream_without_feature_vectors(spark, row
         scored = loaded.predict(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "landing")))
     start_appending(scored, warehouse, "scored", None).awaitTermination()
     assert_rows(warehouse.read("scored"), model.predict(rows))
+
+
+def test_a_large_fit_leaves_no_table_or_checkpoint_behind(spark, rows):
+    def kept() -> set[str]:
+        return {path for pattern in ("*", "*/*") for path in matching_paths(spark, f"{shared_folder(spark)}/{pattern}")}
+
+    training_set = TrainingSet.of(rows)
+    before = kept()
+    training_set.fit(replace(FOREST, max_depth=1))
+    assert kept() <= before
