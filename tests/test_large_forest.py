@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.models import large_forest, queries
+from shelfcast.models.baseline import run_trials
 from shelfcast.models.encoding import PREDICTORS, Axis, Encoding
 from shelfcast.models.fitting import TrainingSet, fit_model
 from shelfcast.models.forest_files import forest_model
@@ -129,3 +130,11 @@ def test_a_large_fit_leaves_no_table_or_checkpoint_behind(spark, rows):
     before = kept()
     training_set.fit(replace(FOREST, max_depth=1))
     assert kept() <= before
+
+
+def test_forests_of_several_depths_are_grown_once_and_equal_separate_fits(rows, model):
+    with patch.object(large_forest, "_grow", wraps=large_forest._grow) as grow:
+        shallow, deep = run_trials(rows, rows, [FOREST, replace(FOREST, max_depth=6)])
+    assert grow.call_count == 1
+    assert_rows(shallow.held_out, model.predict(rows))
+    assert deep.metrics.r2 > shallow.metrics.r2
