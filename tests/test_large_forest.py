@@ -17,6 +17,8 @@ from shelfcast.models.learners import Forest
 from shelfcast.models.metrics import measure
 from shelfcast.models.sales_model import SalesModel
 from shelfcast.models.tallies import coded_tally, quantile_grid
+from shelfcast.plans.run_log import RunLog
+from shelfcast.plans.training import retrain_monthly, serving_decisions, serving_run
 from shelfcast.session import matching_paths, shared_folder, ship_library, stored
 from shelfcast.streaming.sinks import start_appending
 from tests.comparison import assert_rows
@@ -138,3 +140,13 @@ def test_forests_of_several_depths_are_grown_once_and_equal_separate_fits(rows,
     assert grow.call_count == 1
     assert_rows(shallow.held_out, model.predict(rows))
     assert deep.metrics.r2 > shallow.metrics.r2
+
+
+def test_monthly_retraining_on_a_large_mart_checkpoints_no_vectors(rows, warehouse):
+    run_log = RunLog.inside(warehouse)
+    with patch("shelfcast.models.fitting.materialize", side_effect=AssertionError):
+        retrain_monthly(run_log, rows, months=2, learner=FOREST)
+    first, second = serving_decisions(run_log).orderBy("month_start").collect()
+    assert (second.n_train, second.n_train + second.n_test) == (first.n_train + first.n_test, N_ROWS)
+    assert max(second.challenger_rmse, second.champion_rmse) < 0.4 * second.target_std
+    assert len(run_log.load_model(serving_run(run_log)).trees) == FOREST.trees
