@@ -43,3 +43,11 @@ def test_a_batch_of_landed_files_is_bounded_by_their_bytes(spark, tmp_path):
     counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     counting.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert sizes == [4, 2]
+
+
+def test_appended_rows_are_stored_with_zstandard(spark, warehouse, frame, tmp_path):
+    rows, landing = frame([(1, day(0), 1, 2.0), (None, None, 1, 3.0)], SCHEMA), str(tmp_path / "landing")
+    rows.write.parquet(landing)
+    sinks.start_appending(spark.readStream.schema(SCHEMA).parquet(landing), warehouse, "live", None).awaitTermination()
+    assert_rows(warehouse.read("live"), rows)
+    assert {path.split(".")[-2] for path in warehouse.read("live").inputFiles()} == {"zstd"}
