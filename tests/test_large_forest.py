@@ -19,7 +19,7 @@ from shelfcast.models.sales_model import SalesModel
 from shelfcast.models.tallies import coded_tally, quantile_grid
 from shelfcast.plans.run_log import RunLog
 from shelfcast.plans.training import retrain_monthly, serving_decisions, serving_run
-from shelfcast.session import matching_paths, shared_folder, ship_library, stored
+from shelfcast.session import matching_paths, ship_library, stored
 from shelfcast.streaming.sinks import start_appending
 from tests.comparison import assert_rows
 
@@ -124,11 +124,14 @@ def test_a_saved_large_forest_scores_a_stream_without_feature_vectors(spark, row
     assert_rows(warehouse.read("scored"), model.predict(rows))
 
 
-def test_a_large_fit_leaves_no_table_or_checkpoint_behind(spark, rows):
+def test_a_large_fit_leaves_no_table_or_checkpoint_behind(spark, rows, tmp_path, monkeypatch):
     def kept() -> set[str]:
-        return {path for pattern in ("*", "*/*") for path in matching_paths(spark, f"{shared_folder(spark)}/{pattern}")}
+        folders = tmp_path, spark.sparkContext.getCheckpointDir()
+        return {path for folder in folders for path in matching_paths(spark, f"{folder}/*")}
 
     training_set = TrainingSet.of(rows)
+    # Other applications may write to the shared folder meanwhile.
+    monkeypatch.setattr("shelfcast.session.shared_folder", lambda _: str(tmp_path))
     before = kept()
     training_set.fit(replace(FOREST, max_depth=1))
     assert kept() <= before
