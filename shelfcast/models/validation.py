@@ -6,6 +6,7 @@ A random split lets a model see the very days it is tested on, and so flatters i
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
@@ -14,14 +15,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import month_start
 from shelfcast.models.baseline import Trial, run_trial, run_trials
-from shelfcast.models.encoding import SALE_COLUMNS, usable_rows
+from shelfcast.models.encoding import SALE_COLUMNS, unnamed_rows, usable_rows
 from shelfcast.models.learners import FULL_DATA_FOREST, Forest, Learner
 from shelfcast.session import run_concurrently, small_frame, stored
 
 log = logging.getLogger(__name__)
 
 HOLD_OUT = timedelta(days=28)
+# Each period costs a scan of the mart's sources, so a small history has one and a large one only a few.
+_PERIOD_ROWS = 10_000_000
+_MOST_PERIODS = 3
+
+
+def months_touched(span: timedelta) -> int:
+    """A bound on the calendar months that so many consecutive days reach into."""
+    return math.ceil(span.days / 28) + 1
+
+
+def _periods(days_by_month: Sequence[tuple[int, int]], rows_per_day: float) -> list[list[int]]:
+    """All the months, in runs with about equally many days of sales."""
+    periods, before, total = {}, 0, sum(days for _, days in days_by_month)
+    n_periods = min(math.ceil(total * rows_per_day / _PERIOD_ROWS), _MOST_PERIODS)
+    for month, days in days_by_month:
+        periods.setdefault(n_periods * (before + days // 2) // total, []).append(month)
+        before += days
+    return list(periods.values())
 
 
 @dataclass(frozen=True)
@@ -32,8 +52,22 @@ class History:
     last_date: date | None
 
     @classmethod
-    def of(cls, mart: DataFrame) -> History:
-        rows = stored(usable_rows(mart).where(F.isnotnull("date")))
+    def of(cls, mart: DataFrame, tested_months: int | None = None) -> History:
+        """Store the rows, for tests on the last `tested_months` months that have any; by default on all months.
+
+        Earlier rows are only learnt from, so their id and store are left null. They are stored a period at a time:
+        the mart's joins then hold one period's shuffle on disk, and the rows of a split share more of a tally's cells.
+        """
+        usable, month = usable_rows(mart), F.unix_date(month_start("date"))
+        # Spark finds the distinct dates without running the mart's left joins.
+        counted = usable.select("date").distinct().groupBy(month).count().collect()
+        months = sorted((start, days) for start, days in counted if start is not None)
+        n_past = 0 if tested_months is None else max(len(months) - tested_months, 0)
+        tested = dict(months[n_past:])
+        rows = stored(usable.where(month.isin(list(tested))), "zstd")
+        for period in _periods(months[:n_past], rows.count() / max(sum(tested.values()), 1)):
+            past = stored(unnamed_rows(usable.where(month.isin(period))), "zstd")
+            rows = rows.unionByName(past, allowMissingColumns=True)
         return cls(rows, rows.agg(F.max("date")).first()[0])
 
     def trial(self, learner: Learner, origin: date, until: date) -> Trial | None:
@@ -56,7 +90,7 @@ def rolling_origin(
 
     Fold 1 is the most recent. A fold without training rows gives no predictions.
     """
-    history = History.of(mart)
+    history = History.of(mart, months_touched(folds * horizon))
 
     def labelled(scored: DataFrame, fold: int, origin: date | None) -> DataFrame:
         labels = F.lit(fold).alias("fold"), F.lit(origin).cast("date").alias("origin")
@@ -81,7 +115,8 @@ def tune_depth(
     mart: DataFrame, forest: Forest = FULL_DATA_FOREST, depths: Sequence[int] = (4, 8, 12, 16)
 ) -> DataFrame:
     """The held-out metrics of each depth; `is_best` marks the highest R2, ties going to the shallower."""
-    trials = History.of(mart).recent_trials([replace(forest, max_depth=depth) for depth in sorted(depths)])
+    history = History.of(mart, months_touched(HOLD_OUT))
+    trials = history.recent_trials([replace(forest, max_depth=depth) for depth in sorted(depths)])
     # All depths share one hold-out, so R2 is undefined either for all of them or for none.
     best = max(trials, key=lambda trial: trial.metrics.r2 or 0.0, default=None)
     rows = [

@@ -1,5 +1,6 @@
 """Forests that are grown from sums over cells, against Spark's own trees and models."""
 
+import time
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -19,7 +20,7 @@ from shelfcast.models.sales_model import SalesModel
 from shelfcast.models.tallies import coded_tally, quantile_grid
 from shelfcast.plans.run_log import RunLog
 from shelfcast.plans.training import retrain_monthly, serving_decisions, serving_run
-from shelfcast.session import matching_paths, ship_library, stored
+from shelfcast.session import matching_paths, run_concurrently, ship_library, stored, stored_result
 from shelfcast.streaming.sinks import start_appending
 from tests.comparison import assert_rows
 
@@ -153,3 +154,28 @@ def test_monthly_retraining_on_a_large_mart_checkpoints_no_vectors(rows, warehou
     assert (second.n_train, second.n_train + second.n_test) == (first.n_train + first.n_test, N_ROWS)
     assert max(second.challenger_rmse, second.champion_rmse) < 0.4 * second.target_std
     assert len(run_log.load_model(serving_run(run_log)).trees) == FOREST.trees
+
+
+def test_monthly_retraining_reads_ids_and_stores_only_in_the_months_that_it_scores(rows, warehouse):
+    run_log, in_march, names = RunLog.inside(warehouse), F.month("date") == 3, ["id", "store_nbr"]
+    guarded = {name: F.when(in_march, F.col(name)).otherwise(F.raise_error("read in vain")) for name in names}
+    retrain_monthly(run_log, rows.withColumns(guarded), months=1, learner=FOREST)
+    assert serving_decisions(run_log).first().n_train == rows.where(~in_march).count()
+    assert_rows(run_log.residuals(serving_run(run_log)).select(names), rows.where(in_march).select(names))
+
+
+def test_large_fits_make_their_blocks_one_at_a_time_and_store_them_compactly(spark, rows, monkeypatch):
+    training_set, events, files = TrainingSet.of(rows), [], []
+
+    def watched(*arguments):
+        events.append("start")
+        time.sleep(1)
+        blocks = stored_result(*arguments)
+        files.extend(blocks.inputFiles())
+        events.append("end")
+        return blocks
+
+    monkeypatch.setattr(large_forest, "stored_result", watched)
+    run_concurrently(spark, training_set.fit, [replace(FOREST, max_depth=1, seed=seed) for seed in (1, 2)])
+    assert events == ["start", "end"] * 2
+    assert {path.split(".")[-2] for path in files} == {"zstd"}
