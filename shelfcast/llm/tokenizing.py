@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 from xxhash import xxh32_hexdigest
 
-from shelfcast.llm.words import running_total
+from shelfcast.llm.words import running_total, scramble
 
 # Larger slices than usual, because every slice is matched against all remembered words.
 ENCODING_SLICE_BYTES = 4 * 1024 * 1024
@@ -26,31 +27,62 @@ ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 MEMORY_BYTES = 60 * 1024 * 1024
 _WORDS_PER_CALL = 4096
 _WORDS_PER_TEXT = 64
+_FINGERPRINT_BITS = 21
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+# Words that the byte-level pattern leaves whole: Latin, Greek and Cyrillic letters, on which Unicode versions agree.
+_PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481]+$"
+# The NUL byte, and how a byte-level vocabulary spells it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\0", "\u0100"
 _PROBE = "It's  one\n \ttest , of 12 345 Spaces   and Élan. "
 
 
-def _cut_into_words(texts: pa.Array, finely: bool = False) -> tuple[pa.Array, np.ndarray]:
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, without copying them, and the bounds of each text among them."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut_into_words(texts: pa.Array, ends_word: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space that precedes a visible character, and the first piece of each text.
 
-    `finely` also cuts before a full stop, comma or line break after a letter, and around a line break before one.
+    With `ends_word` they are also cut between a letter and a byte it marks, and around a line break before a letter.
     """
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    chars = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    spaces = np.flatnonzero(chars[:-1] == ord(" "))
+    chars, bounds = _bytes_of(texts)
+    following = chars[1:]
+    # The bytes with which a white-space character can begin in UTF-8.
+    may_begin_space = (following <= 0x20) | (following == 0xC2) | ((following >= 0xE1) & (following <= 0xE3))
     is_cut = np.zeros(len(chars) + 1, bool)
-    is_cut[spaces[~_MAY_BEGIN_SPACE[chars[spaces + 1]]]] = is_cut[bounds - bounds[0]] = True
-    if finely:
-        marks = np.flatnonzero((chars[1:] == ord(".")) | (chars[1:] == ord(",")) | (chars[1:] == ord("\n"))) + 1
+    is_cut[:-2] = (chars[:-1] == ord(" ")) & ~may_begin_space
+    is_cut[bounds] = True
+    if ends_word is not None:
+        lowered = chars | 0x20
+        is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+        ends = np.flatnonzero(is_letter[:-1] & ~(is_letter[1:] | is_cut[1:-1])) + 1
         breaks = np.flatnonzero(chars[:-1] == ord("\n"))
-        breaks = breaks[_IS_LETTER[chars[breaks + 1]] & ~is_cut[breaks + 1]]
-        is_cut[marks[_IS_LETTER[chars[marks - 1]]]] = is_cut[breaks] = is_cut[breaks + 1] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
-    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
+        breaks = breaks[is_letter[breaks + 1] & ~is_cut[breaks + 1]]
+        is_cut[ends[ends_word[chars[ends]]]] = is_cut[breaks] = is_cut[breaks + 1] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(chars))
+    return words, np.searchsorted(cuts, bounds)
+
+
+def _fingerprints(words: pa.Array) -> np.ndarray:
+    """A short hash of the first and last eight bytes of each word; different words can share one."""
+    chars, bounds = _bytes_of(words)
+    eight_from = np.ndarray(len(chars), "<u8", np.pad(chars, (0, 7)), strides=1)
+    sizes = np.minimum(np.diff(bounds), 8)
+    surplus = (64 - 8 * sizes).astype(np.uint64)
+    heads, tails = eight_from[bounds[:-1]] << surplus, eight_from[bounds[1:] - sizes] << surplus
+    return (scramble(heads + scramble(tails)) >> (64 - _FINGERPRINT_BITS)).astype(np.int32)
+
+
+def _joined_ids(tokenizer: Tokenizer, words: pa.Array, ending: str = "") -> np.ndarray:
+    """The ids of all words, each followed by `ending`, from texts of many words."""
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    texts = (ending.join(listed[at : at + _WORDS_PER_TEXT]) + ending for at in range(0, len(listed), _WORDS_PER_TEXT))
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -66,12 +98,33 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each byte, whether a byte-level tokenizer always parts it from a letter before it."""
+    in_added = {char for each in tokenizer.get_added_tokens_decoder().values() for char in each.content}
+    return np.array([char.isascii() and not char.isalpha() and char not in in_added for char in map(chr, range(256))])
+
+
+def _without_pattern(tokenizer: Tokenizer) -> Tokenizer | None:
+    """A byte-level tokenizer that only merges, if plain words between separators then keep their ids."""
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    if not isinstance(model, BPE) or model.token_to_id(_SEPARATOR_TOKEN) is None:
+        return None
+    needs_bounds = model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix
+    merges_separator = sum(_SEPARATOR_TOKEN in token for token in tokenizer.get_vocab()) > 1
+    if needs_bounds or merges_separator or any(re.match(_PLAIN_WORD, each.content) for each in added):
+        return None
+    merger = Tokenizer(model)
+    merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return merger
+
+
 class Encoder:
     """Gives the ids that the tokenizer itself gives, without added special tokens, several times as fast.
 
     Byte-pair tokenizers never merge across the space before a word, so the ids of words can be remembered and
     joined. A tokenizer that a probe shows to behave otherwise is given whole texts. A byte-level one doesn't
     merge letters with punctuation either, which leaves fewer distinct words, and is given many new words as one text.
+    Words of letters alone need no further splitting, and go straight to its merges.
     """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
@@ -81,7 +134,10 @@ class Encoder:
         self._memory_bytes = memory_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._fingerprints = np.zeros(0, np.int32)
         self._token_bytes = _token_bytes(self._tokenizer)
+        self._ends_word = None if self._token_bytes is None else _word_ends(self._tokenizer)
+        self._merger = None if self._token_bytes is None else _without_pattern(self._tokenizer)
         probe = pa.array([_PROBE])
         self._splits_at_spaces = self._encode_by_words(probe) == self._encode_directly(probe)
 
@@ -106,10 +162,7 @@ class Encoder:
 
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
         """The ids of words that each begin with a space and a visible character, told apart by their tokens' sizes."""
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        texts = ["".join(listed[first : first + _WORDS_PER_TEXT]) for first in range(0, len(listed), _WORDS_PER_TEXT)]
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        ids = _joined_ids(self._tokenizer, words)
         token_starts = running_total(self._token_bytes[ids])
         word_starts = running_total(pc.binary_length(words).to_numpy())
         firsts = np.searchsorted(token_starts, word_starts)
@@ -117,17 +170,26 @@ class Encoder:
             return self._encode_directly(words)
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words of letters alone, told apart by a separator that merges with nothing."""
+        ids = _joined_ids(self._merger, words, _SEPARATOR)
+        ends = np.flatnonzero(ids == self._merger.token_to_id(_SEPARATOR_TOKEN))
+        firsts = running_total(np.diff(ends, prepend=-1) - 1)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), np.delete(ids, ends))
+
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         if self._token_bytes is None:
             return self._encode_directly(words)
-        can_join = pc.match_substring_regex(words, r"^ [!-~\pL]").to_numpy(zero_copy_only=False)
-        joinable, parts = words.filter(can_join), [self._encode_directly(words.filter(~can_join))]
-        for first in range(0, len(joinable), _WORDS_PER_CALL):
-            parts.append(self._encode_joined(joinable[first : first + _WORDS_PER_CALL]))
-        return pa.concat_arrays(parts).take(can_join.argsort(stable=True).argsort(stable=True))
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & (self._merger is not None)
+        can_join = np.asarray(pc.match_substring_regex(words, r"^ [!-~\pL]"))
+        ways, parts = np.select([is_plain, can_join], [0, 1], 2).astype(np.uint8), [self._ids[:0]]
+        for way, encode in enumerate((self._encode_plain, self._encode_joined, self._encode_directly)):
+            some = words.filter(ways == way)
+            parts += [encode(some[at : at + _WORDS_PER_CALL]) for at in range(0, len(some), _WORDS_PER_CALL)]
+        return pa.concat_arrays(parts).take(ways.argsort(stable=True).argsort(stable=True))
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
-        words, firsts = _cut_into_words(texts, finely=self._token_bytes is not None)
+        words, firsts = _cut_into_words(texts, self._ends_word)
         coded = words.dictionary_encode()
         places = self._remember(coded.dictionary)
         ids = self._ids.take(places).take(coded.indices)
@@ -135,17 +197,29 @@ class Encoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct `words` is in the memory, after adding those that weren't."""
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memory_bytes:
+        while len(self._words) and self._remembered_bytes() > self._memory_bytes:
             # Frequent words are met early, so it is the latest that make room.
             kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+            self._words, self._ids, self._fingerprints = self._words[:kept], self._ids[:kept], self._fingerprints[:kept]
+        places = self._find(words)
         unknown = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
         ids = pa.concat_arrays([self._ids, self._encode_new(unknown)])
-        self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
+        fingerprints = np.concatenate([self._fingerprints, _fingerprints(unknown)])
+        self._words, self._ids, self._fingerprints = pa.concat_arrays([self._words, unknown]), ids, fingerprints
+        return places
+
+    def _remembered_bytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes + self._fingerprints.nbytes
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct `words` is in the memory, or -1; fingerprints narrow down what is compared."""
+        is_wanted = np.zeros(2**_FINGERPRINT_BITS, bool)
+        is_wanted[_fingerprints(words)] = True
+        candidates = np.flatnonzero(is_wanted[self._fingerprints])
+        found = pc.index_in(self._words.take(candidates), words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = candidates[found >= 0]
         return places
 
 

@@ -6,7 +6,7 @@ that those whose last bit was 0 come first. All operations take arrays of positi
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -15,6 +15,8 @@ from shelfcast.llm.words import running_total
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# Values are reordered a stretch at a time, so that their places, at 8 bytes each, stay in the processor's cache.
+_STRETCH = 2**16
 
 
 class BitPlane:
@@ -77,6 +79,16 @@ class BitPlane:
         ones = self.rank(positions)
         return np.where(bits, self.n_zeros + ones, positions - ones)
 
+    def moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """Each stretch with the places of its zeros, then of its ones, and where those values lie in the next plane."""
+        bits, filled = self.unpacked(), [0, self.n_zeros]
+        for first in range(0, self.length, _STRETCH):
+            stretch = slice(first, first + _STRETCH)
+            for bit, has_bit in enumerate((~bits[stretch], bits[stretch])):
+                (places,) = has_bit.nonzero()
+                yield stretch, places, slice(filled[bit], filled[bit] + len(places))
+                filled[bit] += len(places)
+
 
 class WaveletMatrix:
     """Non-negative integers in as many bit planes as the greatest needs."""
@@ -90,21 +102,24 @@ class WaveletMatrix:
         """Encode `values`."""
         greatest = int(values.max(initial=1))
         values, planes = values.astype(np.min_scalar_type(greatest)), []
-        for shift in reversed(range(greatest.bit_length())):
-            bits = (values & (1 << shift)) != 0
-            planes.append(BitPlane.of(bits))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
-        return cls(planes)
+        later = np.empty_like(values)
+        for shift in range(greatest.bit_length() - 1, 0, -1):
+            planes.append(BitPlane.of(np.bitwise_and(values, 1 << shift, out=later) != 0))
+            for stretch, places, moved in planes[-1].moves():
+                # No place is out of range; the default mode would only copy the output once more.
+                values[stretch].take(places, out=later[moved], mode="wrap")
+            values, later = later, values
+        return cls([*planes, BitPlane.of(np.bitwise_and(values, 1, out=later) != 0)])
 
     def decoded(self) -> np.ndarray:
         """All values, by undoing the reorderings from the last plane up."""
-        values = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
-        for shift, plane in enumerate(reversed(self.planes)):
-            bits, earlier = plane.unpacked(), np.empty_like(values)
-            zeros = np.flatnonzero(~bits)
-            earlier[zeros] = values[: len(zeros)]
-            earlier[np.flatnonzero(bits)] = values[len(zeros) :] | (1 << shift)
-            values = earlier
+        values = self.planes[-1].unpacked().astype(np.min_scalar_type(2 ** len(self.planes) - 1))
+        earlier = np.empty_like(values)
+        for shift, plane in enumerate(reversed(self.planes[:-1]), 1):
+            values[plane.n_zeros :] |= 1 << shift
+            for stretch, places, moved in plane.moves():
+                earlier[stretch][places] = values[moved]
+            values, earlier = earlier, values
         return values
 
     def access(self, positions: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The wavelet matrix against plain arrays, and the round trip of a corpus through a store."""
 
+import tracemalloc
 from itertools import accumulate
 
 import numpy as np
@@ -26,6 +27,30 @@ def test_access_rank_and_select_agree_with_the_array(length, alphabet):
         assert matrix.rank(value, length // 2) == (places < length // 2).sum()
 
 
+@pytest.mark.parametrize("length", [2**16 - 1, 2**16, 2**16 + 1, 200_003])
+def test_the_planes_of_a_long_sequence_are_its_bits_after_stable_sorts(length):
+    values = np.random.default_rng(length).zipf(1.2, length) % 50257
+    values[: length // 2] = 50256
+    matrix, reordered = WaveletMatrix.of(values), values
+    for shift, plane in zip(range(15, -1, -1), matrix.planes, strict=True):
+        bits = reordered >> shift & 1
+        assert np.array_equal(plane.unpacked(), bits)
+        reordered = reordered[bits.argsort(stable=True)]
+    assert np.array_equal(matrix.decoded(), values)
+
+
+def test_a_round_trip_never_lists_the_places_of_all_values():
+    values = np.random.default_rng(0).integers(0, 50257, 2**21)
+    tracemalloc.start()
+    try:
+        decoded = WaveletMatrix.of(values).decoded()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(decoded, values)
+    assert peak < 9 * len(values)
+
+
 @pytest.fixture(scope="module")
 def store(documents, byte_tokenizer, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("tokens") / "store")
