@@ -24,9 +24,9 @@ def split_sizes(spark, sales, monkeypatch):
     sizes, before = [], spark.conf.get(SPLIT_SETTING)
 
     def noting(action):
-        def noted(*arguments):
+        def noted(*arguments, **options):
             sizes.append(spark.conf.get(SPLIT_SETTING))
-            return action(*arguments)
+            return action(*arguments, **options)
 
         return noted
 
